@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 
 from blotter.operators import staging
 from blotter.plans.model import IncidentModel
+from blotter.session import scratch_database
+from blotter.sources.sinks import write_clustered_table, write_table
 
 
 def normalize_austin(spark: SparkSession, root: str) -> DataFrame:
@@ -213,3 +215,35 @@ SELECT incident_num, 'San Diego', crime_datetime, crime_date,
        crime_code, crime_description, area_code, area_name, status_description
 FROM ({FACT_SD_SQL}) s
 """
+
+
+def _written(spark: SparkSession, job: str, df: DataFrame, clustered_by: tuple[str, ...] = ()) -> DataFrame:
+    """Write ``df`` as a catalog table in a fresh namespace under the shared folder and read it back."""
+    table = f"{scratch_database(spark, job)}.{job}"
+    if clustered_by:
+        write_clustered_table(df, table, clustered_by)
+    else:
+        write_table(df, table)
+    return spark.table(table)
+
+
+def dim_areas(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "dim_areas", IncidentModel.at(spark, root).dim_areas())
+
+
+def dim_call_types(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "dim_call_types", IncidentModel.at(spark, root).dim_call_types())
+
+
+def dim_dispositions(spark: SparkSession, root: str) -> DataFrame:
+    return _written(spark, "dim_dispositions", IncidentModel.at(spark, root).dim_dispositions())
+
+
+def fact_sd(spark: SparkSession, root: str) -> DataFrame:
+    """San Diego call fact, written as a table and read back."""
+    return _written(spark, "fact_sd", IncidentModel.at(spark, root).fact_sd())
+
+
+def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
+    """Unified fact, written as a table clustered by city and crime date, read back."""
+    return _written(spark, "fact_incidents", IncidentModel.at(spark, root).fact_incidents(), ("city", "crime_date"))

@@ -47,3 +47,11 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder under the shared folder for one run of a job."""
     return f"{shared_dir(spark)}/blotter/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def scratch_database(spark: SparkSession, job: str) -> str:
+    """Create a fresh catalog namespace stored under the shared folder; return its name."""
+    name = f"blotter_{job}_{uuid.uuid4().hex[:8]}"
+    location = run_dir(spark, job)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {name} LOCATION '{location}'")
+    return name
