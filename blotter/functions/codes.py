@@ -1,7 +1,7 @@
 """Code tables of the feeds and the builders that decode them.
 
 Decoding is an exact, case-sensitive match: no trimming or case folding.
-Each decode is a ``CASE`` expression, so it runs inside generated code.
+Each decode is a SQL ``CASE`` expression, so it runs in generated code.
 """
 
 from __future__ import annotations
@@ -53,34 +53,68 @@ PRIORITY_LABELS = {
 UNKNOWN = "Unknown"
 
 
-def decode(c: Column, mapping: Mapping, default: str | None = None) -> Column:
-    """Map values of ``c`` through ``mapping``; anything else (and NULL) gives ``default``."""
-    expr = None
-    for code, label in mapping.items():
-        expr = F.when(c == F.lit(code), F.lit(label)) if expr is None else expr.when(c == F.lit(code), F.lit(label))
-    return expr.otherwise(F.lit(default).cast("string"))
+def sql_literal(value) -> str:
+    """A Python string or number as a Spark SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return str(value)
 
 
-def decode_clearance(c: Column) -> Column:
+def decode_sql(e: str, mapping: Mapping, default: str | None = None) -> str:
+    """SQL mapping values of ``e`` through ``mapping``; anything else (and NULL) gives ``default``."""
+    branches = " ".join(f"WHEN {e} = {sql_literal(k)} THEN {sql_literal(v)}" for k, v in mapping.items())
+    otherwise = f" ELSE {sql_literal(default)}" if default is not None else ""
+    return f"CASE {branches}{otherwise} END"
+
+
+def unknown_code_sql(e: str, mapping: Mapping) -> str:
+    """SQL that is true for a non-NULL value the mapping does not list."""
+    listed = ", ".join(sql_literal(k) for k in mapping)
+    return f"({e} IS NOT NULL AND {e} NOT IN ({listed}))"
+
+
+def clearance_sql(e: str) -> str:
     """C Arrested, O Exception, N Not cleared, otherwise NULL."""
-    return decode(c, CLEARANCE_STATUS)
+    return decode_sql(e, CLEARANCE_STATUS)
 
 
-def decode_victim_sex(c: Column) -> Column:
+def victim_sex_sql(e: str) -> str:
     """F Female, M Male; X, NULL and anything else give Unknown."""
-    return decode(c, VICTIM_SEX, UNKNOWN)
+    return decode_sql(e, VICTIM_SEX, UNKNOWN)
 
 
-def decode_victim_descent(c: Column) -> Column:
+def victim_descent_sql(e: str) -> str:
     """Descent letter to its label; NULL and unlisted letters give Unknown."""
-    return decode(c, VICTIM_DESCENT, UNKNOWN)
+    return decode_sql(e, VICTIM_DESCENT, UNKNOWN)
 
 
-def decode_priority(c: Column) -> Column:
+def priority_sql(e: str) -> str:
     """Dispatch priority number to its label, otherwise NULL."""
-    return decode(c, PRIORITY_LABELS)
+    return decode_sql(e, PRIORITY_LABELS)
+
+
+# Column forms.
+
+
+def decode(c: str, mapping: Mapping, default: str | None = None) -> Column:
+    return F.expr(decode_sql(c, mapping, default))
+
+
+def decode_clearance(c: str) -> Column:
+    return F.expr(clearance_sql(c))
+
+
+def decode_victim_sex(c: str) -> Column:
+    return F.expr(victim_sex_sql(c))
+
+
+def decode_victim_descent(c: str) -> Column:
+    return F.expr(victim_descent_sql(c))
+
+
+def decode_priority(c: str) -> Column:
+    return F.expr(priority_sql(c))
 
 
-def unknown_code(c: Column, mapping: Mapping) -> Column:
-    """True for a non-NULL value that the mapping does not list."""
-    return c.isNotNull() & ~c.isin(list(mapping))
+def unknown_code(c: str, mapping: Mapping) -> Column:
+    return F.expr(unknown_code_sql(c, mapping))

@@ -2,11 +2,15 @@
 
 The feeds write dates as text. A value must match its format exactly (two
 digit month, day and hour, four digit year); anything else becomes NULL
-instead of failing the job or being guessed at. The checks are a single
-regular expression per value plus fixed-position substrings, so they stay
-inside whole-stage code generation and do not depend on the session's
-parser policy or time zone: every result is a wall-clock
-``timestamp_ntz`` or a ``date``.
+instead of failing the job or being guessed at. Each check is one regular
+expression plus fixed-position substrings, so it runs inside whole-stage
+code generation and does not depend on the session's parser policy or
+time zone: results are wall-clock ``timestamp_ntz`` values or dates.
+
+Every builder takes a Spark SQL expression (usually a column name) and
+returns Spark SQL text, so a whole projection is handed to the planner in
+one ``selectExpr`` call; the ``*_col`` forms wrap the same text as a
+``Column``.
 """
 
 from __future__ import annotations
@@ -15,70 +19,108 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # 'MM/dd/yyyy hh:mm:ss AM|PM': hour 01-12, minutes and seconds 00-59.
-TIMESTAMP_12H_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+TIMESTAMP_12H_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
 # 'MM/dd/yyyy'
-DATE_MDY_PATTERN = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_MDY_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 # 'yyyy-MM-ddTHH:mm:ss.SSS', the API's ISO form.
-ISO_TIMESTAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\.[0-9]{3}$"
+ISO_TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}$"
 
 
-def _part(c: Column, pos: int, length: int) -> Column:
-    return F.substring(c, pos, length).try_cast("int")
+def _int(e: str, pos: int, length: int) -> str:
+    return f"TRY_CAST(substring({e}, {pos}, {length}) AS INT)"
 
 
-def parse_timestamp_12h(c: Column) -> Column:
-    """Parse 'MM/dd/yyyy hh:mm:ss AM|PM' to a wall-clock timestamp; 12 AM is hour 0."""
-    hour12 = _part(c, 12, 2)
-    hour = hour12 % 12 + F.when(F.substring(c, 21, 2) == "PM", F.lit(12)).otherwise(F.lit(0))
-    value = F.try_make_timestamp_ntz(
-        _part(c, 7, 4), _part(c, 1, 2), _part(c, 4, 2), hour, _part(c, 15, 2), _part(c, 18, 2)
+def timestamp_12h(e: str) -> str:
+    """'MM/dd/yyyy hh:mm:ss AM|PM' to a wall-clock timestamp; 12 AM is hour 0."""
+    hour = f"({_int(e, 12, 2)} % 12 + IF(substring({e}, 21, 2) = 'PM', 12, 0))"
+    value = (
+        f"try_make_timestamp_ntz({_int(e, 7, 4)}, {_int(e, 1, 2)}, {_int(e, 4, 2)}, "
+        f"{hour}, {_int(e, 15, 2)}, {_int(e, 18, 2)})"
     )
-    return F.when(c.rlike(TIMESTAMP_12H_PATTERN), value)
+    return f"CASE WHEN {e} RLIKE '{TIMESTAMP_12H_PATTERN}' THEN {value} END"
 
 
-def parse_date_mdy(c: Column) -> Column:
-    """Parse 'MM/dd/yyyy' to a date; impossible dates give NULL."""
-    value = F.try_make_timestamp_ntz(_part(c, 7, 4), _part(c, 1, 2), _part(c, 4, 2), F.lit(0), F.lit(0), F.lit(0))
-    return F.when(c.rlike(DATE_MDY_PATTERN), F.to_date(value))
+def date_mdy(e: str) -> str:
+    """'MM/dd/yyyy' to a date; impossible dates give NULL."""
+    value = f"try_make_timestamp_ntz({_int(e, 7, 4)}, {_int(e, 1, 2)}, {_int(e, 4, 2)}, 0, 0, 0)"
+    return f"CASE WHEN {e} RLIKE '{DATE_MDY_PATTERN}' THEN CAST({value} AS DATE) END"
 
 
-def parse_date_of_timestamp_12h(c: Column) -> Column:
+def date_of_timestamp_12h(e: str) -> str:
     """Calendar date of a 12-hour timestamp text; date-only or malformed text gives NULL."""
-    return F.to_date(parse_timestamp_12h(c))
+    return f"CAST({timestamp_12h(e)} AS DATE)"
 
 
-def combine_date_hhmm(d: Column, hhmm: Column) -> Column:
+def date_plus_hhmm(d: str, hhmm: str) -> str:
     """Timestamp from a date plus 'HHmm' text: hour from characters 1-2, minute from 3-4.
 
     Text that is not four leading digits forming a valid time ('930', '45',
     '2400', NULL) gives NULL; text is never padded.
     """
-    hour = _part(hhmm, 1, 2)
-    minute = _part(hhmm, 3, 2)
-    valid = hhmm.rlike(r"^[0-9]{4}") & (hour <= 23) & (minute <= 59)
-    value = F.make_timestamp_ntz(F.year(d), F.month(d), F.dayofmonth(d), hour, minute, F.lit(0))
-    return F.when(valid & d.isNotNull(), value)
-
-
-def parse_iso_timestamp(c: Column) -> Column:
-    """Parse the API's 'yyyy-MM-ddTHH:mm:ss.SSS' text to a wall-clock timestamp."""
-    seconds = F.substring(c, 18, 6).try_cast("decimal(8,6)")
-    value = F.try_make_timestamp_ntz(
-        _part(c, 1, 4), _part(c, 6, 2), _part(c, 9, 2), _part(c, 12, 2), _part(c, 15, 2), seconds
+    hour, minute = _int(hhmm, 1, 2), _int(hhmm, 3, 2)
+    value = f"make_timestamp_ntz(year({d}), month({d}), day({d}), {hour}, {minute}, 0)"
+    return (
+        f"CASE WHEN {d} IS NOT NULL AND {hhmm} RLIKE '^[0-9]{{4}}' "
+        f"AND {hour} <= 23 AND {minute} <= 59 THEN {value} END"
     )
-    return F.when(c.rlike(ISO_TIMESTAMP_PATTERN), value)
 
 
-def parse_iso_date(c: Column) -> Column:
+def iso_timestamp(e: str) -> str:
+    """The API's 'yyyy-MM-ddTHH:mm:ss.SSS' text to a wall-clock timestamp."""
+    seconds = f"TRY_CAST(substring({e}, 18, 6) AS DECIMAL(8,6))"
+    value = (
+        f"try_make_timestamp_ntz({_int(e, 1, 4)}, {_int(e, 6, 2)}, {_int(e, 9, 2)}, "
+        f"{_int(e, 12, 2)}, {_int(e, 15, 2)}, {seconds})"
+    )
+    return f"CASE WHEN {e} RLIKE '{ISO_TIMESTAMP_PATTERN}' THEN {value} END"
+
+
+def iso_date(e: str) -> str:
     """Calendar date of the API's ISO timestamp text."""
-    return F.to_date(parse_iso_timestamp(c))
+    return f"CAST({iso_timestamp(e)} AS DATE)"
 
 
-def timestamp_to_date(c: Column) -> Column:
+def calendar_date(e: str) -> str:
     """Calendar date of a wall-clock timestamp."""
-    return F.to_date(c.cast("timestamp_ntz"))
+    return f"CAST(CAST({e} AS TIMESTAMP_NTZ) AS DATE)"
 
 
-def month_start(d: Column) -> Column:
+def month_start_sql(e: str) -> str:
     """First day of the month of a date."""
+    return f"trunc({e}, 'month')"
+
+
+# Column forms of the builders above.
+
+
+def parse_timestamp_12h(name: str) -> Column:
+    return F.expr(timestamp_12h(name))
+
+
+def parse_date_mdy(name: str) -> Column:
+    return F.expr(date_mdy(name))
+
+
+def parse_date_of_timestamp_12h(name: str) -> Column:
+    return F.expr(date_of_timestamp_12h(name))
+
+
+def combine_date_hhmm(date_name: str, hhmm_name: str) -> Column:
+    return F.expr(date_plus_hhmm(date_name, hhmm_name))
+
+
+def parse_iso_timestamp(name: str) -> Column:
+    return F.expr(iso_timestamp(name))
+
+
+def parse_iso_date(name: str) -> Column:
+    return F.expr(iso_date(name))
+
+
+def timestamp_to_date(name: str) -> Column:
+    return F.expr(calendar_date(name))
+
+
+def month_start(d: Column) -> Column:
+    """First day of the month of a date column."""
     return F.trunc(d, "month")

@@ -5,26 +5,34 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-DECIMAL_COORD = "decimal(38,9)"
+DECIMAL_COORD = "DECIMAL(38,9)"
 
 
-def double_to_int(c: Column) -> Column:
-    """Truncate a double toward zero to int (521.9 gives 521); NaN or overflow gives NULL."""
-    return c.try_cast("int")
+def truncate_to_int_sql(e: str) -> str:
+    """Double truncated toward zero to int (521.9 gives 521); NaN or overflow gives NULL."""
+    return f"TRY_CAST({e} AS INT)"
 
 
-def digits_to_bigint(c: Column) -> Column:
-    """Read text of plain digits as a base-10 bigint; leading zeros vanish.
+def digits_to_bigint_sql(e: str) -> str:
+    """Text of plain digits read as base-10 bigint; anything else, or overflow, gives NULL."""
+    return f"CASE WHEN {e} RLIKE '^[0-9]+$' THEN TRY_CAST({e} AS BIGINT) END"
 
-    Signs, spaces, other characters, empty text and values beyond bigint
-    range give NULL rather than an error.
-    """
-    return F.when(c.rlike(r"^[0-9]+$"), c.try_cast("bigint"))
 
-
-def to_decimal(c: Column, type_name: str = DECIMAL_COORD) -> Column:
+def decimal_sql(e: str, type_name: str = DECIMAL_COORD) -> str:
     """Double to a fixed-scale decimal, rounding its shortest text form half-up."""
-    return c.try_cast(type_name)
+    return f"TRY_CAST({e} AS {type_name})"
+
+
+def double_to_int(c: str) -> Column:
+    return F.expr(truncate_to_int_sql(c))
+
+
+def digits_to_bigint(c: str) -> Column:
+    return F.expr(digits_to_bigint_sql(c))
+
+
+def to_decimal(c: str, type_name: str = DECIMAL_COORD) -> Column:
+    return F.expr(decimal_sql(c, type_name))
 
 
 def code_to_string(c: Column) -> Column:

@@ -6,18 +6,26 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def strip_first_char(c: Column) -> Column:
+def strip_first_char_sql(e: str) -> str:
     """Drop the first character, whatever it is ('E007' gives '007', 'E' gives '')."""
-    return F.substring(c, 2, 2147483647)
+    return f"substring({e}, 2)"
 
 
-def clean_spaces(c: Column) -> Column:
-    """Trim leading and trailing white space and collapse inner runs to one space.
+def clean_spaces_sql(e: str) -> str:
+    """Trim white space at both ends and collapse inner runs to one space; empty gives NULL.
 
-    Empty results become NULL. Case and accents are kept.
+    Case and accents are kept.
     """
-    cleaned = F.trim(F.regexp_replace(c, r"\s+", " "))
-    return F.when(cleaned != "", cleaned)
+    cleaned = f"trim(regexp_replace({e}, '\\\\s+', ' '))"
+    return f"nullif({cleaned}, '')"
+
+
+def strip_first_char(c: str) -> Column:
+    return F.expr(strip_first_char_sql(c))
+
+
+def clean_spaces(c: str) -> Column:
+    return F.expr(clean_spaces_sql(c))
 
 
 def join_non_null(*parts: Column) -> Column:

@@ -7,8 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blotter.functions import code_to_string
-from blotter.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_if_small
+from blotter.operators.joins import DEFAULT_BROADCAST_MAX_ROWS, broadcast_small
 
 c = F.col
 
@@ -49,17 +48,17 @@ SD_FACT_COLUMNS = (
 
 def dim_areas(beats: DataFrame) -> DataFrame:
     """Beat list as the area dimension: ``area_code``, ``area_name``."""
-    return beats.select(c("beat").cast("bigint").alias("area_code"), c("neighborhood").alias("area_name"))
+    return beats.selectExpr("CAST(beat AS BIGINT) AS area_code", "neighborhood AS area_name")
 
 
 def dim_call_types(call_types: DataFrame) -> DataFrame:
     """Call-type dimension, every listed row kept (repeated keys included)."""
-    return call_types.select(c("call_type").cast("string"), c("description"))
+    return call_types.selectExpr("CAST(call_type AS STRING) AS call_type", "description")
 
 
 def dim_dispositions(dispositions: DataFrame) -> DataFrame:
     """Disposition dimension: ``dispo_code``, ``description``."""
-    return dispositions.select(c("dispo_code").cast("string"), c("description"))
+    return dispositions.selectExpr("CAST(dispo_code AS STRING) AS dispo_code", "description")
 
 
 def one_description_per_call_type(call_types: DataFrame) -> DataFrame:
@@ -84,16 +83,12 @@ def fact_sd(
     stop repeated keys multiplying calls). Each lookup is broadcast after a
     size check, so the calls are never shuffled.
     """
-    ct = broadcast_if_small(
-        call_types.select(c("call_type").alias("ct_key"), c("description").alias("crime_description")),
-        broadcast_max_rows,
-    )
-    dispo = broadcast_if_small(
-        dispositions.select(c("dispo_code").alias("dispo_key"), c("description").alias("status_description")),
-        broadcast_max_rows,
-    )
-    area = broadcast_if_small(
-        areas.select(c("area_code").alias("area_key"), c("area_name")),
+    ct, dispo, area = broadcast_small(
+        [
+            call_types.selectExpr("call_type AS ct_key", "description AS crime_description"),
+            dispositions.selectExpr("dispo_code AS dispo_key", "description AS status_description"),
+            areas.selectExpr("area_code AS area_key", "area_name"),
+        ],
         broadcast_max_rows,
     )
     joined = (
@@ -101,61 +96,61 @@ def fact_sd(
         .join(dispo, c("disposition") == c("dispo_key"), how)
         .join(area, c("beat") == c("area_key"), how)
     )
-    return joined.select(
-        *[c(name) for name in SD_FACT_COLUMNS[:11]],
-        c("call_type").alias("crime_code"),
-        c("crime_description"),
-        c("disposition").alias("status"),
-        c("status_description"),
-        c("beat").alias("area_code"),
-        c("area_name"),
-        c("priority"),
-        c("priority_description"),
+    return joined.selectExpr(
+        *SD_FACT_COLUMNS[:11],
+        "call_type AS crime_code",
+        "crime_description",
+        "disposition AS status",
+        "status_description",
+        "beat AS area_code",
+        "area_name",
+        "priority",
+        "priority_description",
     )
 
 
 def conform_austin(staged: DataFrame) -> DataFrame:
     """Austin staging rows in the nine fact columns; ``area_name`` is empty text."""
-    return staged.select(
-        c("incident_num"),
-        F.lit("Austin").alias("city"),
-        c("crime_datetime"),
-        c("crime_date"),
-        code_to_string(c("crime_code")).alias("crime_code"),
-        c("crime_description"),
-        c("zip_code").cast("bigint").alias("area_code"),
-        F.lit("").alias("area_name"),
-        c("clearance_status").alias("status"),
+    return staged.selectExpr(
+        "incident_num",
+        "'Austin' AS city",
+        "crime_datetime",
+        "crime_date",
+        "CAST(crime_code AS STRING) AS crime_code",
+        "crime_description",
+        "CAST(zip_code AS BIGINT) AS area_code",
+        "'' AS area_name",
+        "clearance_status AS status",
     )
 
 
 def conform_la(staged: DataFrame) -> DataFrame:
     """Los Angeles staging rows in the nine fact columns; status is its description."""
-    return staged.select(
-        c("incident_num"),
-        F.lit("Los Angeles").alias("city"),
-        c("crime_datetime"),
-        c("crime_date"),
-        code_to_string(c("crime_code")).alias("crime_code"),
-        c("crime_description"),
-        c("area_code").cast("bigint"),
-        c("area_name"),
-        c("status_description").alias("status"),
+    return staged.selectExpr(
+        "incident_num",
+        "'Los Angeles' AS city",
+        "crime_datetime",
+        "crime_date",
+        "CAST(crime_code AS STRING) AS crime_code",
+        "crime_description",
+        "CAST(area_code AS BIGINT) AS area_code",
+        "area_name",
+        "status_description AS status",
     )
 
 
 def conform_sd(sd_fact: DataFrame) -> DataFrame:
     """San Diego call-fact rows in the nine fact columns; status is the disposition description."""
-    return sd_fact.select(
-        c("incident_num"),
-        F.lit("San Diego").alias("city"),
-        c("crime_datetime"),
-        c("crime_date"),
-        c("crime_code"),
-        c("crime_description"),
-        c("area_code"),
-        c("area_name"),
-        c("status_description").alias("status"),
+    return sd_fact.selectExpr(
+        "incident_num",
+        "'San Diego' AS city",
+        "crime_datetime",
+        "crime_date",
+        "crime_code",
+        "crime_description",
+        "area_code",
+        "area_name",
+        "status_description AS status",
     )
 
 

@@ -2,28 +2,123 @@
 
 Each function is a pure ``DataFrame -> DataFrame`` projection with no
 action, so it runs the same in batch and streaming plans and Catalyst
-collapses it with whatever follows. One row comes out per input row.
+collapses it with whatever follows. One row comes out per input row. The
+projections are Spark SQL expressions handed over in a single
+``selectExpr`` call, which keeps plan construction cheap.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from blotter.functions import (
-    combine_date_hhmm,
-    decode_clearance,
-    decode_victim_descent,
-    decode_victim_sex,
-    double_to_int,
-    parse_date_mdy,
-    parse_date_of_timestamp_12h,
-    parse_timestamp_12h,
-    strip_first_char,
-    timestamp_to_date,
+    calendar_date,
+    clearance_sql,
+    date_mdy,
+    date_of_timestamp_12h,
+    date_plus_hhmm,
+    strip_first_char_sql,
+    timestamp_12h,
+    truncate_to_int_sql,
+    victim_descent_sql,
+    victim_sex_sql,
 )
 
-c = F.col
+
+def _as(expr: str, name: str) -> str:
+    return f"{expr} AS {name}"
+
+
+def _renames(pairs: list[tuple[str, str]]) -> list[str]:
+    return [f"`{src}` AS {dst}" for src, dst in pairs]
+
+
+AUSTIN_SQL = [
+    _as("Incident_Number", "incident_num"),
+    _as(timestamp_12h("Occurred_Date_Time"), "crime_datetime"),
+    _as(date_mdy("Occurred_Date"), "crime_date"),
+    _as(timestamp_12h("Report_Date_Time"), "report_datetime"),
+    _as(date_mdy("Report_Date"), "report_date"),
+    *_renames(
+        [
+            ("Highest_Offense_Code", "crime_code"),
+            ("Highest_Offense_Description", "crime_description"),
+            ("Family_Violence", "family_violence"),
+            ("Location_Type", "location_type"),
+            ("Address", "address"),
+            ("Zip_Code", "zip_code"),
+            ("Council_District", "council_district"),
+            ("APD_Sector", "apd_sector"),
+            ("APD_District", "apd_district"),
+            ("PRA", "pra"),
+            ("Census_Tract", "census_tract"),
+        ]
+    ),
+    _as(clearance_sql("Clearance_Status"), "clearance_status"),
+    _as(date_mdy("Clearance_Date"), "clearance_date"),
+    *_renames([("UCR_Category", "ucr_category"), ("Category_Description", "category_description")]),
+]
+
+LA_SQL = [
+    _as("DR_NO", "incident_num"),
+    _as(date_plus_hhmm(date_of_timestamp_12h("DATE_OCC"), "TIME_OCC"), "crime_datetime"),
+    _as(date_of_timestamp_12h("DATE_OCC"), "crime_date"),
+    _as(date_of_timestamp_12h("Date_Rptd"), "report_date"),
+    *_renames(
+        [
+            ("Crm_Cd", "crime_code"),
+            ("Crm_Cd_Desc", "crime_description"),
+            ("AREA", "area_code"),
+            ("AREA_NAME", "area_name"),
+            ("Rpt_Dist_No", "rpt_dist_num"),
+            ("Part_1_2", "part_1_2"),
+            ("Mocodes", "mocodes"),
+            ("Vict_Age", "vict_age"),
+        ]
+    ),
+    _as(victim_sex_sql("Vict_Sex"), "vict_sex"),
+    _as(victim_descent_sql("Vict_Descent"), "vict_descent"),
+    *_renames(
+        [
+            ("Premis_Cd", "premis_code"),
+            ("Premis_Desc", "premis_description"),
+            ("Weapon_Used_Cd", "weapon_used_code"),
+            ("Weapon_Desc", "weapon_description"),
+            ("Status", "status"),
+            ("Status_Desc", "status_description"),
+            ("Crm_Cd_1", "crime_code_1"),
+            ("Crm_Cd_2", "crime_code_2"),
+            ("Crm_Cd_3", "crime_code_3"),
+            ("Crm_Cd_4", "crime_code_4"),
+            ("LOCATION", "location"),
+            ("Cross_Street", "cross_street"),
+            ("LAT", "latitude"),
+            ("LON", "longtitude"),
+        ]
+    ),
+]
+
+SD_ADDRESS_COLUMNS = (
+    "address_number_primary",
+    "address_dir_primary",
+    "address_road_primary",
+    "address_sfx_primary",
+    "address_dir_intersecting",
+    "address_road_intersecting",
+    "address_sfx_intersecting",
+)
+
+SD_SQL = [
+    _as(strip_first_char_sql("incident_num"), "incident_num"),
+    _as("CAST(date_time AS TIMESTAMP_NTZ)", "crime_datetime"),
+    _as(calendar_date("date_time"), "crime_date"),
+    "day_of_week",
+    *SD_ADDRESS_COLUMNS,
+    "call_type",
+    "disposition",
+    _as(truncate_to_int_sql("beat"), "beat"),
+    _as(truncate_to_int_sql("priority"), "priority"),
+]
 
 
 def normalize_austin(raw: DataFrame) -> DataFrame:
@@ -31,30 +126,10 @@ def normalize_austin(raw: DataFrame) -> DataFrame:
 
     Timestamps and dates parse strictly (malformed text gives NULL);
     clearance codes decode; time-only fields, coordinates and the location
-    pair are dropped.
+    pair are dropped. The occurrence date and timestamp are parsed from
+    their own columns and may disagree.
     """
-    return raw.select(
-        c("Incident_Number").alias("incident_num"),
-        parse_timestamp_12h(c("Occurred_Date_Time")).alias("crime_datetime"),
-        parse_date_mdy(c("Occurred_Date")).alias("crime_date"),
-        parse_timestamp_12h(c("Report_Date_Time")).alias("report_datetime"),
-        parse_date_mdy(c("Report_Date")).alias("report_date"),
-        c("Highest_Offense_Code").alias("crime_code"),
-        c("Highest_Offense_Description").alias("crime_description"),
-        c("Family_Violence").alias("family_violence"),
-        c("Location_Type").alias("location_type"),
-        c("Address").alias("address"),
-        c("Zip_Code").alias("zip_code"),
-        c("Council_District").alias("council_district"),
-        c("APD_Sector").alias("apd_sector"),
-        c("APD_District").alias("apd_district"),
-        c("PRA").alias("pra"),
-        c("Census_Tract").alias("census_tract"),
-        decode_clearance(c("Clearance_Status")).alias("clearance_status"),
-        parse_date_mdy(c("Clearance_Date")).alias("clearance_date"),
-        c("UCR_Category").alias("ucr_category"),
-        c("Category_Description").alias("category_description"),
-    )
+    return raw.selectExpr(*AUSTIN_SQL)
 
 
 def normalize_la(raw: DataFrame) -> DataFrame:
@@ -63,48 +138,7 @@ def normalize_la(raw: DataFrame) -> DataFrame:
     The occurrence timestamp is the occurrence date at the 'HHmm' time;
     the time part of ``DATE_OCC`` itself is ignored.
     """
-    crime_date = parse_date_of_timestamp_12h(c("DATE_OCC"))
-    return raw.select(
-        c("DR_NO").alias("incident_num"),
-        combine_date_hhmm(crime_date, c("TIME_OCC")).alias("crime_datetime"),
-        crime_date.alias("crime_date"),
-        parse_date_of_timestamp_12h(c("Date_Rptd")).alias("report_date"),
-        c("Crm_Cd").alias("crime_code"),
-        c("Crm_Cd_Desc").alias("crime_description"),
-        c("AREA").alias("area_code"),
-        c("AREA_NAME").alias("area_name"),
-        c("Rpt_Dist_No").alias("rpt_dist_num"),
-        c("Part_1_2").alias("part_1_2"),
-        c("Mocodes").alias("mocodes"),
-        c("Vict_Age").alias("vict_age"),
-        decode_victim_sex(c("Vict_Sex")).alias("vict_sex"),
-        decode_victim_descent(c("Vict_Descent")).alias("vict_descent"),
-        c("Premis_Cd").alias("premis_code"),
-        c("Premis_Desc").alias("premis_description"),
-        c("Weapon_Used_Cd").alias("weapon_used_code"),
-        c("Weapon_Desc").alias("weapon_description"),
-        c("Status").alias("status"),
-        c("Status_Desc").alias("status_description"),
-        c("Crm_Cd_1").alias("crime_code_1"),
-        c("Crm_Cd_2").alias("crime_code_2"),
-        c("Crm_Cd_3").alias("crime_code_3"),
-        c("Crm_Cd_4").alias("crime_code_4"),
-        c("LOCATION").alias("location"),
-        c("Cross_Street").alias("cross_street"),
-        c("LAT").alias("latitude"),
-        c("LON").alias("longtitude"),
-    )
-
-
-SD_ADDRESS_COLUMNS = (
-    "address_number_primary",
-    "address_dir_primary",
-    "address_road_primary",
-    "address_sfx_primary",
-    "address_dir_intersecting",
-    "address_road_intersecting",
-    "address_sfx_intersecting",
-)
+    return raw.selectExpr(*LA_SQL)
 
 
 def normalize_sd(raw: DataFrame) -> DataFrame:
@@ -113,14 +147,4 @@ def normalize_sd(raw: DataFrame) -> DataFrame:
     ``beat`` and ``priority`` may already be integers (landed data); the
     truncation is then a no-op.
     """
-    return raw.select(
-        strip_first_char(c("incident_num")).alias("incident_num"),
-        c("date_time").cast("timestamp_ntz").alias("crime_datetime"),
-        timestamp_to_date(c("date_time")).alias("crime_date"),
-        c("day_of_week"),
-        *[c(name) for name in SD_ADDRESS_COLUMNS],
-        c("call_type"),
-        c("disposition"),
-        double_to_int(c("beat")).alias("beat"),
-        double_to_int(c("priority")).alias("priority"),
-    )
+    return raw.selectExpr(*SD_SQL)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.functions import double_to_int
+from blotter.functions import truncate_to_int_sql
 from blotter.session import run_dir
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, FeedSpec, IncidentSources, read_feed
 from blotter.sources.sinks import write_parquet
@@ -51,11 +51,11 @@ def land_la(spark: SparkSession, input_path, landing_path: str, num_files: int |
 def sd_landing_rows(raw_calls: DataFrame) -> DataFrame:
     """San Diego calls as landed: beat and priority truncated to int, plus the file's four-digit year."""
     columns = [
-        double_to_int(F.col(name)).alias(name) if name in ("beat", "priority") else F.col(name)
-        for name in (f.name for f in SAN_DIEGO.schema.fields)
+        f"{truncate_to_int_sql(name)} AS {name}" if name in ("beat", "priority") else name
+        for name in SAN_DIEGO.schema.names
     ]
-    year = F.regexp_extract(F.col("file_name"), r"([0-9]{4})", 1)
-    return raw_calls.select(*columns, F.when(year != "", year.cast("int")).alias(SOURCE_YEAR))
+    year = "regexp_extract(file_name, '([0-9]{4})', 1)"
+    return raw_calls.selectExpr(*columns, f"CAST(nullif({year}, '') AS INT) AS {SOURCE_YEAR}")
 
 
 def land_sd(

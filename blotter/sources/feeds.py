@@ -102,6 +102,11 @@ SD_SCHEMA = _schema(
 
 FILE_NAME = "file_name"
 
+# San Diego lookup lists: codes stay text so '05' keeps its leading zero.
+BEATS_SCHEMA = _schema(("beat", L), ("neighborhood", S))
+CALL_TYPES_SCHEMA = _schema(("call_type", S), ("description", S))
+DISPOSITIONS_SCHEMA = _schema(("dispo_code", S), ("description", S))
+
 
 @dataclass(frozen=True)
 class FeedSpec:
@@ -149,19 +154,18 @@ def read_feed(
 
     CSV input (``fmt='csv'`` or a ``.csv`` path) is bound by position and,
     for feeds that span several files, tagged with the source file's name.
-    Columnar input is read by column name and cast to the same schema.
+    Columnar extracts are read by column name with the same schema (plus
+    their stored ``file_name`` column), so no footer has to be inspected
+    to plan the read.
     """
     keep_file = spec.tracks_file if with_file_name is None else with_file_name
-    columns = [F.col(f.name).cast(f.dataType).alias(f.name) for f in spec.schema.fields]
     if _is_csv(path, fmt):
         df = read_csv(spark, path, spec.schema, **csv_options)
         if keep_file:
-            return df.select(*columns, F.col("_metadata.file_name").alias(FILE_NAME))
-        return df.select(*columns)
-    df = spark.read.parquet(*(path if isinstance(path, list) else [path]))
-    if keep_file and FILE_NAME in df.columns:
-        columns.append(F.col(FILE_NAME).cast("string").alias(FILE_NAME))
-    return df.select(*columns)
+            return df.select(*spec.schema.names, F.col("_metadata.file_name").alias(FILE_NAME))
+        return df
+    fields = list(spec.schema.fields) + ([T.StructField(FILE_NAME, S, True)] if keep_file else [])
+    return spark.read.schema(T.StructType(fields)).parquet(*(path if isinstance(path, list) else [path]))
 
 
 class IncidentSources:
@@ -193,17 +197,18 @@ class IncidentSources:
     def sd(self) -> DataFrame:
         return self.feed(SAN_DIEGO)
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def table(self, name: str, schema: T.StructType | None = None) -> DataFrame:
+        reader = self.spark.read.schema(schema) if schema is not None else self.spark.read
+        return reader.parquet(self.path(name))
 
     def beats(self) -> DataFrame:
-        return self.table("beat_codes").select(F.col("beat").cast("bigint"), F.col("neighborhood").cast("string"))
+        return self.table("beat_codes", BEATS_SCHEMA)
 
     def call_types(self) -> DataFrame:
-        return self.table("call_type_codes").select(F.col("call_type").cast("string"), F.col("description").cast("string"))
+        return self.table("call_type_codes", CALL_TYPES_SCHEMA)
 
     def dispositions(self) -> DataFrame:
-        return self.table("dispo_codes").select(F.col("dispo_code").cast("string"), F.col("description").cast("string"))
+        return self.table("dispo_codes", DISPOSITIONS_SCHEMA)
 
     def api_pages(self) -> DataFrame:
         return self.table("austin_api_pages")
