@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import month_start
+from blotter.operators.ranking import top_k
 
 c = F.col
 
@@ -89,9 +90,8 @@ def top_areas(fact: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("city", "area_code")
         .agg(F.count(F.lit(1)).alias("incidents"), F.min("area_name").alias("area_name"))
     )
-    w = Window.partitionBy("city").orderBy(c("incidents").desc(), c("area_code").asc())
-    ranked = per_area.withColumn("rank", F.row_number().over(w))
-    return ranked.where(c("rank") <= k).select("city", "area_code", "area_name", "incidents", "rank")
+    ranked = top_k(per_area, ["city"], [c("incidents").desc(), c("area_code").asc()], k, ["area_code"])
+    return ranked.select("city", "area_code", "area_name", "incidents", "rank")
 
 
 def seasonal_profile(fact: DataFrame) -> DataFrame:
@@ -127,8 +127,9 @@ def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("city", "crime_code")
         .agg(F.sum("n").alias("total"))
     )
-    w = Window.partitionBy("city").orderBy(c("total").desc(), c("crime_code").asc())
-    top = per_code.withColumn("rank", F.row_number().over(w)).where(c("rank") <= k).select("city", "crime_code")
+    top = top_k(per_code, ["city"], [c("total").desc(), c("crime_code").asc()], k, ["crime_code"]).select(
+        "city", "crime_code"
+    )
     grid = span.join(top, "city").join(monthly, ["city", "crime_code", "crime_month"], "left")
     series = grid.select("city", "crime_code", "crime_month", F.coalesce(c("n"), F.lit(0)).cast("double").alias("n"))
     a = series.select("city", "crime_month", c("crime_code").alias("code_a"), c("n").alias("x"))
@@ -188,8 +189,7 @@ def top_crime_types(fact: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("city", F.year("crime_date").alias("year"), "crime_code")
         .agg(F.count(F.lit(1)).alias("incidents"), F.min("crime_description").alias("crime_description"))
     )
-    w = Window.partitionBy("city", "year").orderBy(c("incidents").desc(), c("crime_code").asc())
-    ranked = per_code.withColumn("rank", F.row_number().over(w)).where(c("rank") <= k)
+    ranked = top_k(per_code, ["city", "year"], [c("incidents").desc(), c("crime_code").asc()], k, ["crime_code"])
     return ranked.select("city", "year", "crime_code", "crime_description", "incidents", "rank")
 
 
