@@ -112,6 +112,14 @@ def _month_span(monthly: DataFrame) -> DataFrame:
     )
 
 
+def zero_filled_months(monthly: DataFrame) -> DataFrame:
+    """Monthly counts with every month from each city's first to last month, 0 where missing."""
+    span = _month_span(monthly.select("city", "crime_month"))
+    return span.join(monthly, ["city", "crime_month"], "left").select(
+        "city", "crime_month", F.coalesce(c("incidents"), F.lit(0)).alias("incidents")
+    )
+
+
 def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
     """Pearson correlation of zero-filled monthly counts between each pair of a city's top ``k`` codes.
 
