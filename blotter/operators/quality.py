@@ -29,7 +29,6 @@ from blotter.functions import (
 from blotter.operators.joins import broadcast_small
 
 c = F.col
-ONE = F.lit(1)
 
 
 def duplicate_keys(df: DataFrame, key: str = "incident_num") -> DataFrame:
@@ -37,7 +36,7 @@ def duplicate_keys(df: DataFrame, key: str = "incident_num") -> DataFrame:
     return (
         df.where(c(key).isNotNull())
         .groupBy(key)
-        .agg(F.count(ONE).alias("occurrences"))
+        .agg(F.count(F.lit(1)).alias("occurrences"))
         .where(c("occurrences") > 1)
     )
 
@@ -53,7 +52,7 @@ def key_check_summary(df: DataFrame, key: str = "incident_num") -> DataFrame:
     ``duplicate_keys``: distinct non-NULL keys in more than one row;
     ``null_rows``: rows with a NULL key.
     """
-    per_key = df.groupBy(key).agg(F.count(ONE).alias("n"))
+    per_key = df.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     return per_key.agg(
         F.count_if(c(key).isNotNull() & (c("n") > 1)).alias("duplicate_keys"),
         F.coalesce(F.sum(F.when(c(key).isNull(), c("n"))), F.lit(0)).cast("bigint").alias("null_rows"),
@@ -163,7 +162,7 @@ def unknown_codes(austin_raw: DataFrame, la_raw: DataFrame, sd_raw: DataFrame) -
             df.selectExpr(f"{value_sql} AS raw_value")
             .where(unknown_code_sql("raw_value", mapping))
             .groupBy("raw_value")
-            .agg(F.count(ONE).alias("rows"))
+            .agg(F.count(F.lit(1)).alias("rows"))
             .select(F.lit(city).alias("city"), F.lit(field).alias("field"), "raw_value", "rows")
         )
 
@@ -188,7 +187,7 @@ def column_profile(df: DataFrame, table_name: str) -> DataFrame:
         f"named_struct('column_name', '{name}', 'value', CAST(`{name}` AS STRING))" for name in df.columns
     )
     long = df.selectExpr(f"inline(array({pairs}))")
-    per_value = long.groupBy("column_name", "value").agg(F.count(ONE).alias("n"))
+    per_value = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     return per_value.groupBy("column_name").agg(
         F.sum("n").alias("rows"),
         F.coalesce(F.sum(F.when(c("value").isNull(), c("n"))), F.lit(0)).cast("bigint").alias("nulls"),
@@ -205,7 +204,7 @@ def lookup_duplicate_keys(lookups: dict[str, tuple[DataFrame, str, str]]) -> Dat
     for name, (df, key, description) in lookups.items():
         parts.append(
             df.groupBy(c(key).cast("string").alias("key"))
-            .agg(F.count(ONE).alias("copies"), F.count_distinct(description).alias("descriptions"))
+            .agg(F.count(F.lit(1)).alias("copies"), F.count_distinct(description).alias("descriptions"))
             .where(c("copies") > 1)
             .select(F.lit(name).alias("lookup"), "key", "copies", "descriptions")
         )
@@ -223,7 +222,7 @@ def id_collisions(raw_calls: DataFrame) -> DataFrame:
         raw_calls.selectExpr(f"{numeric} AS numeric_id", "incident_num AS raw_id")
         .where(c("numeric_id").isNotNull())
         .groupBy("numeric_id", "raw_id")
-        .agg(F.count(ONE).alias("n"))
+        .agg(F.count(F.lit(1)).alias("n"))
     )
     return (
         per_raw.groupBy("numeric_id")
@@ -235,7 +234,7 @@ def id_collisions(raw_calls: DataFrame) -> DataFrame:
 
 def cross_city_ids(fact: DataFrame) -> DataFrame:
     """Incident numbers used by more than one city, with the cities and total rows."""
-    per_city = fact.where(c("incident_num").isNotNull()).groupBy("incident_num", "city").agg(F.count(ONE).alias("n"))
+    per_city = fact.where(c("incident_num").isNotNull()).groupBy("incident_num", "city").agg(F.count(F.lit(1)).alias("n"))
     return (
         per_city.groupBy("incident_num")
         .agg(F.sort_array(F.collect_list("city")).alias("cities"), F.sum("n").alias("rows"))

@@ -15,7 +15,6 @@ from blotter.functions import clean_spaces_sql
 from blotter.operators.ranking import top_k
 
 c = F.col
-ONE = F.lit(1)
 
 
 def clearance_rates(staged_austin: DataFrame) -> DataFrame:
@@ -25,7 +24,7 @@ def clearance_rates(staged_austin: DataFrame) -> DataFrame:
         staged_austin.where(c("crime_date").isNotNull())
         .groupBy(F.year("crime_date").alias("year"))
         .agg(
-            F.count(ONE).alias("reports"),
+            F.count(F.lit(1)).alias("reports"),
             F.count_if(status == "Arrested").alias("arrested"),
             F.count_if(status == "Exception").alias("exception"),
             F.count_if(status == "Not cleared").alias("not_cleared"),
@@ -49,7 +48,7 @@ def clearance_time_quantiles(staged_austin: DataFrame, accuracy: int = 10000) ->
         & (c("clearance_date") >= c("crime_date"))
     ).select(F.year("crime_date").alias("year"), F.datediff("clearance_date", "crime_date").alias("days"))
     q = F.percentile_approx("days", [0.5, 0.9, 0.99], accuracy)
-    per_year = cleared.groupBy("year").agg(F.count(ONE).alias("rows"), q.alias("q"))
+    per_year = cleared.groupBy("year").agg(F.count(F.lit(1)).alias("rows"), q.alias("q"))
     return per_year.select(
         "year",
         "rows",
@@ -77,7 +76,7 @@ def report_delay_stats(parts: dict[str, DataFrame]) -> DataFrame:
     smallest delay covering 50 % and 90 % of the rows.
     """
     delays = _city_dates(parts).select("city", F.datediff("report_date", "crime_date").alias("delay"))
-    per_delay = delays.groupBy("city", "delay").agg(F.count(ONE).alias("n"))
+    per_delay = delays.groupBy("city", "delay").agg(F.count(F.lit(1)).alias("n"))
     w_city = Window.partitionBy("city")
     running = per_delay.select(
         "city",
@@ -101,7 +100,7 @@ def late_reports(parts: dict[str, DataFrame], days: int = 30) -> DataFrame:
     """Per city and report month: rows, rows reported more than ``days`` after the offense, and their share."""
     rows = _city_dates(parts)
     monthly = rows.groupBy("city", F.trunc("report_date", "month").alias("report_month")).agg(
-        F.count(ONE).alias("rows"),
+        F.count(F.lit(1)).alias("rows"),
         F.count_if(F.datediff("report_date", "crime_date") > days).alias("late_rows"),
     )
     return monthly.withColumn("late_share", c("late_rows") / c("rows"))
@@ -119,7 +118,7 @@ def victim_profile(normalized_la: DataFrame) -> DataFrame:
         .otherwise("65+")
     )
     groups = normalized_la.groupBy("vict_sex", "vict_descent", band.alias("age_band")).agg(
-        F.count(ONE).alias("incidents")
+        F.count(F.lit(1)).alias("incidents")
     )
     return groups.withColumn("share", c("incidents") / F.sum("incidents").over(Window.partitionBy()))
 
@@ -133,7 +132,7 @@ def mocode_frequency(raw_la: DataFrame) -> DataFrame:
     """
     tokens = F.array_distinct(F.filter(F.split(F.coalesce(c("Mocodes"), F.lit("")), " +"), lambda t: t != ""))
     marked = F.when(F.size(tokens) > 0, F.concat(tokens, F.array(F.lit(None).cast("string"))))
-    counts = raw_la.select(F.explode(marked).alias("mocode")).groupBy("mocode").agg(F.count(ONE).alias("reports"))
+    counts = raw_la.select(F.explode(marked).alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("reports"))
     total = F.max(F.when(c("mocode").isNull(), c("reports"))).over(Window.partitionBy())
     return counts.withColumn("share", c("reports") / total).where(c("mocode").isNotNull())
 
@@ -149,7 +148,7 @@ def la_offense_codes(raw_la: DataFrame) -> DataFrame:
 def weapon_by_area(normalized_la: DataFrame) -> DataFrame:
     """Weapon use per area with each weapon's share of all the area's reports."""
     per_pair = normalized_la.groupBy("area_code", "weapon_used_code").agg(
-        F.count(ONE).alias("incidents"),
+        F.count(F.lit(1)).alias("incidents"),
         F.min("area_name").alias("pair_area_name"),
         F.min("weapon_description").alias("weapon_description"),
     )
@@ -166,7 +165,7 @@ def weapon_by_area(normalized_la: DataFrame) -> DataFrame:
 
 def priority_mix(staged_sd: DataFrame) -> DataFrame:
     """Calls per beat and priority label, with the share within the beat."""
-    groups = staged_sd.groupBy("beat", "priority_description").agg(F.count(ONE).alias("calls"))
+    groups = staged_sd.groupBy("beat", "priority_description").agg(F.count(F.lit(1)).alias("calls"))
     return groups.withColumn("share", c("calls") / F.sum("calls").over(Window.partitionBy("beat")))
 
 
@@ -176,7 +175,7 @@ def disposition_mix(staged_sd: DataFrame, dispositions: DataFrame) -> DataFrame:
     The lookup is joined after aggregating, so only one row per year and
     code meets it; its key is unique, so nothing is multiplied.
     """
-    groups = staged_sd.groupBy(F.year("crime_date").alias("year"), "disposition").agg(F.count(ONE).alias("calls"))
+    groups = staged_sd.groupBy(F.year("crime_date").alias("year"), "disposition").agg(F.count(F.lit(1)).alias("calls"))
     shares = groups.withColumn("share", c("calls") / F.sum("calls").over(Window.partitionBy("year")))
     lookup = dispositions.groupBy("dispo_code").agg(F.min("description").alias("description"))
     joined = shares.join(F.broadcast(lookup), shares["disposition"] == lookup["dispo_code"], "left")
@@ -191,7 +190,7 @@ def grid_density(staged_la: DataFrame) -> DataFrame:
     return located.groupBy(
         F.expr("CAST(FLOOR(latitude * 100) / 100 AS DECIMAL(10,2))").alias("cell_lat"),
         F.expr("CAST(FLOOR(longtitude * 100) / 100 AS DECIMAL(10,2))").alias("cell_lon"),
-    ).agg(F.count(ONE).alias("incidents"))
+    ).agg(F.count(F.lit(1)).alias("incidents"))
 
 
 def incident_addresses(austin: DataFrame, la: DataFrame, sd: DataFrame) -> DataFrame:
@@ -218,7 +217,7 @@ def incident_addresses(austin: DataFrame, la: DataFrame, sd: DataFrame) -> DataF
 def top_addresses(addresses: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` addresses with most rows per city; ties to the smaller text."""
     counts = (
-        addresses.where(c("address").isNotNull()).groupBy("city", "address").agg(F.count(ONE).alias("incidents"))
+        addresses.where(c("address").isNotNull()).groupBy("city", "address").agg(F.count(F.lit(1)).alias("incidents"))
     )
     ranked = top_k(counts, ["city"], [c("incidents").desc(), c("address").asc()], k, ["address"])
     return ranked.select("city", "address", "incidents", "rank")
@@ -231,7 +230,7 @@ def approx_distinct_addresses(addresses: DataFrame, rsd: float = 0.01) -> DataFr
     """
     rows = addresses.where(c("address").isNotNull() & c("crime_date").isNotNull())
     return rows.groupBy("city", F.year("crime_date").alias("year")).agg(
-        F.count(ONE).alias("rows"), F.approx_count_distinct("address", rsd).alias("approx_addresses")
+        F.count(F.lit(1)).alias("rows"), F.approx_count_distinct("address", rsd).alias("approx_addresses")
     )
 
 
@@ -249,7 +248,7 @@ def approx_top_addresses(addresses: DataFrame, share: float = 0.001, max_items:
         addresses.where(c("address").isNotNull())
         .groupBy("city")
         .agg(
-            F.count(ONE).alias("total"),
+            F.count(F.lit(1)).alias("total"),
             F.expr(f"approx_top_k(address, {limit}, {max_items})").alias("top"),
         )
     )
