@@ -117,3 +117,22 @@ def reload_sd_year(spark: SparkSession, root: str, year: int = 2019) -> DataFram
     land_sd(spark, source, target)
     land_sd(spark, source, target, years=[year])
     return read_landed_sd(spark, target).groupBy(SOURCE_YEAR).agg(F.count(F.lit(1)).alias("rows"))
+
+
+# Reference SQL over the input tables, as DuckDB reads them.
+
+LANDED_AUSTIN_SQL = "SELECT * FROM austin_reports"
+
+LANDED_LA_SQL = "SELECT * EXCLUDE (file_name) FROM la_reports"
+
+LANDED_SD_SQL = """
+SELECT * EXCLUDE (beat, priority, file_name) REPLACE (CAST(date_time AS TIMESTAMP) AS date_time),
+       TRY_CAST(trunc(beat) AS INTEGER) AS beat, TRY_CAST(trunc(priority) AS INTEGER) AS priority,
+       CAST(NULLIF(regexp_extract(file_name, '([0-9]{4})', 1), '') AS INTEGER) AS source_year
+FROM sd_calls
+"""
+
+RELOAD_SD_YEAR_SQL = """
+SELECT CAST(NULLIF(regexp_extract(file_name, '([0-9]{4})', 1), '') AS INTEGER) AS source_year, COUNT(*) AS rows
+FROM sd_calls GROUP BY 1
+"""

@@ -247,3 +247,55 @@ def fact_sd(spark: SparkSession, root: str) -> DataFrame:
 def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Unified fact, written as a table clustered by city and crime date, read back."""
     return _written(spark, "fact_incidents", IncidentModel.at(spark, root).fact_incidents(), ("city", "crime_date"))
+
+STAGED_AUSTIN_SQL = f"""
+SELECT CAST(incident_num AS BIGINT) AS incident_num, crime_datetime, crime_date, report_datetime, report_date,
+       CAST(crime_code AS BIGINT) AS crime_code, crime_description, family_violence, location_type, address,
+       CAST(zip_code AS BIGINT) AS zip_code, CAST(council_district AS BIGINT) AS council_district,
+       apd_sector, apd_district, CAST(pra AS BIGINT) AS pra, TRY_CAST(census_tract AS DECIMAL(38,9)) AS census_tract,
+       clearance_status, clearance_date, ucr_category, category_description
+FROM ({NORMALIZED_AUSTIN_SQL}) n
+"""
+
+STAGED_LA_SQL = f"""
+SELECT CAST(incident_num AS BIGINT) AS incident_num, crime_datetime, crime_date, report_date,
+       CAST(crime_code AS BIGINT) AS crime_code, crime_description, CAST(area_code AS BIGINT) AS area_code, area_name,
+       CAST(rpt_dist_num AS BIGINT) AS rpt_dist_num, CAST(part_1_2 AS BIGINT) AS part_1_2, mocodes,
+       CAST(vict_age AS BIGINT) AS vict_age, vict_sex, vict_descent, CAST(premis_code AS BIGINT) AS premis_code,
+       premis_description, CAST(weapon_used_code AS BIGINT) AS weapon_used_code, weapon_description, status,
+       status_description, CAST(crime_code_1 AS BIGINT) AS crime_code_1, CAST(crime_code_2 AS BIGINT) AS crime_code_2,
+       CAST(crime_code_3 AS BIGINT) AS crime_code_3, CAST(crime_code_4 AS BIGINT) AS crime_code_4, location,
+       cross_street, TRY_CAST(latitude AS DECIMAL(38,9)) AS latitude, TRY_CAST(longtitude AS DECIMAL(38,9)) AS longtitude
+FROM ({NORMALIZED_LA_SQL}) n
+"""
+
+_SD_FACT_SELECT = """
+  s.incident_num, s.crime_datetime, s.crime_date, s.day_of_week, s.address_number_primary,
+  s.address_dir_primary, s.address_road_primary, s.address_sfx_primary,
+  s.address_dir_intersecting, s.address_road_intersecting, s.address_sfx_intersecting,
+  s.call_type AS crime_code, ct.description AS crime_description,
+  s.disposition AS status, d.description AS status_description,
+  s.beat AS area_code, b.neighborhood AS area_name,
+  s.priority, s.priority_description
+"""
+
+FACT_SD_DISTINCT_SQL = f"""
+SELECT {_SD_FACT_SELECT}
+FROM ({STAGED_SD_SQL}) s
+JOIN (SELECT call_type, min(description) AS description FROM call_type_codes GROUP BY call_type) ct
+  ON s.call_type = ct.call_type
+JOIN dispo_codes d ON s.disposition = d.dispo_code
+JOIN beat_codes b ON s.beat = b.beat
+"""
+
+FACT_SD_KEEP_ALL_SQL = f"""
+SELECT {_SD_FACT_SELECT}
+FROM ({STAGED_SD_SQL}) s
+LEFT JOIN call_type_codes ct ON s.call_type = ct.call_type
+LEFT JOIN dispo_codes d ON s.disposition = d.dispo_code
+LEFT JOIN beat_codes b ON s.beat = b.beat
+"""
+
+DIM_AREAS_SQL = "SELECT CAST(beat AS BIGINT) AS area_code, neighborhood AS area_name FROM beat_codes"
+DIM_CALL_TYPES_SQL = "SELECT call_type, description FROM call_type_codes"
+DIM_DISPOSITIONS_SQL = "SELECT dispo_code, description FROM dispo_codes"

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import normalize
 from blotter.plans import landing
+from blotter.plans.layers import NORMALIZED_AUSTIN_SQL, NORMALIZED_LA_SQL, NORMALIZED_SD_SQL
 from blotter.session import run_dir
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources
 from blotter.sources.sinks import read_month_partitioned, write_month_partitioned
@@ -131,3 +132,26 @@ def published_date_range(spark: SparkSession, root: str, start="2020-01-01", end
             )
         )
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# Reference SQL over the input tables, as DuckDB reads them.
+
+FULL_REFRESH_SQL = """
+SELECT 'Austin' AS city, 'landing' AS layer, COUNT(*) AS rows FROM austin_reports
+UNION ALL SELECT 'Austin', 'normalized', COUNT(*) FROM austin_reports
+UNION ALL SELECT 'Los Angeles', 'landing', COUNT(*) FROM la_reports
+UNION ALL SELECT 'Los Angeles', 'normalized', COUNT(*) FROM la_reports
+UNION ALL SELECT 'San Diego', 'landing', COUNT(*) FROM sd_calls
+UNION ALL SELECT 'San Diego', 'normalized', COUNT(*) FROM sd_calls
+"""
+
+PUBLISHED_DATE_RANGE_SQL = f"""
+SELECT 'Austin' AS city, CAST(incident_num AS VARCHAR) AS incident_num, crime_datetime, crime_date
+FROM ({NORMALIZED_AUSTIN_SQL}) a WHERE crime_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+UNION ALL
+SELECT 'Los Angeles', CAST(incident_num AS VARCHAR), crime_datetime, crime_date
+FROM ({NORMALIZED_LA_SQL}) l WHERE crime_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+UNION ALL
+SELECT 'San Diego', incident_num, crime_datetime, crime_date
+FROM ({NORMALIZED_SD_SQL}) s WHERE crime_date BETWEEN DATE '2020-01-01' AND DATE '2020-12-31'
+"""

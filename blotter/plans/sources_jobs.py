@@ -40,3 +40,44 @@ def seed_load(spark: SparkSession, root: str) -> DataFrame:
             )
         )
     return reduce(DataFrame.unionByName, summaries)
+
+
+# Reference SQL over the input tables, as DuckDB reads them.
+
+SEED_LOAD_SQL = """
+SELECT 'beats' AS lookup, COUNT(*) AS rows, COUNT(DISTINCT beat) AS distinct_keys FROM beat_codes
+UNION ALL SELECT 'call_types', COUNT(*), COUNT(DISTINCT call_type) FROM call_type_codes
+UNION ALL SELECT 'dispositions', COUNT(*), COUNT(DISTINCT dispo_code) FROM dispo_codes
+"""
+
+
+def _iso(field: str, target: str) -> str:
+    value = f"(r ->> '{field}')"
+    parsed = (
+        f"CASE WHEN regexp_full_match({value}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{{3}}') "
+        f"THEN try_strptime({value}, '%Y-%m-%dT%H:%M:%S.%g') END"
+    )
+    return f"CAST({parsed} AS DATE)" if target == "date" else parsed
+
+
+def _json_scan_sql() -> str:
+    columns = []
+    for api, column, target in api_pages.AUSTIN_API_FIELDS:
+        if target == "string":
+            columns.append(f"(r ->> '{api}') AS {column}")
+        elif target in ("timestamp", "date"):
+            columns.append(f"{_iso(api, target)} AS {column}")
+        else:
+            columns.append(f"TRY_CAST((r ->> '{api}') AS {target.upper()}) AS {column}")
+    return f"""
+WITH valid AS (
+  SELECT * FROM austin_api_pages
+  WHERE json_valid(body) AND json_type(body) = 'ARRAY' AND rtrim(body) LIKE '%]'),
+latest AS (
+  SELECT *, row_number() OVER (PARTITION BY page_offset ORDER BY fetched_at DESC, page_id DESC) AS pick FROM valid),
+recs AS (SELECT page_id, unnest(CAST(body AS JSON[])) AS r FROM latest WHERE pick = 1)
+SELECT page_id, {", ".join(columns)} FROM recs
+"""
+
+
+JSON_SCAN_SQL = _json_scan_sql()

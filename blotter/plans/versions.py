@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.operators import versions
+from blotter.plans.layers import NORMALIZED_AUSTIN_SQL, NORMALIZED_LA_SQL
 from blotter.plans.model import IncidentModel
 from blotter.session import run_dir, scratch_database
 
@@ -65,3 +66,50 @@ def snapshot_diff(spark: SparkSession, root: str, cutoff: str = "2024-06-30") ->
     rows = IncidentModel.at(spark, root).normalized_la()
     old = rows.where(F.col("report_date").isNull() | (F.col("report_date") <= F.lit(cutoff).cast("date")))
     return versions.snapshot_diff(old, rows)
+
+
+# Reference SQL over the input tables, as DuckDB reads them.
+
+_LATEST_ORDER = (
+    "report_datetime DESC NULLS LAST, clearance_status DESC NULLS LAST, "
+    "crime_code DESC NULLS LAST, clearance_date DESC NULLS LAST"
+)
+
+LATEST_REPORT_VERSION_SQL = f"""
+WITH r AS (
+  SELECT incident_num, report_datetime, crime_code, clearance_status, clearance_date,
+         row_number() OVER (PARTITION BY incident_num ORDER BY {_LATEST_ORDER}) AS pick,
+         COUNT(*) OVER (PARTITION BY incident_num) AS versions
+  FROM ({NORMALIZED_AUSTIN_SQL}) a WHERE incident_num IS NOT NULL)
+SELECT incident_num, report_datetime, crime_code, clearance_status, clearance_date, versions FROM r WHERE pick = 1
+"""
+
+UPSERT_AUSTIN_SNAPSHOT_SQL = f"""
+WITH a AS (SELECT * FROM ({NORMALIZED_AUSTIN_SQL}) n WHERE report_date IS NOT NULL AND incident_num IS NOT NULL),
+sides AS (
+  SELECT *, CASE WHEN report_date <= DATE '2023-04-01' THEN 'existing' ELSE 'incoming' END AS source FROM a),
+latest AS (
+  SELECT incident_num, report_datetime, crime_code, clearance_status, clearance_date, source,
+         row_number() OVER (PARTITION BY incident_num, source ORDER BY {_LATEST_ORDER}) AS pick
+  FROM sides),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY incident_num ORDER BY source DESC) AS side_pick
+  FROM latest WHERE pick = 1)
+SELECT incident_num, report_datetime, crime_code, clearance_status, clearance_date, source FROM ranked WHERE side_pick = 1
+"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH n AS ({NORMALIZED_LA_SQL}),
+o AS (SELECT DISTINCT * FROM n WHERE report_date IS NULL OR report_date <= DATE '2024-06-30'),
+a AS (SELECT DISTINCT * FROM n),
+oc AS (SELECT incident_num, COUNT(*) AS k FROM o GROUP BY 1),
+ac AS (SELECT incident_num, COUNT(*) AS k FROM a GROUP BY 1),
+d AS (
+  SELECT incident_num FROM (SELECT * FROM a EXCEPT SELECT * FROM o) x
+  UNION
+  SELECT incident_num FROM (SELECT * FROM o EXCEPT SELECT * FROM a) y)
+SELECT d.incident_num,
+       CASE WHEN oc.k IS NULL THEN 'added' WHEN ac.k IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       COALESCE(oc.k, 0) AS old_versions, COALESCE(ac.k, 0) AS new_versions
+FROM d LEFT JOIN oc ON oc.incident_num = d.incident_num LEFT JOIN ac ON ac.incident_num = d.incident_num
+"""

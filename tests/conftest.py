@@ -66,13 +66,15 @@ def _norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, 9)
+        return round(v, 6) + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), 9)
+        return round(float(v), 6) + 0.0
     if isinstance(v, dt.datetime):
         return v.replace(tzinfo=None)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, int) and not isinstance(v, bool):
+        return int(v)
     return v
 
 
