@@ -45,3 +45,34 @@ def stratified_sample(
     joined = keyed.join(quotas, ["_stratum", "_bucket"])
     rank = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_u"))
     return joined.withColumn("_rank", rank).where(c("_rank") <= c("_quota")).select(*columns)
+
+
+TOP_K_MAX_ROWS = 100_000
+
+
+def first_n(df: DataFrame, n: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Exactly ``min(n, rows)`` rows of ``df``, the same ones every time for the same input and ``n``.
+
+    Rows are ordered by a hash of their values. A small ``n`` is a top-k
+    (each task keeps at most ``n`` rows); a large one is cut by bucket
+    quotas like :func:`stratified_sample`, so no task or driver ever holds
+    ``n`` rows at once.
+    """
+    columns = df.columns
+    u = F.pmod(F.xxhash64(*[c(name) for name in columns]), F.lit(1 << 53)).cast("double") / float(1 << 53)
+    keyed = df.withColumn("_u", u)
+    order = [c("_u")] + [c(name).asc_nulls_first() for name in columns]
+    if n <= TOP_K_MAX_ROWS:
+        return keyed.orderBy(*order).limit(n).select(*columns)
+    # Cut the lineage (written to the checkpoint folder): the window below
+    # then ranks stored columns instead of re-deriving every input expression.
+    keyed = keyed.withColumn("_bucket", F.floor(c("_u") * buckets).cast("int")).checkpoint()
+    counts = {r["_bucket"]: r["_n"] for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    quotas, remaining = [], n
+    for bucket in range(buckets):
+        take = min(counts.get(bucket, 0), remaining)
+        quotas.append(take)
+        remaining -= take
+    quota = F.element_at(F.array(*[F.lit(q) for q in quotas]), c("_bucket") + 1)
+    rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
+    return keyed.where(quota > 0).withColumn("_rank", rank).where(c("_rank") <= quota).select(*columns)

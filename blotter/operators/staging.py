@@ -10,9 +10,9 @@ definition yields a DataFrame (``selectExpr``) and a catalog view
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from blotter.functions.codes import PRIORITY_LABELS
+from blotter.operators.sampling import first_n
 
 DECIMAL = "DECIMAL(38,9)"
 
@@ -133,11 +133,5 @@ def create_staging_view(spark: SparkSession, view: str, source_table: str, model
 
 
 def dev_limit(staged: DataFrame, n: int = 100) -> DataFrame:
-    """Cut a staging DataFrame to at most ``n`` rows, chosen repeatably.
-
-    Rows are ranked by a total order over all columns, so the same input
-    and ``n`` always give the same rows; the top-n is found with partial
-    top-k per partition, never by sorting the whole table.
-    """
-    order = [F.col(name).asc_nulls_first() for name in staged.columns]
-    return staged.orderBy(*order).limit(n)
+    """Cut a staging DataFrame to at most ``n`` rows, the same rows for the same input and ``n``."""
+    return first_n(staged, n)
