@@ -23,9 +23,17 @@ def top_k(
     k: int,
     bucket_by: list[str],
     rank_name: str = "rank",
-    buckets: int = DEFAULT_BUCKETS,
+    buckets: int | None = DEFAULT_BUCKETS,
 ) -> DataFrame:
-    """Rows ranked 1..k per group by ``order`` (which must be a total order), with the rank column added."""
+    """Rows ranked 1..k per group by ``order`` (which must be a total order), with the rank column added.
+
+    ``buckets=None`` ranks each group in one window: right when a group's
+    rows come from a bounded domain (crime codes, areas), whose size does
+    not grow with the data.
+    """
+    if not buckets:
+        ranked = df.withColumn(rank_name, F.row_number().over(Window.partitionBy(*group_cols).orderBy(*order)))
+        return ranked.where(F.col(rank_name) <= k)
     bucket = F.pmod(F.xxhash64(*bucket_by), F.lit(buckets))
     local = Window.partitionBy(*group_cols, bucket).orderBy(*order)
     candidates = df.withColumn("_local_rank", F.row_number().over(local)).where(F.col("_local_rank") <= k)

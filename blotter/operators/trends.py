@@ -90,7 +90,8 @@ def top_areas(fact: DataFrame, k: int = 10) -> DataFrame:
         .groupBy("city", "area_code")
         .agg(F.count(F.lit(1)).alias("incidents"), F.min("area_name").alias("area_name"))
     )
-    ranked = top_k(per_area, ["city"], [c("incidents").desc(), c("area_code").asc()], k, ["area_code"])
+    # Areas per city come from a bounded list (ZIP codes, police areas, beats).
+    ranked = top_k(per_area, ["city"], [c("incidents").desc(), c("area_code").asc()], k, ["area_code"], buckets=None)
     return ranked.select("city", "area_code", "area_name", "incidents", "rank")
 
 
@@ -135,9 +136,10 @@ def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("city", "crime_code")
         .agg(F.sum("n").alias("total"))
     )
-    top = top_k(per_code, ["city"], [c("total").desc(), c("crime_code").asc()], k, ["crime_code"]).select(
-        "city", "crime_code"
-    )
+    # Crime codes per city come from a bounded code list.
+    top = top_k(
+        per_code, ["city"], [c("total").desc(), c("crime_code").asc()], k, ["crime_code"], buckets=None
+    ).select("city", "crime_code")
     grid = span.join(top, "city").join(monthly, ["city", "crime_code", "crime_month"], "left")
     series = grid.select("city", "crime_code", "crime_month", F.coalesce(c("n"), F.lit(0)).cast("double").alias("n"))
     a = series.select("city", "crime_month", c("crime_code").alias("code_a"), c("n").alias("x"))
@@ -197,7 +199,9 @@ def top_crime_types(fact: DataFrame, k: int = 5) -> DataFrame:
         .groupBy("city", F.year("crime_date").alias("year"), "crime_code")
         .agg(F.count(F.lit(1)).alias("incidents"), F.min("crime_description").alias("crime_description"))
     )
-    ranked = top_k(per_code, ["city", "year"], [c("incidents").desc(), c("crime_code").asc()], k, ["crime_code"])
+    ranked = top_k(
+        per_code, ["city", "year"], [c("incidents").desc(), c("crime_code").asc()], k, ["crime_code"], buckets=None
+    )
     return ranked.select("city", "year", "crime_code", "crime_description", "incidents", "rank")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import truncate_to_int_sql
+from blotter.plans.concurrency import run_all
 from blotter.session import run_dir
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, FeedSpec, IncidentSources, read_feed
 from blotter.sources.sinks import write_parquet
@@ -72,14 +73,21 @@ def land_sd(
     their files. ``years`` restricts the load to those source years;
     otherwise every year present in the input is loaded. Returns the years
     written. Each year is its own write of ``files_per_year`` files, as the
-    feed itself arrives as one file per year.
+    feed itself arrives as one file per year; the years' writes run
+    concurrently.
     """
     rows = sd_landing_rows(read_feed(spark, input_path, SAN_DIEGO, fmt=fmt, with_file_name=True))
     if years is None:
         years = sorted(r[SOURCE_YEAR] for r in rows.select(SOURCE_YEAR).distinct().collect() if r[SOURCE_YEAR] is not None)
-    for year in years:
-        part = rows.where(F.col(SOURCE_YEAR) == year).drop(SOURCE_YEAR)
-        write_parquet(part, f"{landing_root.rstrip('/')}/{SOURCE_YEAR}={year}", files_per_year)
+
+    def land_year(year: int):
+        return lambda: write_parquet(
+            rows.where(F.col(SOURCE_YEAR) == year).drop(SOURCE_YEAR),
+            f"{landing_root.rstrip('/')}/{SOURCE_YEAR}={year}",
+            files_per_year,
+        )
+
+    run_all([land_year(year) for year in years])
     return list(years)
 
 

@@ -217,11 +217,13 @@ FROM ({FACT_SD_SQL}) s
 """
 
 
-def _written(spark: SparkSession, job: str, df: DataFrame, clustered_by: tuple[str, ...] = ()) -> DataFrame:
+def _written(
+    spark: SparkSession, job: str, df: DataFrame, clustered_by: tuple[str, ...] = (), tiebreak: tuple[str, ...] = ()
+) -> DataFrame:
     """Write ``df`` as a catalog table in a fresh namespace under the shared folder and read it back."""
     table = f"{scratch_database(spark, job)}.{job}"
     if clustered_by:
-        write_clustered_table(df, table, clustered_by)
+        write_clustered_table(df, table, clustered_by, tiebreak)
     else:
         write_table(df, table)
     return spark.table(table)
@@ -246,7 +248,9 @@ def fact_sd(spark: SparkSession, root: str) -> DataFrame:
 
 def fact_incidents(spark: SparkSession, root: str) -> DataFrame:
     """Unified fact, written as a table clustered by city and crime date, read back."""
-    return _written(spark, "fact_incidents", IncidentModel.at(spark, root).fact_incidents(), ("city", "crime_date"))
+    return _written(
+        spark, "fact_incidents", IncidentModel.at(spark, root).fact_incidents(), ("city", "crime_date"), ("incident_num",)
+    )
 
 STAGED_AUSTIN_SQL = f"""
 SELECT CAST(incident_num AS BIGINT) AS incident_num, crime_datetime, crime_date, report_datetime, report_date,

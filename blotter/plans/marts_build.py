@@ -63,7 +63,7 @@ def build_marts(
     )
     write_table(sd_fact, f"{target_db}.fact_sd")
     fact = marts.fact_incidents(staged["stage_austin"], staged["stage_la"], spark.table(f"{target_db}.fact_sd"))
-    write_clustered_table(fact, f"{target_db}.fact_incidents", ("city", "crime_date"))
+    write_clustered_table(fact, f"{target_db}.fact_incidents", ("city", "crime_date"), ("incident_num",))
 
     return quality.quality_report(staged)
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators import normalize
 from blotter.plans import landing
+from blotter.plans.concurrency import run_all
 from blotter.plans.layers import NORMALIZED_AUSTIN_SQL, NORMALIZED_LA_SQL, NORMALIZED_SD_SQL
 from blotter.session import run_dir
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources
@@ -48,31 +49,33 @@ def full_refresh(spark: SparkSession, targets: list[CityTargets]) -> DataFrame:
 
     Returns one row per written dataset (city, layer, rows). Rerunning, or
     rerunning after a failure midway, leaves the same datasets as a single
-    clean run because each step overwrites its whole target.
+    clean run because each step overwrites its whole target. The three
+    landings run concurrently, then the three publications.
     """
-    by_city = {t.city: t for t in targets}
-    for t in targets:
+    def land(t: CityTargets):
         if t.city == SAN_DIEGO.city:
-            landing.land_sd(spark, t.input_path, t.landing_path, fmt=t.input_format)
-        elif t.city == AUSTIN.city:
-            landing.land_austin(spark, t.input_path, t.landing_path, fmt=t.input_format)
-        else:
-            landing.land_la(spark, t.input_path, t.landing_path, fmt=t.input_format)
-    for t in targets:
+            return lambda: landing.land_sd(spark, t.input_path, t.landing_path, fmt=t.input_format)
+        if t.city == AUSTIN.city:
+            return lambda: landing.land_austin(spark, t.input_path, t.landing_path, fmt=t.input_format)
+        return lambda: landing.land_la(spark, t.input_path, t.landing_path, fmt=t.input_format)
+
+    def landed(t: CityTargets) -> DataFrame:
         if t.city == SAN_DIEGO.city:
-            landed = landing.read_landed_sd(spark, t.landing_path).drop(landing.SOURCE_YEAR)
-        else:
-            landed = spark.read.parquet(t.landing_path)
-        publish_city(spark, t.city, landed, t.table_path)
-    counts = []
-    for t in targets:
-        landed = (
-            landing.read_landed_sd(spark, t.landing_path)
-            if t.city == SAN_DIEGO.city
-            else spark.read.parquet(by_city[t.city].landing_path)
-        )
-        counts.append((t.city, "landing", landed.count()))
-        counts.append((t.city, "normalized", spark.read.parquet(t.table_path).count()))
+            return landing.read_landed_sd(spark, t.landing_path)
+        return spark.read.parquet(t.landing_path)
+
+    def publish(t: CityTargets):
+        return lambda: publish_city(spark, t.city, landed(t).drop(landing.SOURCE_YEAR), t.table_path)
+
+    def count(t: CityTargets):
+        return lambda: [
+            (t.city, "landing", landed(t).count()),
+            (t.city, "normalized", spark.read.parquet(t.table_path).count()),
+        ]
+
+    run_all([land(t) for t in targets])
+    run_all([publish(t) for t in targets])
+    counts = [row for rows in run_all([count(t) for t in targets]) for row in rows]
     return spark.createDataFrame(counts, "city string, layer string, rows bigint")
 
 

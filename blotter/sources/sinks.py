@@ -85,18 +85,27 @@ def read_month_partitioned(
 
 
 def write_table(df: DataFrame, table: str) -> None:
-    """Rebuild a catalog table in full from ``df``."""
-    df.write.mode("overwrite").saveAsTable(table)
+    """Rebuild a catalog table in full from ``df``, rebalanced into evenly sized files."""
+    df.hint("rebalance").write.mode("overwrite").saveAsTable(table)
 
 
-def write_clustered_table(df: DataFrame, table: str, cluster_by: tuple[str, ...], num_partitions: int | None = None) -> None:
+def write_clustered_table(
+    df: DataFrame,
+    table: str,
+    cluster_by: tuple[str, ...],
+    tiebreak: tuple[str, ...] = (),
+    num_partitions: int | None = None,
+) -> None:
     """Rebuild a catalog table with rows range-partitioned and sorted on ``cluster_by``.
 
     Files then hold disjoint, sorted key ranges, so filters on the leading
-    clustering columns skip most row groups.
+    clustering columns skip most row groups. ``tiebreak`` columns extend
+    the range key so that one busy key value (a city's busiest day) can
+    still be split over several tasks.
     """
-    ranged = df.repartitionByRange(num_partitions, *cluster_by) if num_partitions else df.repartitionByRange(*cluster_by)
-    ranged.sortWithinPartitions(*cluster_by).write.mode("overwrite").saveAsTable(table)
+    keys = [*cluster_by, *tiebreak]
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
+    ranged.sortWithinPartitions(*keys).write.mode("overwrite").saveAsTable(table)
 
 
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
