@@ -130,7 +130,7 @@ def sd_unmatched_calls(spark: SparkSession, root: str) -> DataFrame:
     return quality.unmatched_calls(calls, model.dim_call_types(), model.dim_dispositions(), model.dim_areas())
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 _STAGED = {
     "stage_austin": f"({STAGED_AUSTIN_SQL})",

@@ -86,7 +86,7 @@ def approx_top_addresses(spark: SparkSession, root: str) -> DataFrame:
     return reports.approx_top_addresses(_addresses(spark, root))
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 CLEARANCE_RATES_SQL = f"""
 SELECT CAST(year(crime_date) AS INTEGER) AS year, COUNT(*) AS reports,

@@ -61,7 +61,7 @@ def area_anomalies(spark: SparkSession, root: str, threshold: float = 3.0) -> Da
     return trends.area_anomalies(IncidentModel.at(spark, root).fact_incidents(), threshold)
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 MONTHLY_COUNTS_SQL = f"""
 SELECT city, CAST(date_trunc('month', crime_date) AS DATE) AS crime_month, COUNT(*) AS incidents

@@ -127,7 +127,7 @@ def reload_sd_year(spark: SparkSession, root: str, year: int = 2019) -> DataFram
     return read_landed_sd(spark, target).groupBy(SOURCE_YEAR).agg(F.count(F.lit(1)).alias("rows"))
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 LANDED_AUSTIN_SQL = "SELECT * FROM austin_reports"
 

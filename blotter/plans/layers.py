@@ -65,7 +65,7 @@ def fact_sd_keep_all(spark: SparkSession, root: str) -> DataFrame:
     return IncidentModel.at(spark, root).fact_sd(how="left")
 
 
-# Reference SQL, one statement per layer, over the input tables by name.
+# Expected-result SQL, one statement per layer, over the input tables by name.
 
 NORMALIZED_AUSTIN_SQL = """
 SELECT

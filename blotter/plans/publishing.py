@@ -137,7 +137,7 @@ def published_date_range(spark: SparkSession, root: str, start="2020-01-01", end
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 FULL_REFRESH_SQL = """
 SELECT 'Austin' AS city, 'landing' AS layer, COUNT(*) AS rows FROM austin_reports

@@ -42,7 +42,7 @@ def seed_load(spark: SparkSession, root: str) -> DataFrame:
     return reduce(DataFrame.unionByName, summaries)
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 SEED_LOAD_SQL = """
 SELECT 'beats' AS lookup, COUNT(*) AS rows, COUNT(DISTINCT beat) AS distinct_keys FROM beat_codes

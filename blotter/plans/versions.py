@@ -68,7 +68,7 @@ def snapshot_diff(spark: SparkSession, root: str, cutoff: str = "2024-06-30") ->
     return versions.snapshot_diff(old, rows)
 
 
-# Reference SQL over the input tables, as DuckDB reads them.
+# Expected-result SQL over the input tables, as DuckDB reads them.
 
 _LATEST_ORDER = (
     "report_datetime DESC NULLS LAST, clearance_status DESC NULLS LAST, "
