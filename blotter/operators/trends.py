@@ -210,22 +210,50 @@ def area_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
 
     Each area's series spans its city's first to last month with rows,
     zero-filled; areas with a constant series give no rows.
+
+    The zero-filled grid is never built. With ``N`` months in the city's
+    span and ``S``, ``Q`` the sum and sum of squares of an area's non-zero
+    months, mean = S / N and N * sd = sqrt(N * Q - S^2), so a month with
+    count ``n`` is flagged when (N * n - S)^2 >= threshold^2 * (N * Q - S^2),
+    compared exactly in decimals. Months without rows are generated only
+    for areas whose empty month is itself flagged.
     """
-    rows = _dated(fact).where(c("area_code").isNotNull())
-    monthly = rows.groupBy("city", "area_code", month_start(c("crime_date")).alias("crime_month")).agg(
-        F.count(F.lit(1)).alias("incidents")
+    dated = _dated(fact).select("city", "area_code", month_start(c("crime_date")).alias("crime_month"))
+    per_month = dated.groupBy("city", "area_code", "crime_month").agg(F.count(F.lit(1)).alias("incidents"))
+    bounds = per_month.groupBy("city").agg(F.min("crime_month").alias("first"), F.max("crime_month").alias("last"))
+    months = bounds.select(
+        "city", "first", "last", (F.months_between("last", "first").cast("int") + 1).cast("decimal(38,0)").alias("N")
     )
-    city_months = _month_span(
-        _dated(fact).select("city", month_start(c("crime_date")).alias("crime_month")).distinct()
+    monthly = per_month.where(c("area_code").isNotNull())
+    n = c("incidents").cast("decimal(38,0)")
+    stats = (
+        monthly.groupBy("city", "area_code")
+        .agg(F.sum(n).alias("S"), F.sum(n * n).alias("Q"))
+        .join(months, "city")
+        .withColumn("spread", c("N") * c("Q") - c("S") * c("S"))
+        .where(c("spread") > 0)
     )
-    areas = monthly.select("city", "area_code").distinct()
-    grid = areas.join(city_months, "city").join(monthly, ["city", "area_code", "crime_month"], "left")
-    filled = grid.select("city", "area_code", "crime_month", F.coalesce(c("incidents"), F.lit(0)).alias("incidents"))
-    w = Window.partitionBy("city", "area_code")
-    scored = filled.select(
-        "*", F.avg("incidents").over(w).alias("mean"), F.stddev_pop("incidents").over(w).alias("sd")
-    ).where(c("sd") > 0)
-    z = (c("incidents") - c("mean")) / c("sd")
-    return scored.select("city", "area_code", "crime_month", "incidents", "mean", z.alias("z")).where(
-        F.abs(c("z")) >= threshold
+    limit = F.lit(threshold * threshold).cast("decimal(38,6)")
+
+    def scored(rows: DataFrame) -> DataFrame:
+        count = c("incidents").cast("decimal(38,0)")
+        deviation = c("N") * count - c("S")
+        flagged = rows.where(deviation * deviation >= limit * c("spread"))
+        return flagged.select(
+            "city",
+            "area_code",
+            "crime_month",
+            "incidents",
+            (c("S").cast("double") / c("N").cast("double")).alias("mean"),
+            (deviation.cast("double") / F.sqrt(c("spread").cast("double"))).alias("z"),
+        )
+
+    present = scored(monthly.join(stats, ["city", "area_code"]))
+    zero_flagged = stats.where(c("S") * c("S") >= limit * c("spread"))
+    all_months = zero_flagged.select(
+        "city", "area_code", "S", "N", "spread",
+        F.explode(F.sequence(c("first"), c("last"), F.expr("INTERVAL 1 MONTH"))).alias("crime_month"),
     )
+    empty = all_months.join(monthly.select("city", "area_code", "crime_month"), ["city", "area_code", "crime_month"], "left_anti")
+    zeros = scored(empty.withColumn("incidents", F.lit(0).cast("bigint")))
+    return present.unionByName(zeros)
\ No newline at end of file
