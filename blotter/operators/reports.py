@@ -34,6 +34,27 @@ def clearance_rates(staged_austin: DataFrame) -> DataFrame:
     return yearly.withColumn("clearance_rate", (c("arrested") + c("exception")) / c("reports"))
 
 
+def clearance_by_category(staged_austin: DataFrame) -> DataFrame:
+    """Clearance outcomes per offense category and year: which kinds of offense get solved.
+
+    Rows with NULL crime date are skipped; a NULL category is its own group.
+    ``cleared`` counts arrests and exceptions; ``clearance_rate`` divides it
+    by all reports of the group, unknown outcomes included.
+    """
+    status = c("clearance_status")
+    groups = (
+        staged_austin.where(c("crime_date").isNotNull())
+        .groupBy(F.year("crime_date").alias("year"), "category_description")
+        .agg(
+            F.count(F.lit(1)).alias("reports"),
+            F.count_if(status.isin("Arrested", "Exception")).alias("cleared"),
+            F.count_if(status == "Not cleared").alias("not_cleared"),
+            F.count_if(status.isNull()).alias("unknown"),
+        )
+    )
+    return groups.withColumn("clearance_rate", c("cleared") / c("reports"))
+
+
 def clearance_time_quantiles(staged_austin: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of days to clearance per year.
 

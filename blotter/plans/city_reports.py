@@ -20,6 +20,10 @@ def clearance_rates(spark: SparkSession, root: str) -> DataFrame:
     return reports.clearance_rates(IncidentModel.at(spark, root).staged_austin())
 
 
+def clearance_by_category(spark: SparkSession, root: str) -> DataFrame:
+    return reports.clearance_by_category(IncidentModel.at(spark, root).staged_austin())
+
+
 def clearance_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.clearance_time_quantiles(IncidentModel.at(spark, root).staged_austin())
 
@@ -98,6 +102,15 @@ SELECT CAST(year(crime_date) AS INTEGER) AS year, COUNT(*) AS reports,
 FROM ({STAGED_AUSTIN_SQL}) a WHERE crime_date IS NOT NULL GROUP BY 1
 """
 
+CLEARANCE_BY_CATEGORY_SQL = f"""
+SELECT CAST(year(crime_date) AS INTEGER) AS year, category_description, COUNT(*) AS reports,
+       COUNT(*) FILTER (WHERE clearance_status IN ('Arrested', 'Exception')) AS cleared,
+       COUNT(*) FILTER (WHERE clearance_status = 'Not cleared') AS not_cleared,
+       COUNT(*) FILTER (WHERE clearance_status IS NULL) AS unknown,
+       CAST(COUNT(*) FILTER (WHERE clearance_status IN ('Arrested', 'Exception')) AS DOUBLE) / COUNT(*) AS clearance_rate
+FROM ({STAGED_AUSTIN_SQL}) a WHERE crime_date IS NOT NULL GROUP BY 1, 2
+"""
+
 _TWO_CITIES = f"""
 (SELECT 'Austin' AS city, crime_date, report_date FROM ({NORMALIZED_AUSTIN_SQL}) a
    WHERE crime_date IS NOT NULL AND report_date IS NOT NULL
