@@ -50,7 +50,7 @@ def kmeans_fixed_point(
     """
     points = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
     features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=50, tol=0.0, featuresCol="features").fit(features)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features").fit(features)
     centers = [(float(v[0]), float(v[1])) for v in model.clusterCenters()]
     stats = []
     for _ in range(max_refinements):
