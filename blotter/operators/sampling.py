@@ -23,6 +23,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import broadcast_if_small
+
 c = F.col
 DEFAULT_BUCKETS = 1024
 
@@ -42,7 +44,9 @@ def stratified_sample(
     cumulative = F.sum("_n").over(w)
     quota = F.floor(cumulative * fraction + 0.5) - F.floor((cumulative - c("_n")) * fraction + 0.5)
     quotas = per_bucket.select("_stratum", "_bucket", quota.cast("bigint").alias("_quota")).where(c("_quota") > 0)
-    joined = keyed.join(quotas, ["_stratum", "_bucket"])
+    # One row per non-empty (stratum, bucket): bounded by the strata and
+    # bucket counts, not by the rows, so it is broadcast after its size check.
+    joined = keyed.join(broadcast_if_small(quotas), ["_stratum", "_bucket"])
     rank = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_u"))
     return joined.withColumn("_rank", rank).where(c("_rank") <= c("_quota")).select(*columns)
 

@@ -125,32 +125,41 @@ def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
     """Pearson correlation of zero-filled monthly counts between each pair of a city's top ``k`` codes.
 
     Codes rank by rows, ties to the smaller code. Each code's series covers
-    every month from the city's first to its last dated month; a constant
-    series gives NULL.
+    every month from the city's first to its last dated month, 0 where the
+    code has no rows; a constant series gives NULL.
+
+    The zero-filled series are never built: with ``N`` months in the span,
+    r = (N Sxy - Sx Sy) / sqrt((N Sxx - Sx^2)(N Syy - Sy^2)), where the sums
+    run over months with rows (zero months add nothing) and are exact
+    decimals; ``Sxy`` only needs months in which both codes have rows.
     """
     dated = _dated(fact).select("city", "crime_code", month_start(c("crime_date")).alias("crime_month"))
     monthly = dated.groupBy("city", "crime_code", "crime_month").agg(F.count(F.lit(1)).alias("n"))
-    span = _month_span(monthly.select("city", "crime_month").distinct())
-    per_code = (
-        monthly.where(c("crime_code").isNotNull())
-        .groupBy("city", "crime_code")
-        .agg(F.sum("n").alias("total"))
+    spans = monthly.groupBy("city").agg(
+        (F.months_between(F.max("crime_month"), F.min("crime_month")).cast("int") + 1).cast("decimal(38,0)").alias("N")
     )
+    coded = monthly.where(c("crime_code").isNotNull()).withColumn("n", c("n").cast("decimal(38,0)"))
+    per_code = coded.groupBy("city", "crime_code").agg(F.sum("n").alias("S"), F.sum(c("n") * c("n")).alias("Q"))
     # Crime codes per city come from a bounded code list.
-    top = top_k(
-        per_code, ["city"], [c("total").desc(), c("crime_code").asc()], k, ["crime_code"], buckets=None
-    ).select("city", "crime_code")
-    grid = span.join(top, "city").join(monthly, ["city", "crime_code", "crime_month"], "left")
-    series = grid.select("city", "crime_code", "crime_month", F.coalesce(c("n"), F.lit(0)).cast("double").alias("n"))
-    a = series.select("city", "crime_month", c("crime_code").alias("code_a"), c("n").alias("x"))
-    b = series.select("city", "crime_month", c("crime_code").alias("code_b"), c("n").alias("y"))
-    pairs = a.join(b, ["city", "crime_month"]).where(c("code_a") < c("code_b"))
-    stats = pairs.groupBy("city", "code_a", "code_b").agg(
-        F.covar_pop("x", "y").alias("cov"), F.stddev_pop("x").alias("sx"), F.stddev_pop("y").alias("sy")
+    top = top_k(per_code, ["city"], [c("S").desc(), c("crime_code").asc()], k, ["crime_code"], buckets=None).drop("rank")
+    top_monthly = coded.join(top.select("city", "crime_code"), ["city", "crime_code"])
+    a = top_monthly.select("city", "crime_month", c("crime_code").alias("code_a"), c("n").alias("x"))
+    b = top_monthly.select("city", "crime_month", c("crime_code").alias("code_b"), c("n").alias("y"))
+    cross = (
+        a.join(b, ["city", "crime_month"])
+        .where(c("code_a") < c("code_b"))
+        .groupBy("city", "code_a", "code_b")
+        .agg(F.sum(c("x") * c("y")).alias("Sxy"))
     )
-    r = F.when((c("sx") > 0) & (c("sy") > 0), c("cov") / (c("sx") * c("sy")))
-    return stats.select("city", "code_a", "code_b", r.alias("r"))
-
+    ta = top.select("city", c("crime_code").alias("code_a"), c("S").alias("Sx"), c("Q").alias("Sxx"))
+    tb = top.select("city", c("crime_code").alias("code_b"), c("S").alias("Sy"), c("Q").alias("Syy"))
+    pairs = ta.join(tb, "city").where(c("code_a") < c("code_b")).join(spans, "city")
+    joined = pairs.join(cross, ["city", "code_a", "code_b"], "left").fillna(0, subset=["Sxy"])
+    vx = c("N") * c("Sxx") - c("Sx") * c("Sx")
+    vy = c("N") * c("Syy") - c("Sy") * c("Sy")
+    cov = c("N") * c("Sxy") - c("Sx") * c("Sy")
+    r = F.when((vx > 0) & (vy > 0), cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
+    return joined.select("city", "code_a", "code_b", r.alias("r"))
 
 def same_month_last_year(fact: DataFrame) -> DataFrame:
     """Monthly incidents per city next to the same month one year earlier."""
