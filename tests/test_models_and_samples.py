@@ -116,3 +116,40 @@ def test_monthly_counts_reads_only_needed_columns(spark, sf001):
     plan = dashboard.monthly_counts(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<Occurred_Date:string>" in plan or "Occurred_Date:string>" in plan
     assert "Address" not in plan
+
+
+def test_monthly_forecast_matches_brute_force_fit(spark, sf001):
+    from blotter.plans import dashboard
+    from tests.conftest import sql_rows
+
+    monthly = pd.DataFrame(sql_rows(sf001, dashboard.MONTHLY_COUNTS_SQL), columns=["city", "crime_month", "incidents"])
+    got = modelling.monthly_forecast(spark, sf001).toPandas()
+    for city, part in monthly.groupby("city"):
+        months = pd.date_range(part["crime_month"].min(), part["crime_month"].max(), freq="MS")
+        counts = dict(zip(pd.to_datetime(part["crime_month"]), part["incidents"]))
+        y = np.array([counts.get(m, 0) for m in months], dtype=float)
+        t = np.arange(len(y), dtype=float)
+
+        def design(tt, mm):
+            return np.column_stack([np.ones_like(tt), tt] + [(mm == m).astype(float) for m in range(2, 13)])
+
+        beta, *_ = np.linalg.lstsq(design(t, months.month.to_numpy()), y, rcond=None)
+        future = pd.date_range(months[-1] + pd.offsets.MonthBegin(1), periods=12, freq="MS")
+        want = np.clip(design(np.arange(len(y), len(y) + 12, dtype=float), future.month.to_numpy()) @ beta, 0, None)
+        mine = got[got["city"] == city].sort_values("crime_month")
+        assert list(pd.to_datetime(mine["crime_month"])) == list(future)
+        assert np.allclose(mine["forecast"].to_numpy(), want, atol=1e-6)
+
+
+def test_stream_dedupe_keeps_one_input_version_per_number(spark, sf001):
+    from blotter.plans import streams
+
+    out = streams.stream_dedupe_reports(spark, sf001).collect()
+    normalized = IncidentModel.at(spark, sf001).normalized_austin().where("incident_num IS NOT NULL")
+    versions = {}
+    for r in normalized.select("incident_num", "report_datetime", "crime_code", "clearance_status").collect():
+        versions.setdefault(r.incident_num, set()).add(tuple(r))
+    assert len(out) == len(versions)
+    assert len({r.incident_num for r in out}) == len(out)
+    for r in out:
+        assert tuple(r) in versions[r.incident_num]
