@@ -29,7 +29,7 @@ REPORTS = {
         "top_crime_types", "area_anomalies",
     )},
     **{name: getattr(city_reports, name) for name in (
-        "clearance_rates", "clearance_by_category", "clearance_time_quantiles", "report_delay_stats", "late_reports", "victim_profile",
+        "clearance_rates", "clearance_by_category", "family_violence_share", "la_part_mix", "clearance_time_quantiles", "report_delay_stats", "late_reports", "victim_profile",
         "mocode_frequency", "weapon_by_area", "priority_mix", "disposition_mix", "la_grid_density", "top_addresses",
         "approx_distinct_addresses", "approx_top_addresses",
     )},

@@ -55,6 +55,31 @@ def clearance_by_category(staged_austin: DataFrame) -> DataFrame:
     return groups.withColumn("clearance_rate", c("cleared") / c("reports"))
 
 
+def family_violence_share(normalized_austin: DataFrame) -> DataFrame:
+    """Share of the first city's reports flagged as family violence, per year of crime date.
+
+    ``flagged`` counts 'Y'; ``unflagged`` counts 'N'; other values and NULL
+    count only in ``reports``.
+    """
+    fv = c("family_violence")
+    yearly = (
+        normalized_austin.where(c("crime_date").isNotNull())
+        .groupBy(F.year("crime_date").alias("year"))
+        .agg(F.count(F.lit(1)).alias("reports"), F.count_if(fv == "Y").alias("flagged"), F.count_if(fv == "N").alias("unflagged"))
+    )
+    return yearly.withColumn("flagged_share", c("flagged") / c("reports"))
+
+
+def part_mix(normalized_la: DataFrame) -> DataFrame:
+    """Los Angeles reports per year of crime date and crime part (1 serious, 2 other), with the year's share."""
+    groups = (
+        normalized_la.where(c("crime_date").isNotNull())
+        .groupBy(F.year("crime_date").alias("year"), "part_1_2")
+        .agg(F.count(F.lit(1)).alias("reports"))
+    )
+    return groups.withColumn("share", c("reports") / F.sum("reports").over(Window.partitionBy("year")))
+
+
 def clearance_time_quantiles(staged_austin: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of days to clearance per year.
 

@@ -24,6 +24,14 @@ def clearance_by_category(spark: SparkSession, root: str) -> DataFrame:
     return reports.clearance_by_category(IncidentModel.at(spark, root).staged_austin())
 
 
+def family_violence_share(spark: SparkSession, root: str) -> DataFrame:
+    return reports.family_violence_share(IncidentModel.at(spark, root).normalized_austin())
+
+
+def la_part_mix(spark: SparkSession, root: str) -> DataFrame:
+    return reports.part_mix(IncidentModel.at(spark, root).normalized_la())
+
+
 def clearance_time_quantiles(spark: SparkSession, root: str) -> DataFrame:
     return reports.clearance_time_quantiles(IncidentModel.at(spark, root).staged_austin())
 
@@ -111,6 +119,20 @@ SELECT CAST(year(crime_date) AS INTEGER) AS year, category_description, COUNT(*)
 FROM ({STAGED_AUSTIN_SQL}) a WHERE crime_date IS NOT NULL GROUP BY 1, 2
 """
 
+FAMILY_VIOLENCE_SHARE_SQL = f"""
+SELECT CAST(year(crime_date) AS INTEGER) AS year, COUNT(*) AS reports,
+       COUNT(*) FILTER (WHERE family_violence = 'Y') AS flagged,
+       COUNT(*) FILTER (WHERE family_violence = 'N') AS unflagged,
+       CAST(COUNT(*) FILTER (WHERE family_violence = 'Y') AS DOUBLE) / COUNT(*) AS flagged_share
+FROM ({NORMALIZED_AUSTIN_SQL}) a WHERE crime_date IS NOT NULL GROUP BY 1
+"""
+
+LA_PART_MIX_SQL = f"""
+SELECT CAST(year(crime_date) AS INTEGER) AS year, part_1_2, COUNT(*) AS reports,
+       COUNT(*) / SUM(COUNT(*)) OVER (PARTITION BY CAST(year(crime_date) AS INTEGER)) AS share
+FROM ({NORMALIZED_LA_SQL}) l WHERE crime_date IS NOT NULL GROUP BY 1, 2
+"""
+
 _TWO_CITIES = f"""
 (SELECT 'Austin' AS city, crime_date, report_date FROM ({NORMALIZED_AUSTIN_SQL}) a
    WHERE crime_date IS NOT NULL AND report_date IS NOT NULL

@@ -6,6 +6,8 @@ from tests.conftest import assert_same, rows_of, sql_rows
 CASES = [
     ("clearance_rates", city_reports.CLEARANCE_RATES_SQL),
     ("clearance_by_category", city_reports.CLEARANCE_BY_CATEGORY_SQL),
+    ("family_violence_share", city_reports.FAMILY_VIOLENCE_SHARE_SQL),
+    ("la_part_mix", city_reports.LA_PART_MIX_SQL),
     ("report_delay_stats", city_reports.REPORT_DELAY_STATS_SQL),
     ("late_reports", city_reports.LATE_REPORTS_SQL),
     ("incremental_extract", city_reports.INCREMENTAL_EXTRACT_SQL),

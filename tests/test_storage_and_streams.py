@@ -7,7 +7,6 @@ import datetime as dt
 import os
 import tempfile
 
-import pytest
 
 from blotter.operators import normalize
 from blotter.plans import landing, publishing, versions
