@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions import clean_spaces_sql
+from blotter.operators.joins import broadcast_if_small
 from blotter.operators.ranking import top_k
 
 c = F.col
@@ -224,7 +225,7 @@ def disposition_mix(staged_sd: DataFrame, dispositions: DataFrame) -> DataFrame:
     groups = staged_sd.groupBy(F.year("crime_date").alias("year"), "disposition").agg(F.count(F.lit(1)).alias("calls"))
     shares = groups.withColumn("share", c("calls") / F.sum("calls").over(Window.partitionBy("year")))
     lookup = dispositions.groupBy("dispo_code").agg(F.min("description").alias("description"))
-    joined = shares.join(F.broadcast(lookup), shares["disposition"] == lookup["dispo_code"], "left")
+    joined = shares.join(broadcast_if_small(lookup), shares["disposition"] == lookup["dispo_code"], "left")
     return joined.select("year", "disposition", "description", "calls", "share")
 
 
