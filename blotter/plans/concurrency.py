@@ -13,12 +13,13 @@ from concurrent.futures import ThreadPoolExecutor
 DEFAULT_PARALLEL_JOBS = 4
 
 
-def run_all(steps: list[Callable[[], object]], parallel_jobs: int = DEFAULT_PARALLEL_JOBS) -> list[object]:
+def run_all(steps: list[Callable[[], object]], parallel_jobs: int | None = None) -> list[object]:
     """Run each step (a function submitting Spark jobs) and return their results in order.
 
     The first failure is re-raised after all steps have finished, so a
     failed run never leaves other writes half-submitted.
     """
+    parallel_jobs = parallel_jobs or DEFAULT_PARALLEL_JOBS
     if len(steps) <= 1 or parallel_jobs <= 1:
         return [step() for step in steps]
     with ThreadPoolExecutor(max_workers=min(parallel_jobs, len(steps))) as pool:
