@@ -174,43 +174,41 @@ def clearance_model(features: DataFrame, split_date: str = "2023-01-01") -> Data
 FORECAST_SCHEMA = "city string, crime_month date, forecast double, method string"
 
 
-def _forecast_city(history: pd.DataFrame, horizon: int = 12) -> pd.DataFrame:
-    """Least-squares trend plus month-of-year effects for one city's zero-filled monthly series."""
-    history = history.sort_values("crime_month")
-    months = pd.to_datetime(history["crime_month"])
-    y = history["incidents"].to_numpy(dtype=float)
-    t = np.arange(len(y), dtype=float)
-    moy = months.dt.month.to_numpy()
-
-    def design(tt, mm):
-        cols = [np.ones_like(tt), tt] + [(mm == m).astype(float) for m in range(2, 13)]
-        return np.column_stack(cols)
-
-    city = history["city"].iloc[0]
-    future = pd.date_range(months.iloc[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
-    if len(y) >= 24:
-        beta, *_ = np.linalg.lstsq(design(t, moy), y, rcond=None)
-        tf = np.arange(len(y), len(y) + horizon, dtype=float)
-        pred = design(tf, future.month.to_numpy()) @ beta
-        method = "trend+season"
-    else:
-        pred = np.full(horizon, y[-12:].mean() if len(y) else 0.0)
-        method = "recent mean"
-    return pd.DataFrame(
-        {
-            "city": city,
-            "crime_month": future.date,
-            "forecast": np.clip(pred, 0.0, None),
-            "method": method,
-        }
-    )
-
-
 def monthly_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Next ``horizon`` months per city from ``city``, ``crime_month``, ``incidents`` (zero-filled).
 
     Each city's series (one row per month) is fitted in its own task with
-    ``applyInPandas``; the series length grows with calendar time, not
-    with the number of incidents.
+    ``applyInPandas``: least-squares trend plus month-of-year effects, or
+    the mean of the last twelve months when there are fewer than 24. The
+    series length grows with calendar time, not with the number of
+    incidents. The fit is defined inside this function so that it travels
+    to the Python workers by value and they need only numpy and pandas.
     """
-    return monthly.groupBy("city").applyInPandas(lambda pdf: _forecast_city(pdf, horizon), FORECAST_SCHEMA)
+
+    def fit(history: pd.DataFrame) -> pd.DataFrame:
+        history = history.sort_values("crime_month")
+        months = pd.to_datetime(history["crime_month"])
+        y = history["incidents"].to_numpy(dtype=float)
+        t = np.arange(len(y), dtype=float)
+
+        def design(tt, mm):
+            return np.column_stack([np.ones_like(tt), tt] + [(mm == m).astype(float) for m in range(2, 13)])
+
+        future = pd.date_range(months.iloc[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
+        if len(y) >= 24:
+            beta, *_ = np.linalg.lstsq(design(t, months.dt.month.to_numpy()), y, rcond=None)
+            pred = design(np.arange(len(y), len(y) + horizon, dtype=float), future.month.to_numpy()) @ beta
+            method = "trend+season"
+        else:
+            pred = np.full(horizon, y[-12:].mean() if len(y) else 0.0)
+            method = "recent mean"
+        return pd.DataFrame(
+            {
+                "city": history["city"].iloc[0],
+                "crime_month": future.date,
+                "forecast": np.clip(pred, 0.0, None),
+                "method": method,
+            }
+        )
+
+    return monthly.groupBy("city").applyInPandas(fit, FORECAST_SCHEMA)
