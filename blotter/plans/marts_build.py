@@ -1,7 +1,7 @@
 """Build every mart object into one catalog namespace and report the key checks.
 
-Order: normalized city tables (month-partitioned), the three dimensions,
-the staging views over the normalized tables, the San Diego call fact and
+Order: normalized city tables (month-partitioned) and the three dimensions
+(written concurrently), the staging views over the normalized tables, the San Diego call fact and
 the unified fact (clustered by city and crime date). The key checks run on
 the staging views at warn severity: a failure is reported in the returned
 rows and never stops or changes the build. Every object is replaced, so
@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from blotter.operators import marts, quality, staging
+from blotter.plans.concurrency import run_all
 from blotter.plans.model import IncidentModel
 from blotter.session import run_dir
 from blotter.sources.feeds import IncidentSources
@@ -44,12 +45,22 @@ def build_marts(
         "normalized_la": model.normalized_la(),
         "normalized_sd": model.normalized_sd(),
     }
-    for table, df in normalized.items():
-        write_month_partitioned(df, f"{location}/{table}", tiebreak=("incident_num",), table=f"{target_db}.{table}")
+    def publish(table: str, df: DataFrame):
+        return lambda: write_month_partitioned(
+            df, f"{location}/{table}", tiebreak=("incident_num",), table=f"{target_db}.{table}"
+        )
 
-    write_table(model.dim_areas(), f"{target_db}.dim_areas")
-    write_table(model.dim_call_types(), f"{target_db}.dim_call_types")
-    write_table(model.dim_dispositions(), f"{target_db}.dim_dispositions")
+    def dimension(name: str, df: DataFrame):
+        return lambda: write_table(df, f"{target_db}.{name}")
+
+    run_all(
+        [publish(table, df) for table, df in normalized.items()]
+        + [
+            dimension("dim_areas", model.dim_areas()),
+            dimension("dim_call_types", model.dim_call_types()),
+            dimension("dim_dispositions", model.dim_dispositions()),
+        ]
+    )
 
     for view, table in NORMALIZED_TABLES.items():
         staging.create_staging_view(spark, f"{target_db}.{view}", f"{target_db}.{table}", view, limit)

@@ -121,11 +121,15 @@ def published_date_range(spark: SparkSession, root: str, start="2020-01-01", end
     """
     sources = IncidentSources(spark, root)
     base = run_dir(spark, "published_date_range")
+    specs = (AUSTIN, LOS_ANGELES, SAN_DIEGO)
+
+    def publish(spec):
+        return lambda: publish_city(spark, spec.city, sources.feed(spec), f"{base}/{spec.table}")
+
+    run_all([publish(spec) for spec in specs])
     parts = []
-    for spec in (AUSTIN, LOS_ANGELES, SAN_DIEGO):
-        path = f"{base}/{spec.table}"
-        publish_city(spark, spec.city, sources.feed(spec), path)
-        rows = read_published(spark, path, start, end)
+    for spec in specs:
+        rows = read_published(spark, f"{base}/{spec.table}", start, end)
         parts.append(
             rows.select(
                 F.lit(spec.city).alias("city"),
