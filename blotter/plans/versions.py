@@ -84,6 +84,10 @@ WITH r AS (
 SELECT incident_num, report_datetime, crime_code, clearance_status, clearance_date, versions FROM r WHERE pick = 1
 """
 
+LATEST_VERSION_COLUMNS_SQL = f"""
+SELECT incident_num, report_datetime, clearance_status, crime_code, clearance_date FROM ({LATEST_REPORT_VERSION_SQL}) v
+"""
+
 UPSERT_AUSTIN_SNAPSHOT_SQL = f"""
 WITH a AS (SELECT * FROM ({NORMALIZED_AUSTIN_SQL}) n WHERE report_date IS NOT NULL AND incident_num IS NOT NULL),
 sides AS (

@@ -16,12 +16,14 @@ equals the batch job over the same input.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blotter.functions import month_start
-from blotter.operators import marts, normalize, staging
+from blotter.operators import marts, normalize, staging, versions
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources
 from blotter.streaming.sources import read_feed_stream
 
@@ -152,3 +154,41 @@ def stream_monthly_counts(
     )
     run_to_end(rewrite_table_each_batch(counts, output_path, checkpoint))
 
+
+
+def stream_upsert_reports(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    location_root: str,
+    checkpoint: str,
+    fmt: str = "csv",
+    file_glob: str | None = None,
+) -> None:
+    """Keep catalog table ``table`` holding the latest version of every Austin report number.
+
+    Each micro-batch of arriving rows is merged with the table: the merged
+    version of a number is the greatest of its stored version and the
+    batch's versions (same order as ``latest_report_version``), so
+    corrections win, stale re-sends do not, and replaying a batch after a
+    restart changes nothing. Every merge writes a complete new table
+    version and repoints the table.
+    """
+    columns = list(versions.VERSION_ORDER)
+    reports = normalize.normalize_austin(read_feed_stream(spark, source_dir, AUSTIN, fmt, file_glob))
+    keyed = reports.where(F.col("incident_num").isNotNull()).select("incident_num", *columns)
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        incoming = versions.latest_versions(batch).drop("versions")
+        if spark.catalog.tableExists(table):
+            incoming = versions.latest_versions(spark.table(table).unionByName(incoming)).drop("versions")
+        path = f"{location_root.rstrip('/')}/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
+        incoming.write.parquet(path)
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet")
+
+    query = keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_to_end(query)

@@ -175,3 +175,33 @@ def test_full_refresh_rerun_is_clean(spark, sf001):
     assert dict(((c, layer), n) for c, layer, n in first)[("San Diego", "landing")] == spark.read.parquet(
         os.path.join(sf001, "sd_calls.parquet")
     ).count()
+
+
+def test_stream_upsert_keeps_latest_version(spark):
+    root = _scratch()
+    source, output, checkpoint = (os.path.join(root, p) for p in ("in", "out", "ck"))
+    os.makedirs(source)
+    header = ",".join(AUSTIN.schema.names) + "\n"
+
+    def report(num, reported, status):
+        values = [""] * 27
+        values[0], values[7], values[18] = num, reported, status
+        return ",".join(values) + "\n"
+
+    db = "upsert_stream_" + os.path.basename(root).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{_scratch()}'")
+    table = f"{db}.latest"
+    # Made-up reports: number 1 is corrected in the second file, then re-sent in its old form.
+    _write(os.path.join(source, "a.csv"), header + report("1", "01/02/2020 10:00:00 AM", "N") + report("2", "01/03/2020 10:00:00 AM", "N"))
+    jobs.stream_upsert_reports(spark, source, table, output, checkpoint)
+    _write(os.path.join(source, "b.csv"), header + report("1", "01/05/2020 09:00:00 AM", "C") + report("3", "01/04/2020 10:00:00 AM", "O"))
+    jobs.stream_upsert_reports(spark, source, table, output, checkpoint)
+    _write(os.path.join(source, "c.csv"), header + report("1", "01/02/2020 10:00:00 AM", "N"))
+    jobs.stream_upsert_reports(spark, source, table, output, checkpoint)
+    jobs.stream_upsert_reports(spark, source, table, output, checkpoint)
+    got = rows_of(spark.table(table).select("incident_num", "report_datetime", "clearance_status"))
+    assert got == [
+        (1, dt.datetime(2020, 1, 5, 9, 0), "Arrested"),
+        (2, dt.datetime(2020, 1, 3, 10, 0), "Not cleared"),
+        (3, dt.datetime(2020, 1, 4, 10, 0), "Exception"),
+    ]
