@@ -46,6 +46,12 @@ def main(argv: list[str] | None = None) -> None:
     refresh.add_argument("--austin-csv", help="Austin CSV file(s) instead of the columnar extract")
     refresh.add_argument("--la-csv", help="Los Angeles CSV glob instead of the columnar extract")
     refresh.add_argument("--sd-csv", help="San Diego yearly CSV glob instead of the columnar extract")
+    refresh.add_argument(
+        "--landing-files",
+        type=int,
+        default=24,
+        help="files per landed Austin and Los Angeles feed; 0 lets adaptive execution size them (large feeds)",
+    )
 
     marts = sub.add_parser("marts", help="build dimensions, staging views and facts into a namespace")
     marts.add_argument("--input-root", required=True)
@@ -70,6 +76,7 @@ def main(argv: list[str] | None = None) -> None:
                 f"{args.output_root}/landing/{spec.table}",
                 f"{args.output_root}/normalized/{spec.table}",
                 "csv" if csv[spec.city] else None,
+                args.landing_files or None,
             )
             for spec in (AUSTIN, LOS_ANGELES, SAN_DIEGO)
         ]

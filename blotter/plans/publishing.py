@@ -42,6 +42,7 @@ class CityTargets:
     landing_path: str
     table_path: str
     input_format: str | None = None
+    landing_files: int | None = landing.LANDING_FILES
 
 
 def full_refresh(spark: SparkSession, targets: list[CityTargets]) -> DataFrame:
@@ -56,8 +57,8 @@ def full_refresh(spark: SparkSession, targets: list[CityTargets]) -> DataFrame:
         if t.city == SAN_DIEGO.city:
             return lambda: landing.land_sd(spark, t.input_path, t.landing_path, fmt=t.input_format)
         if t.city == AUSTIN.city:
-            return lambda: landing.land_austin(spark, t.input_path, t.landing_path, fmt=t.input_format)
-        return lambda: landing.land_la(spark, t.input_path, t.landing_path, fmt=t.input_format)
+            return lambda: landing.land_austin(spark, t.input_path, t.landing_path, t.landing_files, fmt=t.input_format)
+        return lambda: landing.land_la(spark, t.input_path, t.landing_path, t.landing_files, fmt=t.input_format)
 
     def landed(t: CityTargets) -> DataFrame:
         if t.city == SAN_DIEGO.city:

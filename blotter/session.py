@@ -9,14 +9,17 @@ from pyspark.sql import SparkSession
 # Settings that suit the pipeline at any scale: adaptive execution re-plans
 # joins and coalesces small shuffle partitions at run time, and the skew
 # handling splits oversized join partitions (one ZIP code, one LA area and
-# one call type each hold a tenth of their city's rows). Shuffle partitions
-# aim at about 256 MB each. Streaming state (report numbers already seen)
-# lives in RocksDB on local disk rather than on the executor heap.
+# one call type each hold a tenth of their city's rows). Shuffles start
+# fine-grained (2048 partitions) and are coalesced to about 256 MB each
+# after their map side runs; range-partitioned writes cannot be split later,
+# so the starting count must be generous. Streaming state (report numbers
+# already seen) lives in RocksDB on local disk rather than on the heap.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "2048",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
