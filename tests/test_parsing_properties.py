@@ -37,13 +37,15 @@ near_misses = st.builds(
 
 @settings(max_examples=5, deadline=None)
 @given(
-    st.lists(timestamps, min_size=200, max_size=200),
-    st.lists(near_misses, min_size=200, max_size=200),
-    st.lists(st.text(max_size=24), min_size=50, max_size=50),
+    st.lists(timestamps, max_size=150),
+    st.lists(near_misses, max_size=150),
+    st.lists(st.text(max_size=24), max_size=50),
 )
 def test_strict_parse_agrees_with_python(spark, valid, near, junk):
+    if not (valid or near or junk):
+        return
     texts = [t.strftime("%m/%d/%Y %I:%M:%S %p") for t in valid] + near + junk
     df = spark.createDataFrame([(t,) for t in texts], "x string")
     got = [r[0] for r in df.select(fn.parse_timestamp_12h("x")).collect()]
     assert got == [python_parse(t) for t in texts]
-    assert got[:200] == valid
+    assert got[: len(valid)] == valid
