@@ -30,11 +30,21 @@ DEFAULT_BUCKETS = 1024
 
 
 def stratified_sample(
-    df: DataFrame, strata: list[str], fraction: float, seed: int = 0, buckets: int = DEFAULT_BUCKETS
+    df: DataFrame,
+    strata: list[str],
+    fraction: float,
+    seed: int = 0,
+    buckets: int = DEFAULT_BUCKETS,
+    key_columns: list[str] | None = None,
 ) -> DataFrame:
-    """Rows of ``df`` sampled to ``round(n * fraction)`` rows per stratum (NULL is its own stratum)."""
+    """Rows of ``df`` sampled to ``round(n * fraction)`` rows per stratum (NULL is its own stratum).
+
+    ``key_columns`` (default: all columns) feed the hash; the counting pass
+    then reads only them and the strata, and rows with equal keys are
+    ordered by all their values, so the result stays repeatable.
+    """
     columns = df.columns
-    h = F.xxhash64(F.lit(seed), *[c(name) for name in columns])
+    h = F.xxhash64(F.lit(seed), *[c(name) for name in (key_columns or columns)])
     u = F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53)
     keyed = df.withColumn("_u", u).withColumn("_bucket", F.floor(c("_u") * buckets).cast("int"))
     # Stratum keys compared NULL-safely through a struct.
@@ -47,7 +57,8 @@ def stratified_sample(
     # One row per non-empty (stratum, bucket): bounded by the strata and
     # bucket counts, not by the rows, so it is broadcast after its size check.
     joined = keyed.join(broadcast_if_small(quotas), ["_stratum", "_bucket"])
-    rank = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy("_u"))
+    order = [c("_u")] + [c(name).asc_nulls_first() for name in columns]
+    rank = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy(*order))
     return joined.withColumn("_rank", rank).where(c("_rank") <= c("_quota")).select(*columns)
 
 

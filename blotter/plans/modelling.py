@@ -35,4 +35,7 @@ def stratified_sample(spark: SparkSession, root: str, fraction: float = 0.01, se
     """A reproducible sample of the unified fact with ``fraction`` of each city-month stratum."""
     fact = IncidentModel.at(spark, root).fact_incidents()
     keyed = fact.withColumn("_crime_month", month_start(F.col("crime_date")))
-    return sampling.stratified_sample(keyed, ["city", "_crime_month"], fraction, seed).drop("_crime_month")
+    keys = ["city", "incident_num", "crime_datetime", "crime_code", "area_code"]
+    return sampling.stratified_sample(keyed, ["city", "_crime_month"], fraction, seed, key_columns=keys).drop(
+        "_crime_month"
+    )
