@@ -36,3 +36,20 @@ def test_bucketed_top_k_equals_single_window(spark):
         single = rows_of(top_k(df, ["g"], order, k, ["key"], buckets=None))
         assert bucketed == single
         assert sum(1 for r in single if r[0] == "hot") == k
+
+
+def test_first_n_bucket_path_is_exact_and_repeatable(spark, monkeypatch):
+    from collections import Counter
+
+    from blotter.operators import sampling
+
+    monkeypatch.setattr(sampling, "TOP_K_MAX_ROWS", 10)
+    # Made-up rows with repeats, so identical rows must not be over-picked.
+    df = spark.createDataFrame([(i % 300, f"v{i % 7}") for i in range(1000)], "a long, b string")
+    first = sampling.first_n(df, 250, buckets=16).collect()
+    second = sampling.first_n(df, 250, buckets=16).collect()
+    assert len(first) == 250
+    assert Counter(first) == Counter(second)
+    available = Counter(df.collect())
+    assert all(count <= available[row] for row, count in Counter(first).items())
+    assert len(sampling.first_n(df, 5000, buckets=16).collect()) == 1000
