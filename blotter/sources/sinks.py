@@ -53,7 +53,14 @@ def write_month_partitioned(
         staged = staged.repartitionByRange(num_partitions, *keys)
     else:
         staged = staged.repartitionByRange(*keys)
-    writer = staged.sortWithinPartitions(*keys).write.mode("overwrite").partitionBy(MONTH_COLUMN)
+    # Static overwrite whatever the session default: the whole table is replaced,
+    # so months missing from this run do not survive from an earlier one.
+    writer = (
+        staged.sortWithinPartitions(*keys)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy(MONTH_COLUMN)
+    )
     if table:
         writer.option("path", path).saveAsTable(table)
     else:
