@@ -167,21 +167,24 @@ def victim_profile(normalized_la: DataFrame) -> DataFrame:
     groups = normalized_la.groupBy("vict_sex", "vict_descent", band.alias("age_band")).agg(
         F.count(F.lit(1)).alias("incidents")
     )
-    return groups.withColumn("share", c("incidents") / F.sum("incidents").over(Window.partitionBy()))
+    # The grand total is a scalar subquery over the same aggregate (its shuffle is reused).
+    total = groups.select(F.sum("incidents")).scalar()
+    return groups.withColumn("share", c("incidents") / total)
 
 
 def mocode_frequency(raw_la: DataFrame) -> DataFrame:
     """How many reports carry each modus operandi code, and their share of reports with any code.
 
     Each row contributes its distinct tokens plus one NULL marker when it
-    has any token; the marker's count is the denominator, so no separate
-    total has to be joined back.
+    has any token; the marker's count, read back as a scalar subquery over
+    the same aggregate, is the denominator, so no separate pass or join is
+    needed.
     """
     tokens = F.array_distinct(F.filter(F.split(F.coalesce(c("Mocodes"), F.lit("")), " +"), lambda t: t != ""))
     marked = F.when(F.size(tokens) > 0, F.concat(tokens, F.array(F.lit(None).cast("string"))))
     counts = raw_la.select(F.explode(marked).alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("reports"))
-    total = F.max(F.when(c("mocode").isNull(), c("reports"))).over(Window.partitionBy())
-    return counts.withColumn("share", c("reports") / total).where(c("mocode").isNotNull())
+    total = counts.where(c("mocode").isNull()).select(F.max("reports")).scalar()
+    return counts.where(c("mocode").isNotNull()).withColumn("share", c("reports") / total)
 
 
 def la_offense_codes(raw_la: DataFrame) -> DataFrame:
