@@ -53,6 +53,11 @@ def main(argv: list[str] | None = None) -> None:
         help="files per landed Austin and Los Angeles feed; 0 lets adaptive execution size them (large feeds)",
     )
 
+    refresh.add_argument("--files-per-year", type=int, default=4, help="files per landed San Diego source year")
+    refresh.add_argument(
+        "--csv-option", action="append", default=[], metavar="NAME=VALUE", help="option for reading the CSV files, such as multiLine=true"
+    )
+
     marts = sub.add_parser("marts", help="build dimensions, staging views and facts into a namespace")
     marts.add_argument("--input-root", required=True)
     marts.add_argument("--database", required=True)
@@ -77,6 +82,8 @@ def main(argv: list[str] | None = None) -> None:
                 f"{args.output_root}/normalized/{spec.table}",
                 "csv" if csv[spec.city] else None,
                 args.landing_files or None,
+                args.files_per_year,
+                dict(option.split("=", 1) for option in args.csv_option),
             )
             for spec in (AUSTIN, LOS_ANGELES, SAN_DIEGO)
         ]

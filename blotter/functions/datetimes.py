@@ -18,12 +18,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The patterns are SQL text; \\z is the very end, where $ would let a final line break pass.
 # 'MM/dd/yyyy hh:mm:ss AM|PM': hour 01-12, minutes and seconds 00-59.
-TIMESTAMP_12H_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)$"
+TIMESTAMP_12H_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4} (0[1-9]|1[0-2]):[0-5][0-9]:[0-5][0-9] (AM|PM)\\\\z"
 # 'MM/dd/yyyy'
-DATE_MDY_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
+DATE_MDY_PATTERN = "^[0-9]{2}/[0-9]{2}/[0-9]{4}\\\\z"
 # 'yyyy-MM-ddTHH:mm:ss.SSS', the API's ISO form.
-ISO_TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}$"
+ISO_TIMESTAMP_PATTERN = "^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9][.][0-9]{3}\\\\z"
 
 
 def _int(e: str, pos: int, length: int) -> str:

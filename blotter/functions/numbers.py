@@ -15,7 +15,7 @@ def truncate_to_int_sql(e: str) -> str:
 
 def digits_to_bigint_sql(e: str) -> str:
     """Text of plain digits read as base-10 bigint; anything else, or overflow, gives NULL."""
-    return f"CASE WHEN {e} RLIKE '^[0-9]+$' THEN TRY_CAST({e} AS BIGINT) END"
+    return f"CASE WHEN {e} RLIKE '^[0-9]+\\\\z' THEN TRY_CAST({e} AS BIGINT) END"
 
 
 def decimal_sql(e: str, type_name: str = DECIMAL_COORD) -> str:

@@ -81,6 +81,9 @@ def kmeans_fixed_point(
         centers = new_centers
         if not empty and moved <= tolerance:
             break
+    else:
+        points.unpersist()
+        raise RuntimeError(f"k-means still moves by {moved:g} after {max_refinements} steps")
     rows = sorted(((r["n"], r["lat"], r["lon"]) for r in stats), key=lambda t: (-t[0], t[1]))
     points.unpersist()
     spark = points.sparkSession
@@ -101,7 +104,7 @@ CLEARANCE_FEATURES = [
     "pra",
     "ucr_category",
     "category_description",
-    "report_delay_days",
+    "report_delay",
     "crime_hour",
     "crime_weekday",
     "crime_month_of_year",
@@ -127,6 +130,7 @@ CATEGORICAL = [
 
 def clearance_features(staged_austin: DataFrame) -> DataFrame:
     """Labelled Austin reports with model inputs; ``label`` is 1 when cleared by arrest or exception."""
+    delay = F.datediff("report_date", "crime_date")
     labelled = staged_austin.where(c("clearance_status").isNotNull())
     return labelled.select(
         "incident_num",
@@ -142,9 +146,7 @@ def clearance_features(staged_austin: DataFrame) -> DataFrame:
         c("pra").cast("string").alias("pra"),
         F.coalesce(c("ucr_category"), F.lit("?")).alias("ucr_category"),
         F.coalesce(c("category_description"), F.lit("?")).alias("category_description"),
-        F.coalesce(
-            F.least(F.greatest(F.datediff("report_date", "crime_date"), F.lit(-1)), F.lit(400)), F.lit(-2)
-        ).cast("double").alias("report_delay_days"),
+        F.coalesce(F.signum(delay) * F.log1p(F.abs(delay)), F.lit(0.0)).alias("report_delay"),
         F.coalesce(F.hour("crime_datetime"), F.lit(-1)).cast("string").alias("crime_hour"),
         F.coalesce(F.dayofweek("crime_date"), F.lit(-1)).cast("string").alias("crime_weekday"),
         F.coalesce(F.month("crime_date"), F.lit(-1)).cast("string").alias("crime_month_of_year"),
@@ -178,8 +180,9 @@ def monthly_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
     """Next ``horizon`` months per city from ``city``, ``crime_month``, ``incidents`` (zero-filled).
 
     Each city's series (one row per month) is fitted in its own task with
-    ``applyInPandas``: least-squares trend plus month-of-year effects, or
-    the mean of the last twelve months when there are fewer than 24. The
+    ``applyInPandas``: a trend plus month-of-year effects around the mean, by
+    least squares. Where a short history leaves effects open, the smallest
+    ones that fit are taken. The
     series length grows with calendar time, not with the number of
     incidents. The fit is defined inside this function so that it travels
     to the Python workers by value and they need only numpy and pandas.
@@ -195,19 +198,15 @@ def monthly_forecast(monthly: DataFrame, horizon: int = 12) -> DataFrame:
             return np.column_stack([np.ones_like(tt), tt] + [(mm == m).astype(float) for m in range(2, 13)])
 
         future = pd.date_range(months.iloc[-1] + pd.offsets.MonthBegin(1), periods=horizon, freq="MS")
-        if len(y) >= 24:
-            beta, *_ = np.linalg.lstsq(design(t, months.dt.month.to_numpy()), y, rcond=None)
-            pred = design(np.arange(len(y), len(y) + horizon, dtype=float), future.month.to_numpy()) @ beta
-            method = "trend+season"
-        else:
-            pred = np.full(horizon, y[-12:].mean() if len(y) else 0.0)
-            method = "recent mean"
+        level = y.mean()
+        beta, *_ = np.linalg.lstsq(design(t, months.dt.month.to_numpy()), y - level, rcond=None)
+        pred = level + design(np.arange(len(y), len(y) + horizon, dtype=float), future.month.to_numpy()) @ beta
         return pd.DataFrame(
             {
                 "city": history["city"].iloc[0],
                 "crime_month": future.date,
                 "forecast": np.clip(pred, 0.0, None),
-                "method": method,
+                "method": "trend+season",
             }
         )
 

@@ -182,9 +182,12 @@ def mocode_frequency(raw_la: DataFrame) -> DataFrame:
     """
     tokens = F.array_distinct(F.filter(F.split(F.coalesce(c("Mocodes"), F.lit("")), " +"), lambda t: t != ""))
     marked = F.when(F.size(tokens) > 0, F.concat(tokens, F.array(F.lit(None).cast("string"))))
-    counts = raw_la.select(F.explode(marked).alias("mocode")).groupBy("mocode").agg(F.count(F.lit(1)).alias("reports"))
-    total = counts.where(c("mocode").isNull()).select(F.max("reports")).scalar()
-    return counts.where(c("mocode").isNotNull()).withColumn("share", c("reports") / total)
+    counts = raw_la.select(F.explode(marked).alias("mocode")).groupBy("mocode").agg(
+        F.count(F.lit(1)).alias("reports"), F.max(c("mocode").isNotNull()).alias("is_code")
+    )
+    # Filters on the flag stay above the aggregate, so both readers share it.
+    total = counts.where(~c("is_code")).select(F.max("reports")).scalar()
+    return counts.where("is_code").select("mocode", "reports", (c("reports") / total).alias("share"))
 
 
 def la_offense_codes(raw_la: DataFrame) -> DataFrame:
@@ -238,8 +241,8 @@ def grid_density(staged_la: DataFrame) -> DataFrame:
         c("latitude").isNotNull() & c("longtitude").isNotNull() & ~((c("latitude") == 0) & (c("longtitude") == 0))
     )
     return located.groupBy(
-        F.expr("CAST(FLOOR(latitude * 100) / 100 AS DECIMAL(10,2))").alias("cell_lat"),
-        F.expr("CAST(FLOOR(longtitude * 100) / 100 AS DECIMAL(10,2))").alias("cell_lon"),
+        F.expr("CAST(FLOOR(latitude, 2) AS DECIMAL(10,2))").alias("cell_lat"),
+        F.expr("CAST(FLOOR(longtitude, 2) AS DECIMAL(10,2))").alias("cell_lon"),
     ).agg(F.count(F.lit(1)).alias("incidents"))
 
 

@@ -23,8 +23,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.operators.joins import broadcast_if_small
-
 c = F.col
 DEFAULT_BUCKETS = 1024
 
@@ -54,40 +52,31 @@ def stratified_sample(
     cumulative = F.sum("_n").over(w)
     quota = F.floor(cumulative * fraction + 0.5) - F.floor((cumulative - c("_n")) * fraction + 0.5)
     quotas = per_bucket.select("_stratum", "_bucket", quota.cast("bigint").alias("_quota")).where(c("_quota") > 0)
-    # One row per non-empty (stratum, bucket): bounded by the strata and
-    # bucket counts, not by the rows, so it is broadcast after its size check.
-    joined = keyed.join(broadcast_if_small(quotas), ["_stratum", "_bucket"])
+    # Buckets without a quota drop out here, before the ranking shuffles rows.
+    joined = keyed.join(quotas, ["_stratum", "_bucket"])
     order = [c("_u")] + [c(name).asc_nulls_first() for name in columns]
     rank = F.row_number().over(Window.partitionBy("_stratum", "_bucket").orderBy(*order))
     return joined.withColumn("_rank", rank).where(c("_rank") <= c("_quota")).select(*columns)
 
 
-TOP_K_MAX_ROWS = 100_000
-
-
 def first_n(df: DataFrame, n: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exactly ``min(n, rows)`` rows of ``df``, the same ones every time for the same input and ``n``.
 
-    Rows are ordered by a hash of their values. A small ``n`` is a top-k
-    (each task keeps at most ``n`` rows); a large one is cut by bucket
-    quotas like :func:`stratified_sample`, so no task or driver ever holds
-    ``n`` rows at once.
+    Rows are ordered by a hash of their values, then by the values. The hash
+    range is cut into buckets; counting them shows which lie within the first
+    ``n`` rows as a whole and how many rows the last of them adds, so no task
+    or driver ever holds ``n`` rows at once.
     """
     columns = df.columns
-    u = F.pmod(F.xxhash64(*[c(name) for name in columns]), F.lit(1 << 53)).cast("double") / float(1 << 53)
-    keyed = df.withColumn("_u", u)
-    order = [c("_u")] + [c(name).asc_nulls_first() for name in columns]
-    if n <= TOP_K_MAX_ROWS:
-        return keyed.orderBy(*order).limit(n).select(*columns)
-    # Cut the lineage (written to the checkpoint folder): the window below
-    # then ranks stored columns instead of re-deriving every input expression.
-    keyed = keyed.withColumn("_bucket", F.floor(c("_u") * buckets).cast("int")).checkpoint()
-    counts = {r["_bucket"]: r["_n"] for r in keyed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n")).collect()}
+    # Written to the checkpoint folder once: counting and ranking then read stored columns.
+    keyed = df.withColumn("_h", F.xxhash64(*columns)).checkpoint()
+    keyed = keyed.withColumn("_bucket", F.floor((c("_h") / 2.0**64 + 0.5) * (buckets - 1)).cast("int"))
+    counts = {r["_bucket"]: r["count"] for r in keyed.groupBy("_bucket").count().collect()}
     quotas, remaining = [], n
     for bucket in range(buckets):
-        take = min(counts.get(bucket, 0), remaining)
-        quotas.append(take)
-        remaining -= take
+        quotas.append(min(counts.get(bucket, 0), remaining))
+        remaining -= quotas[-1]
     quota = F.element_at(F.array(*[F.lit(q) for q in quotas]), c("_bucket") + 1)
+    order = [c("_h")] + [c(name).asc_nulls_first() for name in columns]
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
     return keyed.where(quota > 0).withColumn("_rank", rank).where(c("_rank") <= quota).select(*columns)

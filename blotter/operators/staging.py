@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.functions.codes import PRIORITY_LABELS
+from blotter.functions.codes import priority_sql
+from blotter.functions.numbers import digits_to_bigint_sql
 from blotter.operators.sampling import first_n
+from blotter.sources.sinks import publish_view
 
 DECIMAL = "DECIMAL(38,9)"
 
@@ -25,11 +27,6 @@ def _dec(name: str) -> str:
     return f"TRY_CAST({name} AS {DECIMAL}) AS {name}"
 
 
-def _priority_label_sql(column: str) -> str:
-    branches = " ".join(f"WHEN {column} = {code} THEN '{label}'" for code, label in PRIORITY_LABELS.items())
-    return f"CASE {branches} END"
-
-
 STAGE_AUSTIN_SQL = [
     _big("incident_num"),
     "crime_datetime",
@@ -85,7 +82,7 @@ STAGE_LA_SQL = [
 ]
 
 STAGE_SD_SQL = [
-    "CASE WHEN incident_num RLIKE '^[0-9]+$' THEN TRY_CAST(incident_num AS BIGINT) END AS incident_num",
+    f"{digits_to_bigint_sql('incident_num')} AS incident_num",
     "crime_datetime",
     "crime_date",
     _big("day_of_week"),
@@ -100,7 +97,7 @@ STAGE_SD_SQL = [
     "disposition",
     _big("beat"),
     _big("priority"),
-    f"{_priority_label_sql('priority')} AS priority_description",
+    f"{priority_sql('priority')} AS priority_description",
 ]
 
 STAGE_SQL = {"stage_austin": STAGE_AUSTIN_SQL, "stage_la": STAGE_LA_SQL, "stage_sd": STAGE_SD_SQL}
@@ -125,11 +122,13 @@ def create_staging_view(spark: SparkSession, view: str, source_table: str, model
     """Publish a staging model as a catalog view over a normalized table.
 
     ``limit`` reproduces the test-run cut: the view then returns at most
-    that many rows, taken in a fixed order so repeated reads agree.
+    that many rows, those that :func:`dev_limit` takes, so repeated reads agree.
     """
-    select = ", ".join(STAGE_SQL[model])
-    cut = f" ORDER BY incident_num, crime_date LIMIT {int(limit)}" if limit is not None else ""
-    spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT {select} FROM {source_table}{cut}")
+    rows = f"SELECT {', '.join(STAGE_SQL[model])} FROM {source_table}"
+    if limit is not None:
+        columns = spark.sql(f"{rows} LIMIT 0").columns
+        rows = f"SELECT * FROM ({rows}) ORDER BY xxhash64({', '.join(columns)}), {', '.join(columns)} LIMIT {int(limit)}"
+    publish_view(spark, view, rows)
 
 
 def dev_limit(staged: DataFrame, n: int = 100) -> DataFrame:

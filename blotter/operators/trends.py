@@ -104,21 +104,17 @@ def seasonal_profile(fact: DataFrame) -> DataFrame:
     return per_month.select("city", "month_of_year", "incidents", (c("incidents") / total).alias("share"))
 
 
-def _month_span(monthly: DataFrame) -> DataFrame:
-    """Every month from each city's first to last month: ``city``, ``crime_month``."""
-    bounds = monthly.groupBy("city").agg(F.min("crime_month").alias("first"), F.max("crime_month").alias("last"))
-    return bounds.select(
-        "city",
-        F.explode(F.sequence(c("first"), c("last"), F.expr("INTERVAL 1 MONTH"))).alias("crime_month"),
-    )
-
-
 def zero_filled_months(monthly: DataFrame) -> DataFrame:
-    """Monthly counts with every month from each city's first to last month, 0 where missing."""
-    span = _month_span(monthly.select("city", "crime_month"))
-    return span.join(monthly, ["city", "crime_month"], "left").select(
-        "city", "crime_month", F.coalesce(c("incidents"), F.lit(0)).alias("incidents")
-    )
+    """Monthly counts with every month from each city's first to last month, 0 where missing.
+
+    Each month is followed by the empty ones before the next month with rows.
+    """
+    following = F.lead("crime_month").over(Window.partitionBy("city").orderBy("crime_month"))
+    last = F.coalesce(F.add_months(c("following"), -1), c("crime_month"))
+    months = F.explode(F.sequence(c("crime_month"), last, F.expr("INTERVAL 1 MONTH"))).alias("month")
+    filled = monthly.withColumn("following", following).select("city", "crime_month", "incidents", months)
+    count = F.when(c("month") == c("crime_month"), c("incidents")).otherwise(F.lit(0))
+    return filled.select("city", c("month").alias("crime_month"), count.alias("incidents"))
 
 
 def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
@@ -134,55 +130,52 @@ def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
     decimals; ``Sxy`` only needs months in which both codes have rows.
     """
     dated = _dated(fact).select("city", "crime_code", month_start(c("crime_date")).alias("crime_month"))
-    monthly = dated.groupBy("city", "crime_code", "crime_month").agg(F.count(F.lit(1)).alias("n"))
-    spans = monthly.groupBy("city").agg(
-        (F.months_between(F.max("crime_month"), F.min("crime_month")).cast("int") + 1).cast("decimal(38,0)").alias("N")
-    )
-    coded = monthly.where(c("crime_code").isNotNull()).withColumn("n", c("n").cast("decimal(38,0)"))
-    per_code = coded.groupBy("city", "crime_code").agg(F.sum("n").alias("S"), F.sum(c("n") * c("n")).alias("Q"))
-    # Crime codes per city come from a bounded code list.
-    top = top_k(per_code, ["city"], [c("S").desc(), c("crime_code").asc()], k, ["crime_code"], buckets=None).drop("rank")
-    top_monthly = coded.join(top.select("city", "crime_code"), ["city", "crime_code"])
-    a = top_monthly.select("city", "crime_month", c("crime_code").alias("code_a"), c("n").alias("x"))
-    b = top_monthly.select("city", "crime_month", c("crime_code").alias("code_b"), c("n").alias("y"))
-    cross = (
-        a.join(b, ["city", "crime_month"])
-        .where(c("code_a") < c("code_b"))
-        .groupBy("city", "code_a", "code_b")
-        .agg(F.sum(c("x") * c("y")).alias("Sxy"))
-    )
-    ta = top.select("city", c("crime_code").alias("code_a"), c("S").alias("Sx"), c("Q").alias("Sxx"))
-    tb = top.select("city", c("crime_code").alias("code_b"), c("S").alias("Sy"), c("Q").alias("Syy"))
-    pairs = ta.join(tb, "city").where(c("code_a") < c("code_b")).join(spans, "city")
-    joined = pairs.join(cross, ["city", "code_a", "code_b"], "left").fillna(0, subset=["Sxy"])
-    vx = c("N") * c("Sxx") - c("Sx") * c("Sx")
-    vy = c("N") * c("Syy") - c("Sy") * c("Sy")
-    cov = c("N") * c("Sxy") - c("Sx") * c("Sy")
+    monthly = dated.groupBy("city", "crime_code", "crime_month").agg(F.count(F.lit(1)).cast("decimal(38,0)").alias("n"))
+    # Codes and months come from bounded lists, so windows over the monthly counts stay small.
+    city, code = Window.partitionBy("city"), Window.partitionBy("city", "crime_code")
+    months = F.months_between(F.max("crime_month").over(city), F.min("crime_month").over(city)).cast("int") + 1
+    sums = monthly.select("*", months.alias("months"), F.sum("n").over(code).alias("S"), F.sum(c("n") * c("n")).over(code).alias("Q"))
+    rank = F.dense_rank().over(city.orderBy(c("S").desc(), "crime_code"))
+    top = sums.where("crime_code IS NOT NULL").withColumn("rank", rank).where(c("rank") <= k)
+
+    # One column for each rank, then one row for each city with the sums of all pairs of ranks.
+    def of(rank: int, column: str):
+        return F.when(c("rank") == rank, c(column))
+
+    ranks = range(1, k + 1)
+    known = [F.max(F.when(c("rank") == i, F.struct("crime_code", "S", "Q"))).alias(f"code{i}") for i in ranks]
+    wide = top.groupBy("city", "crime_month").agg(F.max("months").cast("decimal(38,0)").alias("months"), *known, *[F.max(of(i, "n")).alias(f"n{i}") for i in ranks])
+    pairs = [(i, j) for i in ranks for j in ranks if i < j]
+    products = [F.coalesce(F.sum(c(f"n{i}") * c(f"n{j}")), F.lit(0)).cast("decimal(38,0)").alias(f"xy{i}_{j}") for i, j in pairs]
+    cities = wide.groupBy("city").agg(F.max("months").alias("months"), *[F.max(f"code{i}").alias(f"code{i}") for i in ranks], *products)
+    entries = [F.struct(c(f"code{i}").alias("x"), c(f"code{j}").alias("y"), c(f"xy{i}_{j}").alias("Sxy")) for i, j in pairs]
+    joined = cities.select("city", "months", F.explode(F.array(*entries)).alias("p")).where("p.x IS NOT NULL AND p.y IS NOT NULL")
+    vx = c("months") * c("p.x.Q") - c("p.x.S") * c("p.x.S")
+    vy = c("months") * c("p.y.Q") - c("p.y.S") * c("p.y.S")
+    cov = c("months") * c("p.Sxy") - c("p.x.S") * c("p.y.S")
     r = F.when((vx > 0) & (vy > 0), cov.cast("double") / F.sqrt(vx.cast("double") * vy.cast("double")))
-    return joined.select("city", "code_a", "code_b", r.alias("r"))
+    codes = (c("p.x.crime_code"), c("p.y.crime_code"))
+    return joined.select("city", F.least(*codes).alias("code_a"), F.greatest(*codes).alias("code_b"), r.alias("r"))
+
 
 def same_month_last_year(fact: DataFrame) -> DataFrame:
     """Monthly incidents per city next to the same month one year earlier."""
     monthly = monthly_counts(fact)
-    previous = monthly.select(
-        "city",
-        F.add_months(c("crime_month"), 12).alias("crime_month"),
-        c("incidents").alias("last_year"),
-    )
-    joined = monthly.join(previous, ["city", "crime_month"], "left")
-    return joined.select(
-        "city", "crime_month", "incidents", "last_year", (c("incidents") - c("last_year")).alias("change")
-    )
+    number = F.year("crime_month") * 12 + F.month("crime_month")
+    year_before = Window.partitionBy("city").orderBy(number).rangeBetween(-12, -12)
+    joined = monthly.withColumn("last_year", F.max("incidents").over(year_before))
+    return joined.select("*", (c("incidents") - c("last_year")).alias("change"))
 
 
 def rolling_30d_counts(fact: DataFrame) -> DataFrame:
     """Daily incidents per city, every day from its first to last date, with a trailing 30-day total."""
     daily = daily_counts(fact)
-    bounds = daily.groupBy("city").agg(F.min("crime_date").alias("first"), F.max("crime_date").alias("last"))
-    days = bounds.select("city", F.explode(F.sequence(c("first"), c("last"))).alias("crime_date"))
-    filled = days.join(daily, ["city", "crime_date"], "left").select(
-        "city", "crime_date", F.coalesce(c("incidents"), F.lit(0)).alias("incidents")
-    )
+    # Each day is followed by the empty ones before the next day with rows.
+    following = F.lead("crime_date").over(Window.partitionBy("city").orderBy("crime_date"))
+    last = F.coalesce(F.date_sub(c("following"), 1), c("crime_date"))
+    days = daily.withColumn("following", following).select("city", "incidents", "crime_date", F.explode(F.sequence("crime_date", last)).alias("day"))
+    count = F.when(c("day") == c("crime_date"), c("incidents")).otherwise(F.lit(0))
+    filled = days.select("city", c("day").alias("crime_date"), count.alias("incidents"))
     w = Window.partitionBy("city").orderBy(F.unix_date(c("crime_date"))).rangeBetween(-29, 0)
     return filled.select("city", "crime_date", "incidents", F.sum("incidents").over(w).alias("rolling_30d"))
 
@@ -217,52 +210,52 @@ def top_crime_types(fact: DataFrame, k: int = 5) -> DataFrame:
 def area_anomalies(fact: DataFrame, threshold: float = 3.0) -> DataFrame:
     """Area-months whose count lies ``threshold`` or more population deviations from the area's monthly mean.
 
-    Each area's series spans its city's first to last month with rows,
-    zero-filled; areas with a constant series give no rows.
-
-    The zero-filled grid is never built. With ``N`` months in the city's
-    span and ``S``, ``Q`` the sum and sum of squares of an area's non-zero
-    months, mean = S / N and N * sd = sqrt(N * Q - S^2), so a month with
-    count ``n`` is flagged when (N * n - S)^2 >= threshold^2 * (N * Q - S^2),
-    compared exactly in decimals. Months without rows are generated only
-    for areas whose empty month is itself flagged.
+    Rows without a date or area don't count. Each area's series spans its
+    city's first to last month with rows, zero-filled; areas with a constant
+    series give no rows.
+
+    With ``N`` months in the city's span and ``S``, ``Q`` the sum and sum of
+    squares of an area's non-zero months, mean = S / N and
+    N * sd = sqrt(N * Q - S^2), so a month with count ``n`` is flagged when
+    (N * n - S)^2 >= threshold^2 * (N * Q - S^2), compared exactly in
+    decimals. Months without rows are made only for areas whose empty month
+    is itself flagged, from the gaps between months with rows. All windows
+    run over the monthly counts of one pass.
     """
-    dated = _dated(fact).select("city", "area_code", month_start(c("crime_date")).alias("crime_month"))
-    per_month = dated.groupBy("city", "area_code", "crime_month").agg(F.count(F.lit(1)).alias("incidents"))
-    bounds = per_month.groupBy("city").agg(F.min("crime_month").alias("first"), F.max("crime_month").alias("last"))
-    months = bounds.select(
-        "city", "first", "last", (F.months_between("last", "first").cast("int") + 1).cast("decimal(38,0)").alias("N")
-    )
-    monthly = per_month.where(c("area_code").isNotNull())
+    dated = _dated(fact).where("area_code IS NOT NULL").select("city", "area_code", month_start(c("crime_date")).alias("crime_month"))
+    monthly = dated.groupBy("city", "area_code", "crime_month").agg(F.count(F.lit(1)).alias("incidents"))
+    city, area = Window.partitionBy("city"), Window.partitionBy("city", "area_code")
     n = c("incidents").cast("decimal(38,0)")
-    stats = (
-        monthly.groupBy("city", "area_code")
-        .agg(F.sum(n).alias("S"), F.sum(n * n).alias("Q"))
-        .join(months, "city")
-        .withColumn("spread", c("N") * c("Q") - c("S") * c("S"))
-        .where(c("spread") > 0)
+    sums = monthly.select(
+        "*",
+        F.min("crime_month").over(city).alias("first"),
+        F.max("crime_month").over(city).alias("last"),
+        F.sum(n).over(area).alias("S"),
+        F.sum(n * n).over(area).alias("Q"),
+        F.lag("crime_month").over(area.orderBy("crime_month")).alias("before"),
+        F.lead("crime_month").over(area.orderBy("crime_month")).alias("after"),
     )
+    sums = sums.withColumn("N", (F.months_between("last", "first").cast("int") + 1).cast("decimal(38,0)"))
+    sums = sums.withColumn("spread", c("N") * c("Q") - c("S") * c("S")).where(c("spread") > 0)
     limit = F.lit(threshold * threshold).cast("decimal(38,6)")
-
-    def scored(rows: DataFrame) -> DataFrame:
-        count = c("incidents").cast("decimal(38,0)")
-        deviation = c("N") * count - c("S")
-        flagged = rows.where(deviation * deviation >= limit * c("spread"))
-        return flagged.select(
-            "city",
-            "area_code",
-            "crime_month",
-            "incidents",
-            (c("S").cast("double") / c("N").cast("double")).alias("mean"),
-            (deviation.cast("double") / F.sqrt(c("spread").cast("double"))).alias("z"),
-        )
-
-    present = scored(monthly.join(stats, ["city", "area_code"]))
-    zero_flagged = stats.where(c("S") * c("S") >= limit * c("spread"))
-    all_months = zero_flagged.select(
-        "city", "area_code", "S", "N", "spread",
-        F.explode(F.sequence(c("first"), c("last"), F.expr("INTERVAL 1 MONTH"))).alias("crime_month"),
+    none = F.array().cast("array<date>")
+
+    def months(start, end):
+        """Months from ``start`` to before ``end``, if empty months are flagged."""
+        wanted = (c("S") * c("S") >= limit * c("spread")) & (start < end)
+        return F.when(wanted, F.sequence(start, F.add_months(end, -1), F.expr("INTERVAL 1 MONTH"))).otherwise(none)
+
+    leading = F.when(c("before").isNull(), months(c("first"), c("crime_month"))).otherwise(none)
+    trailing = months(F.add_months("crime_month", 1), F.coalesce(c("after"), F.add_months("last", 1)))
+    own = F.array(F.struct(c("crime_month").alias("month"), c("incidents").alias("count")))
+    empty = F.transform(F.concat(leading, trailing), lambda m: F.struct(m.alias("month"), F.lit(0).cast("bigint").alias("count")))
+    rows = sums.select("city", "area_code", "S", "N", "spread", F.inline(F.concat(own, empty)))
+    deviation = c("N") * c("count").cast("decimal(38,0)") - c("S")
+    return rows.where(deviation * deviation >= limit * c("spread")).select(
+        "city",
+        "area_code",
+        c("month").alias("crime_month"),
+        c("count").alias("incidents"),
+        (c("S").cast("double") / c("N").cast("double")).alias("mean"),
+        (deviation.cast("double") / F.sqrt(c("spread").cast("double"))).alias("z"),
     )
-    empty = all_months.join(monthly.select("city", "area_code", "crime_month"), ["city", "area_code", "crime_month"], "left_anti")
-    zeros = scored(empty.withColumn("incidents", F.lit(0).cast("bigint")))
-    return present.unionByName(zeros)
\ No newline at end of file

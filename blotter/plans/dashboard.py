@@ -138,7 +138,7 @@ SELECT city, year, crime_code, crime_description, incidents, CAST(rank AS INTEGE
 """
 
 CRIME_TYPE_CORRELATION_SQL = f"""
-WITH f AS (SELECT city, crime_code, CAST(date_trunc('month', crime_date) AS DATE) AS m FROM {_DATED} d),
+WITH f AS (SELECT city, crime_code, CAST(date_trunc('month', crime_date) AS DATE) AS m FROM {_DATED} d WHERE area_code IS NOT NULL),
 span AS (SELECT city, CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM f GROUP BY city),
 codes AS (SELECT city, crime_code, COUNT(*) AS n FROM f WHERE crime_code IS NOT NULL GROUP BY 1, 2),
 top AS (SELECT city, crime_code FROM (
@@ -156,7 +156,7 @@ GROUP BY 1, 2, 3
 """
 
 AREA_ANOMALIES_SQL = f"""
-WITH f AS (SELECT city, area_code, CAST(date_trunc('month', crime_date) AS DATE) AS m FROM {_DATED} d),
+WITH f AS (SELECT city, area_code, CAST(date_trunc('month', crime_date) AS DATE) AS m FROM {_DATED} d WHERE area_code IS NOT NULL),
 span AS (SELECT city, CAST(unnest(generate_series(min(m), max(m), INTERVAL 1 MONTH)) AS DATE) AS m FROM f GROUP BY city),
 areas AS (SELECT DISTINCT city, area_code FROM f WHERE area_code IS NOT NULL),
 cnt AS (SELECT city, area_code, m, COUNT(*) AS n FROM f WHERE area_code IS NOT NULL GROUP BY 1, 2, 3),

@@ -11,7 +11,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions import truncate_to_int_sql
-from blotter.plans.concurrency import run_all
 from blotter.session import run_dir
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, FeedSpec, IncidentSources, read_feed
 from blotter.sources.sinks import write_parquet
@@ -28,6 +27,7 @@ def land_feed(
     landing_path: str,
     num_files: int | None = LANDING_FILES,
     fmt: str | None = None,
+    **csv_options,
 ) -> None:
     """Read one feed with its fixed schema and replace ``landing_path`` with its raw columns.
 
@@ -35,18 +35,18 @@ def land_feed(
     very large inputs pass ``None`` to let adaptive execution size the
     files instead.
     """
-    raw = read_feed(spark, input_path, spec, fmt=fmt, with_file_name=False)
+    raw = read_feed(spark, input_path, spec, fmt=fmt, with_file_name=False, **csv_options)
     write_parquet(raw, landing_path, num_files)
 
 
-def land_austin(spark: SparkSession, input_path, landing_path: str, num_files: int | None = LANDING_FILES, fmt=None) -> None:
+def land_austin(spark: SparkSession, input_path, landing_path: str, num_files: int | None = LANDING_FILES, fmt=None, **csv_options) -> None:
     """Land the Austin report feed (27 columns)."""
-    land_feed(spark, AUSTIN, input_path, landing_path, num_files, fmt)
+    land_feed(spark, AUSTIN, input_path, landing_path, num_files, fmt, **csv_options)
 
 
-def land_la(spark: SparkSession, input_path, landing_path: str, num_files: int | None = LANDING_FILES, fmt=None) -> None:
+def land_la(spark: SparkSession, input_path, landing_path: str, num_files: int | None = LANDING_FILES, fmt=None, **csv_options) -> None:
     """Land the Los Angeles feed; a glob or list reads its source files as one table (28 columns)."""
-    land_feed(spark, LOS_ANGELES, input_path, landing_path, num_files, fmt)
+    land_feed(spark, LOS_ANGELES, input_path, landing_path, num_files, fmt, **csv_options)
 
 
 def sd_landing_rows(raw_calls: DataFrame) -> DataFrame:
@@ -66,29 +66,35 @@ def land_sd(
     years: list[int] | None = None,
     files_per_year: int = SD_FILES_PER_YEAR,
     fmt=None,
-) -> list[int]:
+    replace_all: bool = False,
+    **csv_options,
+) -> list[int | None]:
     """Land San Diego calls into ``<landing_root>/source_year=<year>``, one folder per source year.
 
-    Only the folders of the years written are replaced; other years keep
-    their files. ``years`` restricts the load to those source years;
-    otherwise every year present in the input is loaded. Returns the years
-    written. Each year is its own write of ``files_per_year`` files, as the
-    feed itself arrives as one file per year; the years' writes run
-    concurrently.
+    Only the folders of the years written are replaced; with ``replace_all``
+    the whole landing area is, so a year that left the feed is gone. ``years``
+    restricts the load to those source years. Rows whose file name has no
+    year land in the default partition (NULL). Returns the years written.
+
+    One narrow pass finds the years; then all of them are written in one
+    pass, ``files_per_year`` files each.
     """
-    rows = sd_landing_rows(read_feed(spark, input_path, SAN_DIEGO, fmt=fmt, with_file_name=True))
-    if years is None:
-        years = sorted(r[SOURCE_YEAR] for r in rows.select(SOURCE_YEAR).distinct().collect() if r[SOURCE_YEAR] is not None)
-
-    def land_year(year: int):
-        return lambda: write_parquet(
-            rows.where(F.col(SOURCE_YEAR) == year).drop(SOURCE_YEAR),
-            f"{landing_root.rstrip('/')}/{SOURCE_YEAR}={year}",
-            files_per_year,
-        )
-
-    run_all([land_year(year) for year in years])
-    return list(years)
+    rows = sd_landing_rows(read_feed(spark, input_path, SAN_DIEGO, fmt=fmt, with_file_name=True, **csv_options))
+    year = F.col(SOURCE_YEAR)
+    if years is not None:
+        rows = rows.where(year.isin(years))
+    found = sorted((r[SOURCE_YEAR] for r in rows.select(SOURCE_YEAR).distinct().collect()), key=lambda y: (y is not None, y))
+    # Each year has its own range of tasks, and every task writes one file.
+    place = F.coalesce(F.array_position(F.array(*[F.lit(y).cast("int") for y in found]), year), F.lit(1)) - 1
+    task = place * files_per_year + F.pmod(F.xxhash64("incident_num", "date_time"), F.lit(files_per_year))
+    (
+        rows.repartitionById(max(1, len(found) * files_per_year), task.cast("int"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static" if replace_all else "dynamic")
+        .partitionBy(SOURCE_YEAR)
+        .parquet(landing_root)
+    )
+    return found
 
 
 def read_landed_sd(spark: SparkSession, landing_root: str) -> DataFrame:

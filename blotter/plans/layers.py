@@ -10,9 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import staging
+from blotter.operators import normalize, staging
 from blotter.plans.model import IncidentModel
 from blotter.session import scratch_database
+from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, FeedSpec, IncidentSources
 from blotter.sources.sinks import write_clustered_table, write_table
 
 
@@ -28,16 +29,24 @@ def normalize_sd(spark: SparkSession, root: str) -> DataFrame:
     return IncidentModel.at(spark, root).normalized_sd()
 
 
+def _published_view(spark: SparkSession, root: str, feed: FeedSpec, name: str, normalized: list[str]) -> DataFrame:
+    """Publish a staging model as a catalog view straight over the feed's files, and read it back."""
+    view = f"{scratch_database(spark, name)}.{name}"
+    path = IncidentSources(spark, root).path(feed.table)
+    staging.create_staging_view(spark, view, f"(SELECT {', '.join(normalized)} FROM parquet.`{path}`)", name)
+    return spark.table(view)
+
+
 def stage_austin(spark: SparkSession, root: str) -> DataFrame:
-    return IncidentModel.at(spark, root).staged_austin()
+    return _published_view(spark, root, AUSTIN, "stage_austin", normalize.AUSTIN_SQL)
 
 
 def stage_la(spark: SparkSession, root: str) -> DataFrame:
-    return IncidentModel.at(spark, root).staged_la()
+    return _published_view(spark, root, LOS_ANGELES, "stage_la", normalize.LA_SQL)
 
 
 def stage_sd(spark: SparkSession, root: str) -> DataFrame:
-    return IncidentModel.at(spark, root).staged_sd()
+    return _published_view(spark, root, SAN_DIEGO, "stage_sd", normalize.SD_SQL)
 
 
 def dev_limit(spark: SparkSession, root: str, n: int = 100) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -43,6 +43,8 @@ class CityTargets:
     table_path: str
     input_format: str | None = None
     landing_files: int | None = landing.LANDING_FILES
+    files_per_year: int = landing.SD_FILES_PER_YEAR
+    csv_options: dict = field(default_factory=dict)
 
 
 def full_refresh(spark: SparkSession, targets: list[CityTargets]) -> DataFrame:
@@ -55,10 +57,10 @@ def full_refresh(spark: SparkSession, targets: list[CityTargets]) -> DataFrame:
     """
     def land(t: CityTargets):
         if t.city == SAN_DIEGO.city:
-            return lambda: landing.land_sd(spark, t.input_path, t.landing_path, fmt=t.input_format)
+            return lambda: landing.land_sd(spark, t.input_path, t.landing_path, None, t.files_per_year, t.input_format, replace_all=True, **t.csv_options)
         if t.city == AUSTIN.city:
-            return lambda: landing.land_austin(spark, t.input_path, t.landing_path, t.landing_files, fmt=t.input_format)
-        return lambda: landing.land_la(spark, t.input_path, t.landing_path, t.landing_files, fmt=t.input_format)
+            return lambda: landing.land_austin(spark, t.input_path, t.landing_path, t.landing_files, t.input_format, **t.csv_options)
+        return lambda: landing.land_la(spark, t.input_path, t.landing_path, t.landing_files, t.input_format, **t.csv_options)
 
     def landed(t: CityTargets) -> DataFrame:
         if t.city == SAN_DIEGO.city:

@@ -52,7 +52,7 @@ def with_validity(pages: DataFrame) -> DataFrame:
     """Add ``records`` (the parsed array) and ``is_valid`` (body is a complete JSON array)."""
     parsed = F.from_json(F.col("body"), RECORDS_SCHEMA)
     return pages.withColumn("records", parsed).withColumn(
-        "is_valid", F.col("records").isNotNull() & F.rtrim(F.col("body")).endswith("]")
+        "is_valid", F.col("records").isNotNull() & F.col("body").rlike(r"\]\s*\z")
     )
 
 

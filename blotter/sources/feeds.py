@@ -135,8 +135,11 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType, *
     """Read CSV files with a header line and a fixed schema, binding columns by position.
 
     A glob or a list of paths reads several same-shaped files as one table.
+    Inside quotes, commas are text and a doubled quote is one quote. Files
+    with line breaks inside quotes need the option ``multiLine=True``, which
+    reads each file in one task.
     """
-    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True)
+    reader = spark.read.schema(schema).option("header", True).option("enforceSchema", True).option("escape", '"')
     for key, value in options.items():
         reader = reader.option(key, value)
     return reader.csv(path)

@@ -40,22 +40,18 @@ def write_month_partitioned(
 ) -> None:
     """Replace a table partitioned by month of ``date_column``, rows sorted by it in each file.
 
-    Rows are rebalanced on the month before writing: each month's rows meet
-    in one task, and adaptive execution splits a busy month over several
-    tasks, so no month is written by one oversized task. This takes a single
-    pass over the input (a range partitioning would first sample it). Each
-    file is sorted by (date, *tiebreak), which keeps Parquet min/max
-    statistics selective inside a month. ``num_partitions`` fixes the
+    Rows are range-partitioned on (date, *tiebreak) and sorted, so the files
+    of a month hold one date range after another however many tasks a busy
+    month takes, and Parquet min/max statistics stay selective inside it. The
+    ranges come from a sample, which reads the input once more.
+    ``num_partitions`` fixes the
     shuffle width instead. NULL dates go to the default partition. With
     ``table`` the data is also registered in the catalog under that name at
     ``path``.
     """
     staged = with_month(df, date_column)
-    if num_partitions:
-        staged = staged.repartition(num_partitions, MONTH_COLUMN)
-    else:
-        staged = staged.hint("rebalance", MONTH_COLUMN)
     keys = [MONTH_COLUMN, date_column, *tiebreak]
+    staged = staged.repartitionByRange(num_partitions, *keys) if num_partitions else staged.repartitionByRange(*keys)
     # Static overwrite whatever the session default: the whole table is replaced,
     # so months missing from this run do not survive from an earlier one.
     writer = (

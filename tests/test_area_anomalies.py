@@ -18,9 +18,12 @@ def _brute_force(rows):
     df["m"] = df["crime_date"].map(lambda d: dt.date(d.year, d.month, 1))
     out = []
     for city, part in df.groupby("city"):
+        part = part.dropna(subset=["area_code"])
+        if part.empty:
+            continue
         first, last = part["m"].min(), part["m"].max()
         span = pd.date_range(first, last, freq="MS").date
-        for area, rows_a in part.dropna(subset=["area_code"]).groupby("area_code"):
+        for area, rows_a in part.groupby("area_code"):
             counts = rows_a.groupby("m").size()
             series = np.array([counts.get(m, 0) for m in span], dtype=float)
             mean, sd = series.mean(), series.std()
@@ -42,7 +45,7 @@ def test_area_anomalies_matches_brute_force(spark):
             rows += [("X", 1, _month(i))] * 10
         rows += [("X", 3, _month(i))]
     rows += [("X", 2, _month(7))] * 40 + [("X", 2, _month(8))]
-    rows += [("X", None, _month(0)), ("Y", 5, _month(3)), ("Y", 5, _month(3))]
+    rows += [("X", None, dt.date(2010, 1, 1)), ("Z", None, _month(0)), ("Y", 5, _month(3)), ("Y", 5, _month(3))]
     fact = spark.createDataFrame(rows, "city string, area_code bigint, crime_date date")
     got = [(c, a, m, n, round(mean, 6), round(z, 6)) for c, a, m, n, mean, z in rows_of(trends.area_anomalies(fact))]
     want = _brute_force(rows)

@@ -109,3 +109,31 @@ def test_numbers_and_ids(spark):
 def test_clean_spaces(spark):
     values = ["  100   MAIN\tST ", "Café\n Ñandú", "   ", "", None, "A"]
     assert _eval(spark, fn.clean_spaces("x"), values) == ["100 MAIN ST", "Café Ñandú", None, None, None, "A"]
+
+
+def test_a_final_line_break_is_no_match(spark):
+    from blotter.functions.datetimes import date_mdy, iso_timestamp, timestamp_12h
+    from blotter.functions.numbers import digits_to_bigint_sql
+
+    values = ("01/02/2020 01:05:00 PM", "01/02/2020", "2020-01-02T10:00:00.000", "7")
+    builders = (timestamp_12h, date_mdy, iso_timestamp, digits_to_bigint_sql)
+    for end, missing in (("", False), ("\n", True)):
+        row = spark.createDataFrame([tuple(v + end for v in values)], "a string, b string, c string, d string")
+        got = row.selectExpr(*[build(name) for build, name in zip(builders, "abcd")]).first()
+        assert [v is None for v in got] == [missing] * 4
+
+
+def test_pages_that_end_in_a_line_break_are_valid(spark):
+    from blotter.sources.api_pages import with_validity
+
+    # Made-up bodies: the last three are cut off.
+    bodies = ['[{"a": "1"}]', '[{"a": "1"}]\n', "[]\r\n ", "[ ]", '[{"a": "1"}', '[{"a": "1"},', '[{"a": "x]']
+    pages = spark.createDataFrame([(i, b) for i, b in enumerate(bodies)], "page_id long, body string")
+    assert [r.is_valid for r in with_validity(pages).orderBy("page_id").collect()] == [True] * 4 + [False] * 3
+
+
+def test_grid_cells_round_down_exactly(spark):
+    from blotter.operators.reports import grid_density
+
+    rows = spark.sql("SELECT CAST('34.059999999' AS DECIMAL(38,9)) AS latitude, CAST('-118.250000001' AS DECIMAL(38,9)) AS longtitude")
+    assert [(str(r.cell_lat), str(r.cell_lon)) for r in grid_density(rows).collect()] == [("34.05", "-118.26")]

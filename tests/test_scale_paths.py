@@ -38,18 +38,32 @@ def test_bucketed_top_k_equals_single_window(spark):
         assert sum(1 for r in single if r[0] == "hot") == k
 
 
-def test_first_n_bucket_path_is_exact_and_repeatable(spark, monkeypatch):
+def test_first_n_is_exact_and_repeatable(spark):
     from collections import Counter
 
     from blotter.operators import sampling
 
-    monkeypatch.setattr(sampling, "TOP_K_MAX_ROWS", 10)
     # Made-up rows with repeats, so identical rows must not be over-picked.
     df = spark.createDataFrame([(i % 300, f"v{i % 7}") for i in range(1000)], "a long, b string")
-    first = sampling.first_n(df, 250, buckets=16).collect()
-    second = sampling.first_n(df, 250, buckets=16).collect()
+    first = sampling.first_n(df, 250).collect()
+    second = sampling.first_n(df.repartition(5), 250).collect()
     assert len(first) == 250
     assert Counter(first) == Counter(second)
     available = Counter(df.collect())
     assert all(count <= available[row] for row, count in Counter(first).items())
-    assert len(sampling.first_n(df, 5000, buckets=16).collect()) == 1000
+    assert len(sampling.first_n(df, 5000).collect()) == 1000
+
+
+def test_reports_scan_the_fact_once(spark, sf001):
+    """Each table is read as often as the fact itself reads it."""
+    from blotter.plans import dashboard, modelling
+    from blotter.plans.model import IncidentModel
+
+    def scans(df):
+        return df._jdf.queryExecution().optimizedPlan().toString().count("sd_calls") or df._jdf.queryExecution().optimizedPlan().toString().count("Relation [")
+
+    once = scans(dashboard.monthly_counts(spark, sf001))
+    for report in ("area_anomalies", "crime_type_correlation", "same_month_last_year", "rolling_30d_counts"):
+        assert scans(getattr(dashboard, report)(spark, sf001)) == once, report
+    assert scans(modelling.monthly_forecast(spark, sf001)) == once
+    assert scans(modelling.stratified_sample(spark, sf001)) <= 2 * scans(IncidentModel.at(spark, sf001).fact_incidents())

@@ -79,6 +79,50 @@ def test_reload_one_year_leaves_other_years(spark, sf001):
     assert len([f for f in after["source_year=2019"] if f.endswith(".parquet")]) == 4
 
 
+def test_calls_without_a_source_year_land_and_vanished_years_go(spark):
+    # Made-up calls: two source years and one file without a year.
+    calls = [(f"E{i}", dt.datetime(2020, 1, 1), f"sd_calls_{2019 + i % 2}.csv" if i % 10 else "calls.csv") for i in range(100)]
+    columns = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in SAN_DIEGO.schema.fields if f.name not in ("incident_num", "date_time")]
+    feed = spark.createDataFrame(calls, "incident_num string, date_time timestamp_ntz, file_name string").selectExpr("*", *columns)
+    base = _scratch()
+    feed.write.parquet(f"{base}/all")
+    feed.where("file_name NOT LIKE '%2019%'").write.parquet(f"{base}/fewer")
+    target = f"{base}/landed"
+    assert landing.land_sd(spark, f"{base}/all", target) == [None, 2019, 2020]
+    assert landing.read_landed_sd(spark, target).where("source_year IS NULL").count() == 10
+    assert len([f for f in os.listdir(f"{target}/source_year=2020") if f.endswith(".parquet")]) == 4
+    landing.land_sd(spark, f"{base}/fewer", target, files_per_year=2, replace_all=True)
+    landed = landing.read_landed_sd(spark, target)
+    assert landed.count() == feed.where("file_name NOT LIKE '%2019%'").count()
+    assert len([f for f in os.listdir(f"{target}/source_year=2020") if f.endswith(".parquet")]) == 2
+
+
+def test_a_month_in_several_files_stays_in_date_order(spark):
+    rows = spark.range(3000).selectExpr("id AS incident_num", "date_add(DATE'2020-01-01', CAST(id % 31 AS INT)) AS crime_date")
+    target = os.path.join(_scratch(), "months")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        write_month_partitioned(rows, target, tiebreak=("incident_num",))
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = sorted(f for f in os.listdir(f"{target}/crime_month=2020-01-01") if f.endswith(".parquet"))
+    dates = [r.crime_date for f in files for r in spark.read.parquet(f"{target}/crime_month=2020-01-01/{f}").collect()]
+    assert len(files) > 2 and len(dates) == 3000 and dates == sorted(dates)
+
+
+def test_csv_with_quotes_commas_and_line_breaks(spark):
+    # Made-up report: its address holds a comma, doubled quotes and a line break.
+    base = _scratch()
+    os.makedirs(base, exist_ok=True)
+    names = AUSTIN.schema.names
+    values = ["7" if n == "Incident_Number" else '"SAID ""STOP"", RAN\nOFF"' if n == "Address" else "" for n in names]
+    with open(f"{base}/reports.csv", "w") as out:
+        out.write(",".join(names) + "\n" + ",".join(values) + "\n")
+    landing.land_austin(spark, f"{base}/reports.csv", f"{base}/landed", 1, multiLine=True)
+    row = spark.read.parquet(f"{base}/landed").collect()
+    assert [(r.Incident_Number, r.Address, r.Location) for r in row] == [(7, 'SAID "STOP", RAN\nOFF', None)]
+
+
 def test_published_table_prunes_months_and_keeps_null_dates(spark, sf001):
     target = os.path.join(_scratch(), "austin")
     normalized = normalize.normalize_austin(IncidentSources(spark, sf001).austin())
