@@ -158,6 +158,37 @@ def crime_type_correlation(fact: DataFrame, k: int = 5) -> DataFrame:
     return joined.select("city", F.least(*codes).alias("code_a"), F.greatest(*codes).alias("code_b"), r.alias("r"))
 
 
+def rate_per_capita(fact: DataFrame, population: DataFrame) -> DataFrame:
+    """Incidents per 100,000 residents per city and year.
+
+    ``population`` has ``city``, ``year`` and ``population``; the largest of
+    several values counts. City-years without a usable value stay, with a
+    NULL rate.
+    """
+    yearly = _dated(fact).groupBy("city", F.year("crime_date").alias("year")).agg(F.count(F.lit(1)).alias("incidents"))
+    residents = population.groupBy("city", "year").agg(F.max("population").alias("population"))
+    rate = F.when(c("population") > 0, c("incidents") * 100_000.0 / c("population"))
+    return yearly.join(residents, ["city", "year"], "left").select("city", "year", "incidents", "population", rate.alias("incidents_per_100k"))
+
+
+def dashboard_cube(fact: DataFrame) -> DataFrame:
+    """Monthly incidents per city in total, by area, by crime code and by both, told apart by ``level``.
+
+    The three coarser levels are summed from the finest one, so the fact is
+    aggregated once. A NULL code is a group of its own at levels that use it.
+    """
+    keys = ["city", "crime_month", "area_code", "crime_code"]
+    finest = _dated(fact).withColumn("crime_month", month_start(c("crime_date"))).groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+    levels = [("total", False, False), ("area", True, False), ("crime", False, True), ("area_crime", True, True)]
+    entries = [
+        F.struct(F.lit(name).alias("level"), (c("area_code") if area else F.lit(None).cast("bigint")).alias("area"), (c("crime_code") if crime else F.lit(None).cast("string")).alias("crime"))
+        for name, area, crime in levels
+    ]
+    rows = finest.select("city", "crime_month", "n", F.inline(F.array(*entries)))
+    summed = rows.groupBy("city", "crime_month", "level", "area", "crime").agg(F.sum("n").alias("incidents"))
+    return summed.withColumnsRenamed({"area": "area_code", "crime": "crime_code"})
+
+
 def same_month_last_year(fact: DataFrame) -> DataFrame:
     """Monthly incidents per city next to the same month one year earlier."""
     monthly = monthly_counts(fact)

@@ -11,6 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from blotter.operators import trends
 from blotter.plans.layers import FACT_INCIDENTS_SQL
 from blotter.plans.model import IncidentModel
+from blotter.session import scratch_database
+from blotter.sources.sinks import write_table
+
+
+def crime_rate_per_capita(spark: SparkSession, root: str) -> DataFrame:
+    model = IncidentModel.at(spark, root)
+    return trends.rate_per_capita(model.fact_incidents(), model.sources.table("city_population"))
+
+
+def dashboard_cube(spark: SparkSession, root: str) -> DataFrame:
+    """The dashboard's pre-aggregated counts, written as a table and read back."""
+    table = f"{scratch_database(spark, 'dashboard')}.dashboard_cube"
+    write_table(trends.dashboard_cube(IncidentModel.at(spark, root).fact_incidents()), table)
+    return spark.table(table)
 
 
 def daily_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -170,3 +184,18 @@ scored AS (
 SELECT city, area_code, crime_month, incidents, mean, (incidents - mean) / sd AS z
 FROM scored WHERE sd > 0 AND abs((incidents - mean) / sd) >= 3
 """
+
+CRIME_RATE_PER_CAPITA_SQL = f"""
+WITH y AS (SELECT city, CAST(year(crime_date) AS INTEGER) AS year, COUNT(*) AS incidents FROM {_DATED} d GROUP BY 1, 2),
+p AS (SELECT city, year, MAX(population) AS population FROM city_population GROUP BY 1, 2)
+SELECT y.city, y.year, incidents, population, CASE WHEN population > 0 THEN incidents * 100000.0 / population END AS incidents_per_100k
+FROM y LEFT JOIN p ON p.city = y.city AND p.year = y.year
+"""
+
+DASHBOARD_CUBE_SQL = f"""
+SELECT city, CAST(date_trunc('month', crime_date) AS DATE) AS crime_month,
+       CASE GROUPING(area_code, crime_code) WHEN 0 THEN 'area_crime' WHEN 1 THEN 'area' WHEN 2 THEN 'crime' ELSE 'total' END AS level,
+       area_code, crime_code, COUNT(*) AS incidents
+FROM {_DATED} d
+GROUP BY GROUPING SETS ((1, 2), (1, 2, area_code), (1, 2, crime_code), (1, 2, area_code, crime_code))
+"""

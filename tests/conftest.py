@@ -16,6 +16,7 @@ INPUT_TABLES = (
     "call_type_codes",
     "dispo_codes",
     "austin_api_pages",
+    "city_population",
 )
 
 

@@ -18,6 +18,8 @@ CASES = [
     ("top_crime_types", dashboard.TOP_CRIME_TYPES_SQL),
     ("crime_type_correlation", dashboard.CRIME_TYPE_CORRELATION_SQL),
     ("area_anomalies", dashboard.AREA_ANOMALIES_SQL),
+    ("crime_rate_per_capita", dashboard.CRIME_RATE_PER_CAPITA_SQL),
+    ("dashboard_cube", dashboard.DASHBOARD_CUBE_SQL),
 ]
 
 
