@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from blotter.plans import city_reports, dashboard, marts_build, publishing
+from blotter.plans import city_reports, comparisons, dashboard, marts_build, publishing
 from blotter.session import build_session
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources
 
@@ -28,6 +28,7 @@ REPORTS = {
         "crime_type_correlation", "same_month_last_year", "rolling_30d_counts", "hour_weekday_profile",
         "top_crime_types", "area_anomalies",
     )},
+    **{name: getattr(comparisons, name) for name in ("final_count_estimate", "near_repeats", "comparable_crime_types")},
     **{name: getattr(city_reports, name) for name in (
         "clearance_rates", "clearance_by_category", "family_violence_share", "la_part_mix", "clearance_time_quantiles", "report_delay_stats", "late_reports", "victim_profile",
         "mocode_frequency", "weapon_by_area", "priority_mix", "disposition_mix", "la_grid_density", "top_addresses",

@@ -5,8 +5,8 @@ and restarted at any point without losing or repeating rows:
 
 * append jobs write through Spark's file sink, whose commit log makes each
   micro-batch's files visible exactly once;
-* aggregate jobs run in complete mode and rewrite their (small) result
-  table on every micro-batch, which is idempotent when a batch is replayed.
+* aggregate jobs run in complete mode and write their (small) result anew
+  on every micro-batch, which is idempotent when a batch is replayed.
 
 ``run_to_end`` processes every file available now and stops, the
 incremental form of the daily reload. The transformations are the batch
@@ -43,11 +43,22 @@ def append_to_files(df: DataFrame, output_path: str, checkpoint: str, name: str
     return writer.outputMode("append").trigger(availableNow=True).start()
 
 
-def rewrite_table_each_batch(df: DataFrame, output_path: str, checkpoint: str) -> StreamingQuery:
-    """Start an available-now complete-mode query that replaces ``output_path`` with the full result per batch."""
+def rewrite_table_each_batch(df: DataFrame, table: str, location_root: str, checkpoint: str) -> StreamingQuery:
+    """Start an available-now complete-mode query that replaces catalog table ``table`` with the full result per batch.
+
+    Each batch writes a new folder under ``location_root`` and then repoints
+    the table, so readers always find a whole result.
+    """
 
     def write(batch: DataFrame, epoch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(output_path)
+        path = _version_path(location_root, epoch_id)
+        batch.write.parquet(path)
+        spark = batch.sparkSession
+        if spark.catalog.tableExists(table):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, path=path, source="parquet")
 
     return (
         df.writeStream.outputMode("complete")
@@ -58,6 +69,10 @@ def rewrite_table_each_batch(df: DataFrame, output_path: str, checkpoint: str) -
     )
 
 
+def _version_path(location_root: str, epoch_id: int) -> str:
+    return f"{location_root.rstrip('/')}/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
+
+
 def stream_ingest(spark: SparkSession, source_dir: str, output_path: str, checkpoint: str, fmt: str = "csv", file_glob: str | None = None) -> None:
     """Normalize newly arrived San Diego call files, each exactly once, into an append-only table."""
     calls = read_feed_stream(spark, source_dir, SAN_DIEGO, fmt, file_glob)
@@ -104,7 +119,7 @@ def stream_dedupe_reports(
 
 
 def stream_hourly_windows(
-    spark: SparkSession, source_dir: str, output_path: str, checkpoint: str, fmt: str = "csv", file_glob: str | None = None
+    spark: SparkSession, source_dir: str, table: str, location_root: str, checkpoint: str, fmt: str = "csv", file_glob: str | None = None
 ) -> None:
     """Keep calls per one-hour event-time window up to date; late calls still count.
 
@@ -116,14 +131,15 @@ def stream_hourly_windows(
     result = windows.select(
         F.col("window.start").alias("window_start"), F.col("window.end").alias("window_end"), "calls"
     )
-    run_to_end(rewrite_table_each_batch(result, output_path, checkpoint))
+    run_to_end(rewrite_table_each_batch(result, table, location_root, checkpoint))
 
 
 def stream_monthly_counts(
     spark: SparkSession,
     sources: dict[str, tuple[str, str | None]],
     lookups: IncidentSources,
-    output_path: str,
+    table: str,
+    location_root: str,
     checkpoint: str,
     fmt: str = "csv",
 ) -> None:
@@ -152,8 +168,7 @@ def stream_monthly_counts(
         .groupBy("city", month_start(F.col("crime_date")).alias("crime_month"))
         .agg(F.count(F.lit(1)).alias("incidents"))
     )
-    run_to_end(rewrite_table_each_batch(counts, output_path, checkpoint))
-
+    run_to_end(rewrite_table_each_batch(counts, table, location_root, checkpoint))
 
 
 def stream_upsert_reports(
@@ -164,6 +179,7 @@ def stream_upsert_reports(
     checkpoint: str,
     fmt: str = "csv",
     file_glob: str | None = None,
+    buckets: int = 64,
 ) -> None:
     """Keep catalog table ``table`` holding the latest version of every Austin report number.
 
@@ -171,24 +187,35 @@ def stream_upsert_reports(
     version of a number is the greatest of its stored version and the
     batch's versions (same order as ``latest_report_version``), so
     corrections win, stale re-sends do not, and replaying a batch after a
-    restart changes nothing. Every merge writes a complete new table
-    version and repoints the table.
+    restart changes nothing.
+
+    The table is partitioned by ``bucket``, a hash of the report number. A
+    batch reads and rewrites only the buckets it has numbers of: they are
+    written to a new folder, and then each partition is repointed. ``buckets``
+    is fixed once the table exists.
     """
     columns = list(versions.VERSION_ORDER)
     reports = normalize.normalize_austin(read_feed_stream(spark, source_dir, AUSTIN, fmt, file_glob))
     keyed = reports.where(F.col("incident_num").isNotNull()).select("incident_num", *columns)
+    bucket = F.pmod(F.xxhash64("incident_num"), F.lit(buckets)).cast("int")
 
     def merge(batch: DataFrame, epoch_id: int) -> None:
-        incoming = versions.latest_versions(batch).drop("versions")
-        if spark.catalog.tableExists(table):
-            incoming = versions.latest_versions(spark.table(table).unionByName(incoming)).drop("versions")
-        path = f"{location_root.rstrip('/')}/epoch-{epoch_id}-{uuid.uuid4().hex[:8]}"
-        incoming.write.parquet(path)
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.catalog.refreshTable(table)
-        else:
-            spark.catalog.createTable(table, path=path, source="parquet")
+        session = batch.sparkSession
+        incoming = versions.latest_versions(batch).drop("versions").persist()
+        touched = sorted(r[0] for r in incoming.select(bucket).distinct().collect())
+        if touched:
+            path = _version_path(location_root, epoch_id)
+            if not session.catalog.tableExists(table):
+                schema = incoming.withColumn("bucket", bucket).schema.toDDL()
+                session.sql(f"CREATE TABLE {table} ({schema}) USING parquet PARTITIONED BY (bucket) LOCATION '{path}'")
+            stored = session.table(table).where(F.col("bucket").isin(touched)).drop("bucket")
+            merged = versions.latest_versions(stored.unionByName(incoming)).drop("versions").withColumn("bucket", bucket)
+            merged.hint("rebalance", "bucket").write.mode("append").partitionBy("bucket").parquet(path)
+            for b in touched:
+                session.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (bucket={b}) LOCATION '{path}/bucket={b}'")
+                session.sql(f"ALTER TABLE {table} PARTITION (bucket={b}) SET LOCATION '{path}/bucket={b}'")
+            session.catalog.refreshTable(table)
+        incoming.unpersist()
 
     query = keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)

@@ -10,6 +10,7 @@ import tempfile
 
 from blotter.operators import normalize
 from blotter.plans import landing, publishing, versions
+from blotter.session import scratch_database
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources, read_feed
 from blotter.sources.seeds import read_seed
 from blotter.sources.sinks import read_month_partitioned, write_month_partitioned
@@ -179,12 +180,13 @@ def test_stream_hourly_windows_counts_late_rows(spark):
     root = _scratch()
     source, output, checkpoint = (os.path.join(root, p) for p in ("in", "out", "ck"))
     os.makedirs(source)
+    table = f"{scratch_database(spark, 'hours')}.hours"
     _write(os.path.join(source, "a.csv"), _sd_csv([_sd_row(1, "2020-01-02 10:15:00"), _sd_row(2, "2020-01-02 10:59:59")]))
-    jobs.stream_hourly_windows(spark, source, output, checkpoint)
+    jobs.stream_hourly_windows(spark, source, table, output, checkpoint)
     # A row years older than anything seen still updates its window.
     _write(os.path.join(source, "b.csv"), _sd_csv([_sd_row(3, "2015-06-01 00:00:00"), _sd_row(4, "2020-01-02 10:00:00")]))
-    jobs.stream_hourly_windows(spark, source, output, checkpoint)
-    got = rows_of(spark.read.parquet(output))
+    jobs.stream_hourly_windows(spark, source, table, output, checkpoint)
+    got = rows_of(spark.table(table))
     assert got == [
         (dt.datetime(2015, 6, 1, 0, 0), dt.datetime(2015, 6, 1, 1, 0), 1),
         (dt.datetime(2020, 1, 2, 10, 0), dt.datetime(2020, 1, 2, 11, 0), 3),
@@ -249,3 +251,24 @@ def test_stream_upsert_keeps_latest_version(spark):
         (2, dt.datetime(2020, 1, 3, 10, 0), "Not cleared"),
         (3, dt.datetime(2020, 1, 4, 10, 0), "Exception"),
     ]
+
+
+def test_stream_upsert_rewrites_only_touched_buckets(spark):
+    root = _scratch()
+    source, output, checkpoint = (os.path.join(root, p) for p in ("in", "out", "ck"))
+    os.makedirs(source)
+    header = ",".join(AUSTIN.schema.names) + "\n"
+    table = f"{scratch_database(spark, 'buckets')}.latest"
+
+    def files():
+        return {r.bucket: r.file for r in spark.table(table).selectExpr("bucket", "_metadata.file_path AS file").distinct().collect()}
+
+    # Made-up report numbers: many at first, then one more.
+    _write(os.path.join(source, "a.csv"), header + "".join(f"{n}{',' * 26}\n" for n in range(1, 60)))
+    jobs.stream_upsert_reports(spark, source, table, output, checkpoint, buckets=8)
+    before = files()
+    _write(os.path.join(source, "b.csv"), header + f"1000{',' * 26}\n")
+    jobs.stream_upsert_reports(spark, source, table, output, checkpoint, buckets=8)
+    after = files()
+    assert len(before) == 8 and sum(before[b] != after[b] for b in before) == 1
+    assert spark.table(table).count() == spark.table(table).select("incident_num").distinct().count() == 60
