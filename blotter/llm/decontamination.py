@@ -115,17 +115,23 @@ class PassageIndex:
         step = self.budget[item] + 1
         band = diagonal // step
         met = (item << 40) + band + (1 << 39)
-        keys, counts = np.unique(np.concatenate([met, met - 1]), return_counts=True)
+        bands = np.concatenate([met, met - 1])
+        order = np.argsort(bands, kind="stable")
+        keys, first, counts = np.unique(bands[order], return_index=True, return_counts=True)
+        places = np.tile(self.place[entry], 2)[order]
         best: dict[int, int] = {}
-        for key in keys[counts >= self.bound[keys >> 40]]:
-            i = int(key >> 40)
+        for k in np.flatnonzero(counts >= self.bound[keys >> 40]):
+            key = int(keys[k])
+            i = key >> 40
+            # Further occurrences only count with fewer edits, so a text full of copies costs little more than one with a single copy.
+            budget = min(int(self.budget[i]), best.get(self.ids[i], 1 << 40) - 1)
             # A q-gram of the passage counts once, however often the band holds it.
-            if len(np.unique(self.place[entry[(met == key) | (met - 1 == key)]])) < self.bound[i]:
+            if budget < 0 or len(np.unique(places[first[k] : first[k] + counts[k]])) < self.bound[i]:
                 continue
-            low, step = int(key & ((1 << 40) - 1)) - (1 << 39), int(self.budget[i]) + 1
-            edits = edits_within(self.passages[i], codes, low * step, 2 * step, int(self.budget[i]))
-            if edits <= self.budget[i]:
-                best[self.ids[i]] = min(edits, best.get(self.ids[i], edits))
+            low, step = (key & ((1 << 40) - 1)) - (1 << 39), int(self.budget[i]) + 1
+            edits = edits_within(self.passages[i], codes, low * step, 2 * step, budget)
+            if edits <= budget:
+                best[self.ids[i]] = edits
         return [{"item_id": i, "edits": e} for i, e in sorted(best.items())]
 
 

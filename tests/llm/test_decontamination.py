@@ -34,6 +34,15 @@ def test_finds_what_the_full_table_finds(seed, changes):
     assert got == ([{"item_id": 7, "edits": want}] if want <= index.budget[0] else [])
 
 
+def test_fewest_edits_over_very_many_copies():
+    passage = "a grey heron stood in the shallow water and waited for the evening to come"
+    index = PassageIndex([(1, passage)])
+    twice, once = passage.replace("heron", "herring"), passage.replace("grey", "gray")
+    text = " then ".join([twice, once, twice] * 3000)
+    assert index.search(text) == [{"item_id": 1, "edits": 1}]
+    assert index.search(text + " " + passage) == [{"item_id": 1, "edits": 0}]
+
+
 def test_leaks_of_odd_rows(spark, monkeypatch):
     passage = "The quick brown fox jumps over the lazy dog, and then it sleeps for the rest of the day."
     docs = spark.createDataFrame(
