@@ -1,7 +1,6 @@
 """Column expressions shared by the feeds, marts and analytics.
 
-Builders ending in ``_sql`` (and the bare date builders) return Spark SQL
-text for ``selectExpr``; the others return ``Column`` objects.
+All but ``month_start`` return Spark SQL text for ``selectExpr``.
 """
 
 from blotter.functions.codes import (
@@ -10,22 +9,15 @@ from blotter.functions.codes import (
     VICTIM_DESCENT,
     VICTIM_SEX,
     clearance_sql,
-    decode,
-    decode_clearance,
-    decode_priority,
     decode_sql,
-    decode_victim_descent,
-    decode_victim_sex,
     priority_sql,
     sql_literal,
-    unknown_code,
     unknown_code_sql,
     victim_descent_sql,
     victim_sex_sql,
 )
 from blotter.functions.datetimes import (
     calendar_date,
-    combine_date_hhmm,
     date_mdy,
     date_of_timestamp_12h,
     date_plus_hhmm,
@@ -33,23 +25,13 @@ from blotter.functions.datetimes import (
     iso_timestamp,
     month_start,
     month_start_sql,
-    parse_date_mdy,
-    parse_date_of_timestamp_12h,
-    parse_iso_date,
-    parse_iso_timestamp,
-    parse_timestamp_12h,
     timestamp_12h,
-    timestamp_to_date,
 )
 from blotter.functions.numbers import (
-    code_to_string,
     decimal_sql,
-    digits_to_bigint,
     digits_to_bigint_sql,
-    double_to_int,
-    to_decimal,
     truncate_to_int_sql,
 )
-from blotter.functions.text import clean_spaces, clean_spaces_sql, join_non_null, strip_first_char, strip_first_char_sql
+from blotter.functions.text import clean_spaces_sql, strip_first_char_sql
 
 __all__ = [name for name in dir() if not name.startswith("_")]

@@ -8,9 +8,6 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # Austin clearance status codes.
 CLEARANCE_STATUS = {"C": "Arrested", "O": "Exception", "N": "Not cleared"}
 
@@ -91,30 +88,3 @@ def victim_descent_sql(e: str) -> str:
 def priority_sql(e: str) -> str:
     """Dispatch priority number to its label, otherwise NULL."""
     return decode_sql(e, PRIORITY_LABELS)
-
-
-# Column forms.
-
-
-def decode(c: str, mapping: Mapping, default: str | None = None) -> Column:
-    return F.expr(decode_sql(c, mapping, default))
-
-
-def decode_clearance(c: str) -> Column:
-    return F.expr(clearance_sql(c))
-
-
-def decode_victim_sex(c: str) -> Column:
-    return F.expr(victim_sex_sql(c))
-
-
-def decode_victim_descent(c: str) -> Column:
-    return F.expr(victim_descent_sql(c))
-
-
-def decode_priority(c: str) -> Column:
-    return F.expr(priority_sql(c))
-
-
-def unknown_code(c: str, mapping: Mapping) -> Column:
-    return F.expr(unknown_code_sql(c, mapping))

@@ -9,8 +9,7 @@ time zone: results are wall-clock ``timestamp_ntz`` values or dates.
 
 Every builder takes a Spark SQL expression (usually a column name) and
 returns Spark SQL text, so a whole projection is handed to the planner in
-one ``selectExpr`` call; the ``*_col`` forms wrap the same text as a
-``Column``.
+one ``selectExpr`` call.
 """
 
 from __future__ import annotations
@@ -91,37 +90,6 @@ def month_start_sql(e: str) -> str:
     return f"trunc({e}, 'month')"
 
 
-# Column forms of the builders above.
-
-
-def parse_timestamp_12h(name: str) -> Column:
-    return F.expr(timestamp_12h(name))
-
-
-def parse_date_mdy(name: str) -> Column:
-    return F.expr(date_mdy(name))
-
-
-def parse_date_of_timestamp_12h(name: str) -> Column:
-    return F.expr(date_of_timestamp_12h(name))
-
-
-def combine_date_hhmm(date_name: str, hhmm_name: str) -> Column:
-    return F.expr(date_plus_hhmm(date_name, hhmm_name))
-
-
-def parse_iso_timestamp(name: str) -> Column:
-    return F.expr(iso_timestamp(name))
-
-
-def parse_iso_date(name: str) -> Column:
-    return F.expr(iso_date(name))
-
-
-def timestamp_to_date(name: str) -> Column:
-    return F.expr(calendar_date(name))
-
-
 def month_start(d: Column) -> Column:
     """First day of the month of a date column."""
     return F.trunc(d, "month")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 DECIMAL_COORD = "DECIMAL(38,9)"
 
 
@@ -21,20 +18,3 @@ def digits_to_bigint_sql(e: str) -> str:
 def decimal_sql(e: str, type_name: str = DECIMAL_COORD) -> str:
     """Double to a fixed-scale decimal, rounding its shortest text form half-up."""
     return f"TRY_CAST({e} AS {type_name})"
-
-
-def double_to_int(c: str) -> Column:
-    return F.expr(truncate_to_int_sql(c))
-
-
-def digits_to_bigint(c: str) -> Column:
-    return F.expr(digits_to_bigint_sql(c))
-
-
-def to_decimal(c: str, type_name: str = DECIMAL_COORD) -> Column:
-    return F.expr(decimal_sql(c, type_name))
-
-
-def code_to_string(c: Column) -> Column:
-    """Numeric code as decimal text, so it stacks with alphanumeric codes."""
-    return c.cast("string")

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 
 def strip_first_char_sql(e: str) -> str:
     """Drop the first character, whatever it is ('E007' gives '007', 'E' gives '')."""
@@ -18,16 +15,3 @@ def clean_spaces_sql(e: str) -> str:
     """
     cleaned = f"trim(regexp_replace({e}, '\\\\s+', ' '))"
     return f"nullif({cleaned}, '')"
-
-
-def strip_first_char(c: str) -> Column:
-    return F.expr(strip_first_char_sql(c))
-
-
-def clean_spaces(c: str) -> Column:
-    return F.expr(clean_spaces_sql(c))
-
-
-def join_non_null(*parts: Column) -> Column:
-    """Join parts with single spaces, skipping NULL parts."""
-    return F.concat_ws(" ", *parts)

@@ -10,7 +10,7 @@ from blotter import functions as fn
 
 def _eval(spark, expr, values, dtype="string"):
     df = spark.createDataFrame([(v,) for v in values], f"x {dtype}")
-    return [r[0] for r in df.select(expr).collect()]
+    return [r[0] for r in df.selectExpr(expr).collect()]
 
 
 @pytest.mark.parametrize(
@@ -34,7 +34,7 @@ def _eval(spark, expr, values, dtype="string"):
     ],
 )
 def test_timestamp_12h(spark, text, expected):
-    assert _eval(spark, fn.parse_timestamp_12h("x"), [text]) == [expected]
+    assert _eval(spark, fn.timestamp_12h("x"), [text]) == [expected]
 
 
 @pytest.mark.parametrize(
@@ -51,7 +51,7 @@ def test_timestamp_12h(spark, text, expected):
     ],
 )
 def test_date_mdy(spark, text, expected):
-    assert _eval(spark, fn.parse_date_mdy("x"), [text]) == [expected]
+    assert _eval(spark, fn.date_mdy("x"), [text]) == [expected]
 
 
 def test_date_of_timestamp_and_hhmm(spark):
@@ -61,8 +61,8 @@ def test_date_of_timestamp_and_hhmm(spark):
          ("01/02/2020 12:00:00 AM", None), ("01/02/2020 12:00:00 AM", "12:3")],
         "d string, t string",
     )
-    d = fn.parse_date_of_timestamp_12h("d")
-    rows = df.select(d.alias("day"), fn.combine_date_hhmm(fn.date_of_timestamp_12h("d"), "t").alias("ts")).collect()
+    day = fn.date_of_timestamp_12h("d")
+    rows = df.selectExpr(f"{day} AS day", f"{fn.date_plus_hhmm(day, 't')} AS ts").collect()
     assert [r.ts for r in rows] == [
         dt.datetime(2020, 1, 2, 0, 5), None, None, dt.datetime(2020, 1, 2, 23, 59),
         dt.datetime(2020, 1, 2, 12, 34), None, None, None,
@@ -72,21 +72,21 @@ def test_date_of_timestamp_and_hhmm(spark):
 
 def test_iso_parsing(spark):
     values = ["2022-01-02T13:39:00.000", "2022-02-30T00:00:00.000", "2022-01-02 13:39:00", "2022-01-02T24:00:00.000", None]
-    assert _eval(spark, fn.parse_iso_timestamp("x"), values) == [dt.datetime(2022, 1, 2, 13, 39), None, None, None, None]
-    assert _eval(spark, fn.parse_iso_date("x"), values[:1]) == [dt.date(2022, 1, 2)]
+    assert _eval(spark, fn.iso_timestamp("x"), values) == [dt.datetime(2022, 1, 2, 13, 39), None, None, None, None]
+    assert _eval(spark, fn.iso_date("x"), values[:1]) == [dt.date(2022, 1, 2)]
 
 
 def test_decodes(spark):
-    assert _eval(spark, fn.decode_clearance("x"), ["C", "O", "N", "c", "9", "N ", None]) == [
+    assert _eval(spark, fn.clearance_sql("x"), ["C", "O", "N", "c", "9", "N ", None]) == [
         "Arrested", "Exception", "Not cleared", None, None, None, None,
     ]
-    assert _eval(spark, fn.decode_victim_sex("x"), ["F", "M", "X", "H", "-", None]) == [
+    assert _eval(spark, fn.victim_sex_sql("x"), ["F", "M", "X", "H", "-", None]) == [
         "Female", "Male", "Unknown", "Unknown", "Unknown", "Unknown",
     ]
-    assert _eval(spark, fn.decode_victim_descent("x"), ["H", "Z", "z", None]) == [
+    assert _eval(spark, fn.victim_descent_sql("x"), ["H", "Z", "z", None]) == [
         "Hispanic/Latin/Mexican", "Asian Indian", "Unknown", "Unknown",
     ]
-    assert _eval(spark, fn.decode_priority("x"), [0, 1, 2, 3, 4, 5, 9, None], "int") == [
+    assert _eval(spark, fn.priority_sql("x"), [0, 1, 2, 3, 4, 5, 9, None], "int") == [
         "Dispatch Immediately", "Dispatch Immediately", "Dispatch as quickly as possible",
         "Dispatch as quickly as possible", "Dispatch when no higher priority calls are waiting", None,
         "Calls that are formatted for the Telephone Report Unit", None,
@@ -94,21 +94,21 @@ def test_decodes(spark):
 
 
 def test_numbers_and_ids(spark):
-    assert _eval(spark, fn.double_to_int("x"), [521.9, -2.5, 111.0, float("nan"), 1e12, None], "double") == [
+    assert _eval(spark, fn.truncate_to_int_sql("x"), [521.9, -2.5, 111.0, float("nan"), 1e12, None], "double") == [
         521, -2, 111, None, None, None,
     ]
     rest = fn.strip_first_char_sql("x")
     ids = ["E007", "P15000000001", "EX1", "E", "E 12", "E+12", "E99999999999999999999", None]
-    assert _eval(spark, fn.digits_to_bigint(rest), ids) == [7, 15000000001, None, None, None, None, None, None]
-    assert _eval(spark, fn.strip_first_char("x"), ["E007", "E", None]) == ["007", "", None]
-    assert _eval(spark, fn.to_decimal("x"), [34.0522, 0.0, 85.83], "double") == [
+    assert _eval(spark, fn.digits_to_bigint_sql(rest), ids) == [7, 15000000001, None, None, None, None, None, None]
+    assert _eval(spark, fn.strip_first_char_sql("x"), ["E007", "E", None]) == ["007", "", None]
+    assert _eval(spark, fn.decimal_sql("x"), [34.0522, 0.0, 85.83], "double") == [
         Decimal("34.052200000"), Decimal("0E-9"), Decimal("85.830000000"),
     ]
 
 
 def test_clean_spaces(spark):
     values = ["  100   MAIN\tST ", "Café\n Ñandú", "   ", "", None, "A"]
-    assert _eval(spark, fn.clean_spaces("x"), values) == ["100 MAIN ST", "Café Ñandú", None, None, None, "A"]
+    assert _eval(spark, fn.clean_spaces_sql("x"), values) == ["100 MAIN ST", "Café Ñandú", None, None, None, "A"]
 
 
 def test_a_final_line_break_is_no_match(spark):

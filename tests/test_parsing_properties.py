@@ -46,6 +46,6 @@ def test_strict_parse_agrees_with_python(spark, valid, near, junk):
         return
     texts = [t.strftime("%m/%d/%Y %I:%M:%S %p") for t in valid] + near + junk
     df = spark.createDataFrame([(t,) for t in texts], "x string")
-    got = [r[0] for r in df.select(fn.parse_timestamp_12h("x")).collect()]
+    got = [r[0] for r in df.selectExpr(fn.timestamp_12h("x")).collect()]
     assert got == [python_parse(t) for t in texts]
     assert got[: len(valid)] == valid
