@@ -1,153 +1,187 @@
-"""Language-model scores by stupid backoff, from word-pair counts of the corpus itself.
-
-A word after a known pair scores as the pair's count over the count of its
-first word; after an unseen pair, as 0.4 times the word's own share. A
-document's own pairs don't count for it, so only what other documents share
-makes a text likely.
-
-The pair counts are a table partitioned by pair. Documents are exploded into
-pairs, joined to it and summed up again. Pairs so frequent that one task
-would get too many rows are few by definition; their counts travel with the
-scoring tasks instead.
+"""Language-model scores by stupid backoff, from the counts of all words, pairs and triples of the corpus itself.
+
+A word after two words scores as the triple's count over the count of its
+first two words. If no other document has the triple, the pair's count over
+the count of its first word is taken 0.4 times; if none has the pair either,
+the word's own share 0.4 times again. A document's own pairs and triples don't
+count for it, so only what other documents share makes a text likely.
+
+Words, pairs and triples are known by 64-bit hashes, so there is no vocabulary
+to keep on one machine: counts are a table partitioned by hash. Documents are
+exploded into hashes, joined to it and summed up again. Hashes so frequent
+that one task would get too many rows are few by definition; their counts
+travel with the scoring tasks instead.
 """
 
 from __future__ import annotations
 
-from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blotter.llm.components import saved
 
-# The vocabulary: the most frequent words of the corpus. All others count as one unknown word.
-VOCABULARY = 1 << 16
-LONGEST_WORD = 64
 BACKOFF = 0.4
-# A pair with more than this share of all pairs is frequent; there can be at most 10,000.
+# What makes up more than this share of all words is frequent; there can be at most 10,000 words, pairs and triples each.
 FREQUENT_SHARE = 1e-4
-# Words or pairs that a task gathers before it passes on their counts.
+# Words, pairs and triples that a task gathers before it passes on their counts.
 GATHERED = 1_000_000
+# The first part of a single word, which has none.
+NO_PART = -1
 
 
-def _words(text: str | None) -> list[str]:
-    return (text or "").lower().split()
-
-
-def count_words(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``word`` and ``n``; words over 64 characters count under NULL."""
-
-    def rows(counts: Counter) -> pa.RecordBatch:
-        words = [w.encode("utf-8", "replace").decode() if len(w) <= LONGEST_WORD else None for w in counts]
-        return pa.RecordBatch.from_arrays([pa.array(words, pa.string()), pa.array(counts.values(), pa.int64())], names=["word", "n"])
-
-    def run(batches):
-        counts: Counter = Counter()
-        for batch in batches:
-            for t in batch.column(0).to_pylist():
-                counts.update(_words(t))
-                if len(counts) >= GATHERED // 4:
-                    yield rows(counts)
-                    counts = Counter()
-        yield rows(counts)
-
-    return docs.select(text).mapInArrow(run, "word string, n long").groupBy("word").agg(F.sum("n").alias("n"))
-
-
-class Vocabulary:
-    """Word ids by frequency from 1, and the natural logarithm of each word's count; id 0 is the unknown word."""
-
-    def __init__(self, words: list[tuple[str, int]], total: int):
-        self.ids = {w: i for i, (w, _) in enumerate(words, 1)}
-        self.size = len(words) + 1
-        known = [n for _, n in words]
-        self.logs = np.log(np.array([max(1, total - sum(known)), *known], np.float64))
-        self.log_total = float(np.log(max(1, total)))
+class Grams(NamedTuple):
+    """Hashes of a text's words, pairs or triples in order, with those of their parts: all but the last word, all but the first."""
 
-    def encode(self, text: str | None) -> np.ndarray:
-        get = self.ids.get
-        return np.array([get(w, 0) for w in _words(text)], np.int64)
+    gram: np.ndarray
+    left: np.ndarray
+    right: np.ndarray
 
-    def pairs(self, ids: np.ndarray) -> np.ndarray:
-        return ids[:-1] * self.size + ids[1:]
 
-    def unseen(self, ids: np.ndarray) -> np.ndarray:
-        """Score of words after an unseen pair."""
-        return np.log(BACKOFF) + self.logs[ids] - self.log_total
+def _joined(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Hashes, from 0 on, of what has these parts."""
+    mixed = left.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) + right.view(np.uint64)
+    mixed = (mixed ^ (mixed >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
+    return ((mixed ^ (mixed >> np.uint64(29))) >> np.uint64(1)).view(np.int64)
 
-    def correction(self, pairs: np.ndarray) -> np.ndarray:
-        """What, added to the logarithm of a pair's count, replaces the backoff score by the pair's own."""
-        return -self.logs[pairs // self.size] - self.unseen(pairs % self.size)
 
+def grams_of(text: str | None) -> list[Grams]:
+    """The words, pairs and triples of a text."""
+    words = np.array((text or "").lower().split(), object)
+    single = pd.util.hash_array(words, categorize=False).view(np.int64) if len(words) else np.zeros(0, np.int64)
+    none = np.full(len(single), NO_PART)
+    out = [Grams(_joined(none, single), none, single)]
+    for _ in range(2):
+        parts = out[-1].gram
+        out.append(Grams(_joined(parts[:-1], parts[1:]), parts[:-1], parts[1:]))
+    return out
 
-def learn_vocabulary(docs: DataFrame, size: int = VOCABULARY, text: str = "text") -> Vocabulary:
-    words = saved(count_words(docs, text), "word-counts")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    top = words.where("word is not null").orderBy(F.desc("n"), "word").limit(size - 1).collect()
-    return Vocabulary([(r.word, r.n) for r in top], total)
 
-
-def count_pairs(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataFrame:
-    """``pair`` and ``n`` for all pairs of neighbouring words."""
+def count_grams(docs: DataFrame, text: str = "text") -> DataFrame:
+    """``size`` (in words), ``gram``, ``left``, ``right`` and ``n`` for all words, pairs and triples."""
 
     def run(batches):
         gathered, n = [], 0
 
-        def rows() -> pa.RecordBatch:
-            pairs, counts = np.unique(np.concatenate([*gathered, np.zeros(0, np.int64)]), return_counts=True)
-            return pa.RecordBatch.from_arrays([pa.array(pairs, pa.int64()), pa.array(counts, pa.int64())], names=["pair", "n"])
+        def rows():
+            for size, parts in enumerate(zip(*gathered), 1):
+                gram, left, right = map(np.concatenate, zip(*parts))
+                _, at, counts = np.unique(gram, return_index=True, return_counts=True)
+                columns = (np.full(len(at), size, np.int32), left[at], right[at], counts.astype(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["size", "left", "right", "n"])
 
         for batch in batches:
             for t in batch.column(0).to_pylist():
-                gathered.append(vocabulary.pairs(vocabulary.encode(t)))
-                n += len(gathered[-1])
+                gathered.append(grams_of(t))
+                n += 3 * len(gathered[-1][0].gram)
                 if n >= GATHERED:
-                    yield rows()
+                    yield from rows()
                     gathered, n = [], 0
-        yield rows()
+        yield from rows()
+
+    counted = docs.select(text).mapInArrow(run, "size int, left long, right long, n long").groupBy("size", "left", "right").agg(F.sum("n").alias("n"))
+
+    def name(batches):
+        for batch in batches:
+            left, right = (batch.column(k).to_numpy() for k in (1, 2))
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(_joined(left, right))], names=[*batch.schema.names, "gram"])
 
-    return docs.select(text).mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    # What occurs once is nobody else's, and as a word it has the count 1.
+    return counted.where("n > 1").mapInArrow(name, "size int, left long, right long, n long, gram long")
 
 
-def _explode(docs: DataFrame, vocabulary: Vocabulary, frequent: dict[int, int], key: str, text: str) -> DataFrame:
-    """A row for each pair of a document, with how often it has it, and two with negative pairs.
+def weigh(counts: DataFrame, total: int) -> DataFrame:
+    """``gram``, ``n``, ``shorter`` and ``weight``: what replaces the score without the first word by the whole one's.
 
-    The odd negative pair holds the document's score as far as no table is
-    needed, the even one its number of words.
+    That is ln(n) + weight - ln(shorter), where ``shorter`` is the count
+    without the first word. Single words have neither.
+    """
+    below = counts.where("size = 1").select("gram", "n", F.lit(total).cast("long").alias("context"))
+    weighed = below.select("gram", "n", F.lit(None).cast("long").alias("shorter"), F.lit(None).cast("double").alias("weight"))
+    for size in (2, 3):
+        lefts = below.select(F.col("gram").alias("left"), F.col("n").alias("context"))
+        rights = below.select(F.col("gram").alias("right"), F.col("n").alias("shorter"), F.col("context").alias("shorter_context"))
+        rows = saved(counts.where(F.col("size") == size).join(lefts, "left").join(rights, "right"), "weighed")
+        weight = F.ln("shorter_context") - F.ln("context") - F.lit(float(np.log(BACKOFF)))
+        weighed = weighed.unionAll(rows.select("gram", "n", "shorter", weight.alias("weight")))
+        below = rows.select("gram", "n", "context")
+    return weighed
+
+
+class Frequent:
+    """The frequent rows of the weighed counts, for look-up in a task."""
+
+    def __init__(self, rows: list):
+        rows = sorted(rows, key=lambda r: r.gram)
+        self.gram = np.array([r.gram for r in rows], np.int64)
+        self.n = np.array([r.n for r in rows], np.float64)
+        self.shorter = np.array([r.shorter or 0 for r in rows], np.float64)
+        self.weight = np.array([r.weight or 0.0 for r in rows], np.float64)
+
+    def take(self, size: int, gram: np.ndarray, times: np.ndarray, shorter_times: np.ndarray) -> tuple[np.ndarray, float]:
+        """Which of a document's grams are frequent, and what they add to its score."""
+        if not len(self.gram) or not len(gram):
+            return np.zeros(len(gram), bool), 0.0
+        at = np.minimum(np.searchsorted(self.gram, gram), len(self.gram) - 1)
+        known = self.gram[at] == gram
+        if size == 1:
+            return known, float((times[known] * np.log(self.n[at[known]])).sum())
+        seen = known & (self.n[at] > times)
+        at, times, shorter = at[seen], times[seen], self.shorter[at[seen]] - shorter_times[seen]
+        return known, float((times * (np.log(self.n[at] - times) + self.weight[at] - np.log(shorter))).sum())
+
+
+def _explode(docs: DataFrame, frequent: Frequent, total: int, key: str, text: str) -> DataFrame:
+    """A row for each different gram of a document that isn't frequent, and one with a negative gram.
+
+    ``value`` is how often the document has the gram, and ``shorter_times``
+    how often it has the gram without its first word, if that is a pair. The
+    row with the negative gram holds the document's score as far as no table
+    is needed, and its number of words.
     """
-    common = np.array(sorted(frequent), np.int64)
-    common_counts = np.array([frequent[p] for p in common.tolist()], np.int64)
-
-    def explode(t: str | None) -> tuple[np.ndarray, np.ndarray, float, int]:
-        ids = vocabulary.encode(t)
-        pairs, times = np.unique(vocabulary.pairs(ids), return_counts=True)
-        score = float(vocabulary.unseen(ids).sum()) - (np.log(BACKOFF) if len(ids) else 0.0)
-        if len(common) and len(pairs):
-            at = np.minimum(np.searchsorted(common, pairs), len(common) - 1)
-            is_common = common[at] == pairs
-            others = common_counts[at] - times
-            seen = is_common & (others > 0)
-            score += float((times[seen] * (np.log(others[seen]) + vocabulary.correction(pairs[seen]))).sum())
-            pairs, times = pairs[~is_common], times[~is_common]
-        return pairs, times, score, len(ids)
+
+    def explode(t: str | None) -> tuple[np.ndarray, np.ndarray, np.ndarray, float, int]:
+        sizes = grams_of(t)
+        n_words = len(sizes[0].gram)
+        score = float(np.log(BACKOFF)) * (max(0, n_words - 1) + max(0, n_words - 2)) - n_words * float(np.log(total))
+        rows, shorter = [], np.zeros(n_words, np.int64)
+        for size, grams in enumerate(sizes, 1):
+            gram, at, back, times = np.unique(grams.gram, return_index=True, return_inverse=True, return_counts=True)
+            shorter_times = shorter[at]
+            known, added = frequent.take(size, gram, times, shorter_times)
+            score += added
+            rows.append((gram[~known], times[~known], shorter_times[~known]))
+            # All occurrences of a word count, also the document's own.
+            shorter = times[back][1:] if size > 1 else np.zeros(max(0, n_words - 1), np.int64)
+        return *map(np.concatenate, zip(*rows)), score, n_words
 
     def run(batches):
         for batch in batches:
             for start in range(0, batch.num_rows, 256):
                 part = batch.slice(start, 256)
                 made = [explode(t) for t in part.column(1).to_pylist()]
-                extra = -1 - np.arange(2 * len(made)).reshape(-1, 2)
-                pairs = np.concatenate([np.append(p, e) for (p, _, _, _), e in zip(made, extra)])
-                values = np.concatenate([np.append(t, [score, n]).astype(np.float64) for _, t, score, n in made])
-                owner = np.repeat(np.arange(len(made)), [len(p) + 2 for p, _, _, _ in made])
-                yield pa.RecordBatch.from_arrays([part.column(0).take(pa.array(owner)), pa.array(pairs), pa.array(values)], names=["id", "pair", "value"])
+                grams = np.concatenate([np.append(g, -1 - i) for i, (g, _, _, _, _) in enumerate(made)])
+                values = np.concatenate([np.append(times.astype(np.float64), score) for _, times, _, score, _ in made])
+                shorter = np.concatenate([np.append(s, n) for _, _, s, _, n in made])
+                owner = np.repeat(np.arange(len(made)), [len(m[0]) + 1 for m in made])
+                columns = [part.column(0).take(pa.array(owner)), pa.array(grams), pa.array(values), pa.array(shorter)]
+                yield pa.RecordBatch.from_arrays(columns, names=["id", "gram", "value", "shorter_times"])
 
-    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(run, "id long, pair long, value double")
+    return docs.select(F.col(key).cast("long").alias("id"), text).mapInArrow(run, "id long, gram long, value double, shorter_times long")
 
 
-def score_likelihood(docs: DataFrame, vocabulary_size: int = VOCABULARY, key: str = "doc_id", text: str = "text") -> DataFrame:
+def _added() -> Column:
+    """What a row of a document adds to its score, given the counts of all documents."""
+    times, others = F.col("value"), F.col("n") - F.col("value")
+    longer = times * (F.ln(others) + F.col("weight") - F.ln(F.col("shorter") - F.col("shorter_times")))
+    return F.when(F.col("gram") < 0, times).when(F.col("shorter").isNull(), times * F.ln("n")).when(others > 0, longer)
+
+
+def score_likelihood(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """``key``, ``n_words``, ``log_score`` (natural logarithm, summed over words) and ``mean_log_score``.
 
     Words are lower-cased and split at white space. Rows with the same key
@@ -155,23 +189,19 @@ def score_likelihood(docs: DataFrame, vocabulary_size: int = VOCABULARY, key: st
     NULL texts included, the sum is 0 and the mean NULL. A copy of a document
     counts as another document.
     """
-    vocabulary = learn_vocabulary(docs, vocabulary_size, text)
-    # Pairs that occur once are nobody else's.
-    counts = saved(count_pairs(docs, vocabulary, text).where("n > 1"), "pair-counts")
-    least = max(2.0, FREQUENT_SHARE * float(np.exp(vocabulary.log_total)))
-    frequent = {r.pair: r.n for r in counts.where(F.col("n") >= least).collect()}
-
-    def correct(batches):
-        for batch in batches:
-            pairs = batch.column(0).to_numpy(zero_copy_only=False)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(vocabulary.correction(pairs))], names=["pair", "n", "correction"])
-
-    table = counts.where(F.col("n") < least).mapInArrow(correct, "pair long, n long, correction double")
-    joined = _explode(docs, vocabulary, frequent, key, text).join(table, "pair", "left")
-    is_score = (F.col("pair") < 0) & (F.col("pair") % 2 != 0)
-    is_size = (F.col("pair") < 0) & (F.col("pair") % 2 == 0)
-    others = F.col("n") - F.col("value")
-    score = F.when(is_score, F.col("value")).when(others > 0, F.col("value") * (F.ln(others) + F.col("correction"))).otherwise(0.0)
-    summed = joined.groupBy("id").agg(F.sum(F.when(is_size, F.col("value")).otherwise(0.0)).cast("long").alias("n_words"), F.sum(score).alias("log_score"))
+    total = max(1, docs.select(F.col(text).alias("t")).mapInArrow(_count_words, "n long").agg(F.sum("n")).first()[0] or 0)
+    table = saved(weigh(saved(count_grams(docs, text), "gram-counts"), total), "gram-weights")
+    least = max(2.0, FREQUENT_SHARE * total)
+    frequent = Frequent(table.where(F.col("n") >= least).collect())
+    joined = _explode(docs, frequent, total, key, text).join(table.where(F.col("n") < least), "gram", "left")
+    n_words = F.when(F.col("gram") < 0, F.col("shorter_times")).otherwise(0)
+    # Only what changes a score travels on to its document.
+    rows = joined.select("id", n_words.alias("n_words"), _added().alias("score")).where("score is not null")
+    summed = rows.groupBy("id").agg(F.sum("n_words").alias("n_words"), F.sum("score").alias("log_score"))
     mean = F.when(F.col("n_words") > 0, F.col("log_score") / F.col("n_words"))
     return summed.select(F.col("id").alias(key), "n_words", "log_score", mean.alias("mean_log_score"))
+
+
+def _count_words(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays([pa.array([sum(len((t or "").lower().split()) for t in batch.column(0).to_pylist())], pa.int64())], names=["n"])

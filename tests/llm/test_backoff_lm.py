@@ -7,33 +7,34 @@ import pytest
 from blotter.llm import backoff_lm
 
 
-def plain_scores(rows, size):
+def plain_scores(rows):
     """The definition, word by word."""
-    texts = {}
-    for key, text in rows:
-        texts.setdefault(key, []).append((text or "").lower().split())
-    words = Counter(w for parts in texts.values() for p in parts for w in p)
-    total = sum(words.values())
-    known = {w for w, _ in sorted(words.items(), key=lambda x: (-x[1], x[0]))[: size - 1]}
-    name = {w: w if w in known else None for w in words}
-    single, pairs = Counter(), Counter()
-    for parts in texts.values():
-        for p in parts:
-            single.update(name[w] for w in p)
-            pairs.update((name[a], name[b]) for a, b in zip(p, p[1:]))
+    split = [(key, (text or "").lower().split()) for key, text in rows]
+    counts = Counter(g for _, words in split for g in grams(words))
+    total = sum(len(words) for _, words in split)
     out = {}
-    for key, parts in texts.items():
-        score = 0.0
-        for p in parts:
-            own = Counter((name[a], name[b]) for a, b in zip(p, p[1:]))
-            score += math.log(single[name[p[0]]] / total) if p else 0
-            for a, b in zip(p, p[1:]):
-                others = pairs[name[a], name[b]] - own[name[a], name[b]]
-                score += math.log(others / single[name[a]] if others else 0.4 * single[name[b]] / total)
-        out[key] = (sum(map(len, parts)), score)
+    for key, words in split:
+        own, score = Counter(grams(words)), 0.0
+        for i in range(len(words)):
+            share = 1.0
+            for first in range(max(0, i - 2), i):
+                gram = tuple(words[first : i + 1])
+                if counts[gram] > own[gram]:
+                    score += math.log(share * (counts[gram] - own[gram]) / counts[gram[:-1]])
+                    break
+                share *= 0.4
+            else:
+                # Second words back off once, later ones twice.
+                score += math.log(share * counts[words[i],] / total)
+        n, before = out.get(key, (0, 0.0))
+        out[key] = (n + len(words), before + score)
     return out
 
 
+def grams(words):
+    return [tuple(words[i : i + n]) for n in (1, 2, 3) for i in range(len(words) - n + 1)]
+
+
 @pytest.mark.parametrize("share", [1e-4, 0.01, 1.0])
 def test_scores_follow_the_definition(spark, monkeypatch, share):
     # Made-up words, with copies, odd rows and one very long text.
@@ -43,13 +44,25 @@ def test_scores_follow_the_definition(spark, monkeypatch, share):
     rows = [(i, " ".join(rng.choices(words, weights=range(1, 62), k=rng.randrange(40)))) for i in range(80)]
     rows += [(100, rows[3][1]), (101, rows[3][1]), (102, None), (103, ""), (104, "W1\nw2"), (105, "w5 w6 " * 20_000), (106, "x" * 100 + " once")]
     docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, pair int").repartition(3)
-    got = {r.doc_id: r for r in backoff_lm.score_likelihood(docs, 40).collect()}
-    want = plain_scores(rows, 40)
+    got = {r.doc_id: r for r in backoff_lm.score_likelihood(docs).collect()}
+    want = plain_scores(rows)
     assert got.keys() == want.keys()
     for key, (n, score) in want.items():
         assert got[key].n_words == n and got[key].log_score == pytest.approx(score, rel=1e-9, abs=1e-9)
         assert (got[key].mean_log_score is None) == (n == 0)
 
 
+def test_rare_words_stay_apart_and_word_order_counts_beyond_pairs(spark):
+    # Made-up texts: 70,000 words that occur twice each, and new pairings of them.
+    words = [f"{i:x}q" for i in range(70_000)]
+    known = [" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]
+    mixed = " ".join(words[i * 613] for i in range(100))
+    rows = [*enumerate(known), *enumerate(known, 1000), (5000, mixed), (5001, "a b c"), (5002, "a b c"), (5003, "a b d b c"), (5004, "x" * 70), (5005, "y" * 70 + " y")]
+    got = {r.doc_id: r.log_score for r in backoff_lm.score_likelihood(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] / 100 > -1.5 and got[5000] / 100 < -10
+    want = plain_scores(rows)
+    assert all(got[key] == pytest.approx(want[key][1], rel=1e-9) for key in (0, 699, 5000, 5001, 5003, 5004, 5005))
+
+
 def test_no_documents(spark):
     assert backoff_lm.score_likelihood(spark.createDataFrame([], "doc_id long, text string")).count() == 0
