@@ -8,6 +8,10 @@ up, and each of their lines, since a notice usually stands on a line of its own.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +50,33 @@ MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPEC
 WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF
 OR IN CONNECTION WITH THE USE OR PERFORMANCE OF THIS SOFTWARE."""
 
+# Whole licences, each in a file named by its identifier; what follows an underscore tells wordings apart.
+TEXTS = Path(__file__).parent / "licence_texts"
+END = re.compile(r"\s*END OF TERMS AND CONDITIONS")
+RULE = re.compile(r"={20,}")
+# The publisher of the GNU licences has moved, and their texts name the address of their time.
+ADDRESS = re.compile(r"51\s+Franklin\s+St(reet)?,\s+Fifth\s+Floor,\s+Boston,?\s+MA\s+02110-1301,?\s+USA")
+ADDRESSES = ("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA", "675 Mass Ave, Cambridge, MA 02139, USA")
+
+
+def whole_texts() -> Iterator[tuple[str, str]]:
+    """Identifiers and texts of the licences in ``TEXTS``, also without the advice printed before and after their terms."""
+    for file in sorted(TEXTS.glob("*.txt")):
+        text = file.read_text("utf-8")
+        wordings = [text]
+        if end := END.search(text):
+            wordings += [text[: end.start()], text[: end.end()]]
+        if len(parts := RULE.split(text)) == 4:
+            title, _, terms, _ = parts
+            wordings += [terms, title + terms]
+        for wording in wordings:
+            for address in ADDRESSES if ADDRESS.search(wording) else [""]:
+                yield file.stem.split("_")[0], ADDRESS.sub(address, wording)
+
+
 # Licence identifiers with a full text or a usual notice, one pair for each wording.
 KNOWN = (
+    *whole_texts(),
     ("MIT", MIT),
     ("MIT", "MIT License\n" + MIT),
     ("MIT", "The MIT License (MIT)\n" + MIT),

@@ -1,4 +1,4 @@
-from blotter.llm.licences import KNOWN, MIT, find_licences, known_licences
+from blotter.llm.licences import KNOWN, MIT, TEXTS, find_licences, known_licences
 
 
 def test_licences_in_other_wordings_and_odd_rows(spark):
@@ -21,3 +21,12 @@ def test_every_known_wording_finds_itself(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(KNOWN)], "doc_id long, text string")
     got = {r.doc_id: r.licence for r in find_licences(docs, known_licences(spark)).collect()}
     assert got == {i: [name] for i, (name, _) in enumerate(KNOWN)}
+
+
+def test_whole_texts_of_common_licences(spark):
+    names = ["Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0", "CC0-1.0", "CC-BY-4.0", "CC-BY-SA-4.0"]
+    texts = {name: (TEXTS / f"{name}.txt").read_text("utf-8") for name in names}
+    rows = [(name, text.upper()) for name, text in texts.items()]
+    rows += [("GPL-3.0 terms", texts["GPL-3.0"].split("END OF TERMS")[0]), ("GPL-2.0 old", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "675 Mass Ave, Cambridge, MA 02139"))]
+    got = {r.doc_id: r.licence for r in find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()}
+    assert got == {key: [key.split()[0]] for key, _ in rows}
