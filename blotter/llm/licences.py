@@ -23,6 +23,17 @@ SPELLINGS = {
     "non commercial": "noncommercial", "per cent": "percent", "copyright owner": "copyright holder", "copyright owners": "copyright holders", "v": "version",
 }
 
+# Words after "copyright" in the sentences of licences, which may be wrapped before it; any other word there names a holder.
+SENTENCE_WORDS = (
+    "a also an and any are as be claims? disclaimers? doctrines for from has have holders? if in including infringement interests? is it laws? licen[sc]es? like "
+    "lines? materials? may more not notices? of on or owners? ownership patents? permissions? protection resulting rights? shall statements? status that then "
+    "this those to trademarks? treaty under which will with"
+).replace(" ", "|")
+COPYRIGHT_LINE = (
+    r"^(c |portions )?(copyright )+(c\b|\d|by )|^c \d{4}|^all rights reserved$"
+    rf"|^(copyright )+(?!(copyright|the|{SENTENCE_WORDS})\b)|^(copyright )+the .*\b(19|20)\d\d( all rights reserved)?$"
+)
+
 WARRANTY = """IN NO EVENT SHALL THE COPYRIGHT HOLDER OR CONTRIBUTORS BE LIABLE FOR ANY DIRECT, INDIRECT, INCIDENTAL, SPECIAL, EXEMPLARY, OR
 CONSEQUENTIAL DAMAGES (INCLUDING, BUT NOT LIMITED TO, PROCUREMENT OF SUBSTITUTE GOODS OR SERVICES; LOSS OF USE, DATA, OR PROFITS; OR
 BUSINESS INTERRUPTION) HOWEVER CAUSED AND ON ANY THEORY OF LIABILITY, WHETHER IN CONTRACT, STRICT LIABILITY, OR TORT (INCLUDING NEGLIGENCE
@@ -107,17 +118,22 @@ def known_licences(spark: SparkSession) -> DataFrame:
 
 def canonical_lines(text: Column) -> Column:
     """The lines of a text in canonical form, without copyright lines and lines that have no letter or digit."""
-    plain = F.trim(F.regexp_replace(F.lower(text), r"[^\p{L}\p{N}\n]+", " "))
-    lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: (line != "") & ~line.rlike(r"^(c )?copyright (c )?(\d|by )|^c \d{4}|^all rights reserved$"))
-    return F.transform(lines, _respelled)
+    plain = F.trim(F.regexp_replace(F.lower(F.regexp_replace(text, "©", " copyright ")), r"[^\p{L}\p{N}\n]+", " "))
+    lines = F.filter(F.transform(F.split(plain, "\n"), lambda line: F.trim(line)), lambda line: (line != "") & ~line.rlike(COPYRIGHT_LINE))
+    return F.transform(lines, lambda line: _respelled(line, SPELLINGS))
+
+
+def whole(lines: Column) -> Column:
+    """The canonical form of a whole text; spellings of two words may lie on two lines."""
+    return _respelled(F.array_join(lines, " "), {old: new for old, new in SPELLINGS.items() if " " in old})
 
 
-def _respelled(line: Column) -> Column:
-    """Equal spellings made equal; only lines that have one pay for it."""
-    changed = line
-    for old, new in SPELLINGS.items():
+def _respelled(text: Column, spellings: dict[str, str]) -> Column:
+    """Equal spellings made equal; only texts that have one pay for it."""
+    changed = text
+    for old, new in spellings.items():
         changed = F.regexp_replace(changed, rf"\b{old}\b", new)
-    return F.when(line.rlike(r"\b(" + "|".join(SPELLINGS) + r")\b"), changed).otherwise(line)
+    return F.when(text.rlike(r"\b(" + "|".join(spellings) + r")\b"), changed).otherwise(text)
 
 
 def digest(canonical: Column) -> Column:
@@ -132,11 +148,11 @@ def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     Rows with equal keys, NULL as well, are reported together.
     """
     lines = canonical_lines(F.col("text"))
-    table = known.select("licence", digest(F.array_join(lines, " ")).alias("digest")).where("licence is not null").distinct()
+    table = known.select("licence", digest(whole(lines)).alias("digest")).where("licence is not null").distinct()
     units = docs.select(F.col(key).alias("id"), lines_of(text).alias("lines"))
-    whole = F.struct(digest(F.array_join("lines", " ")).alias("digest"), F.lit(True).alias("is_whole"))
+    entire = F.struct(digest(whole(F.col("lines"))).alias("digest"), F.lit(True).alias("is_whole"))
     single = F.transform(F.array_distinct("lines"), lambda line: F.struct(digest(line).alias("digest"), F.lit(False).alias("is_whole")))
-    found = units.select("id", F.explode(F.concat(F.array(whole), single)).alias("u")).select("id", "u.*").join(table, "digest", "left")
+    found = units.select("id", F.explode(F.concat(F.array(entire), single)).alias("u")).select("id", "u.*").join(table, "digest", "left")
     return found.groupBy("id").agg(
         F.sort_array(F.collect_set(F.when(F.col("is_whole"), F.col("licence")))).alias("licence"),
         F.sort_array(F.collect_set(F.when(~F.col("is_whole"), F.col("licence")))).alias("notices"),

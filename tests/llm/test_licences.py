@@ -1,3 +1,5 @@
+import textwrap
+
 from blotter.llm.licences import KNOWN, MIT, TEXTS, find_licences, known_licences
 
 
@@ -30,3 +32,16 @@ def test_whole_texts_of_common_licences(spark):
     rows += [("GPL-3.0 terms", texts["GPL-3.0"].split("END OF TERMS")[0]), ("GPL-2.0 old", texts["GPL-2.0"].replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301", "675 Mass Ave, Cambridge, MA 02139"))]
     got = {r.doc_id: r.licence for r in find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()}
     assert got == {key: [key.split()[0]] for key, _ in rows}
+
+
+def test_copyright_lines_and_line_breaks_make_no_difference(spark):
+    bsd = next(t for name, t in KNOWN if name == "BSD-3-Clause")
+    holders = [
+        "Copyright (c) Microsoft Corporation.", "Copyright Jane Doe 2020", "Copyright Jane Doe", "© 2020 Jane Doe", "Copyright © Jane Doe. All rights reserved.",
+        "Copyright The Example Authors 2019", "Copyright 2020 Jane Doe",
+    ]
+    rows = [(f"MIT {h}", f"{h}\n\n{MIT}") for h in holders]
+    # Some of these widths start a line with "copyright", some part it from "owner".
+    rows += [(f"BSD-3-Clause {w}", textwrap.fill(bsd.replace("COPYRIGHT HOLDER", "COPYRIGHT OWNER"), w)) for w in range(30, 100)]
+    got = {r.doc_id: r.licence for r in find_licences(spark.createDataFrame(rows, "doc_id string, text string"), known_licences(spark)).collect()}
+    assert got == {key: [key.split()[0]] for key, _ in rows}
