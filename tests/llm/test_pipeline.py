@@ -17,3 +17,12 @@ def test_empty_documents_pass_all_stages(spark, data_dir):
     for _, stage in corpus_pipeline.STAGES:
         docs = corpus_pipeline.saved(stage(spark, docs, folder), "empty")
     assert docs.count() == 0
+
+
+def test_documents_without_id_and_repeated_rows(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    docs = corpus_pipeline.table(spark, folder, "documents")
+    a, b = (r.asDict() for r in corpus_pipeline.keep_one_of_each_group(spark, docs, folder).orderBy("doc_id").limit(2).collect())
+    rows = spark.createDataFrame([a, a, a, b | {"doc_id": None}], docs.schema)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, rows, folder).collect()
+    assert sorted((r.doc_id is None, r.text) for r in kept) == [(False, a["text"]), (True, b["text"])]
