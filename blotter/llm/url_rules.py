@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from blotter.llm.texts import with_text_columns
 
 PARTS = re.compile(r"://([^/?#]*)([^?#]*)", re.S)
+# Percent-codes of letters, digits, "-", ".", "_" and "~", which mean the same as the characters themselves.
+PLAIN_CODE = re.compile(r"%(2[DEde]|3[0-9]|[46][1-9A-Fa-f]|[57][0-9Aa]|5[Ff]|7[Ee])")
 UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 JUDGED = "host string, path string, rule string, pattern string, verdict string"
 
@@ -114,22 +116,27 @@ def host_and_path(url: str | None) -> tuple[str, str]:
     return (found[1].translate(UPPER), found[2]) if found else ("", "")
 
 
+def canonical(host: str, path: str) -> str:
+    """Host and path as one string that is equal for all spellings of them: lower case, without needless percent-codes, "/" for no path."""
+    return PLAIN_CODE.sub(lambda code: chr(int(code[1], 16)), host + (path or "/")).lower() if host else path
+
+
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, blocked: tuple[str, ...] = BLOCKED_GLOBS, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, ``rule``, ``pattern`` and ``verdict`` to every row.
 
     A rule fits its host and all subdomains where the path starts with the
     rule's; the longest rule decides. Where none fits, a URL is blocked if a
-    glob of ``blocked`` fits its host and path, which ``pattern`` then names,
-    and allowed otherwise. A NULL URL and one without ``://`` have an empty
+    glob of ``blocked`` fits its canonical host and path, which ``pattern``
+    then names, and allowed otherwise. A NULL URL and one without ``://`` have an empty
     host and path and are allowed. Repeated URLs get equal verdicts.
     """
     ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
-    automaton = GlobAutomaton([r.glob for r in ranked] + list(blocked))
+    by_rule, by_glob = GlobAutomaton([r.glob for r in ranked]), GlobAutomaton(list(blocked))
 
     def make(urls: list[str]) -> list[pa.Array]:
         parts = [host_and_path(u) for u in urls]
-        fits = automaton.match([f".{host}{path}" for host, path in parts])
-        named, listed = fits[:, : len(ranked)], fits[:, len(ranked) :]
+        named = by_rule.match([f".{host}{path}" for host, path in parts])
+        listed = by_glob.match([f".{canonical(host, path)}" for host, path in parts])
         rule = [ranked[row.argmax()] if row.any() else None for row in named]
         pattern = [blocked[row.argmax()] if row.any() and not r else None for row, r in zip(listed, rule)]
         verdict = [r.verdict if r else "block" if p else "allow" for r, p in zip(rule, pattern)]

@@ -40,3 +40,14 @@ def test_verdicts_of_odd_urls(spark):
     assert {r.page_id: (r.rule, r.verdict) for r in rows} == {i: plain_verdict(u) for i, u in enumerate(urls)}
     assert {(r.host, r.path) for r in rows if r.page_id < 3} == {("", "")}
     assert judge_urls(pages.limit(0)).count() == 0
+
+
+def test_spellings_of_a_url_are_blocked_alike(spark):
+    same = [
+        ("https://cheap-pills.example.net", "*pills*/**"), ("https://cheap-pills.example.net?x=1", "*pills*/**"), ("https://cheap-pills.example.net/", "*pills*/**"),
+        ("http://a.net/SETUP.EXE", "**.exe"), ("http://a.net/setup%2Eex%65", "**.exe"), ("http://a.net/Login", "**/login"), ("http://a.net/%6Cogin", "**/login"),
+        ("http://a.net/a%2Flogin", None), ("http://a.net/Prose", None),
+    ]
+    rows = judge_urls(spark.createDataFrame([(u,) for u, _ in same], "url string")).collect()
+    assert {(r.url, r.pattern) for r in rows} == set(same)
+    assert {r.path for r in rows} >= {"", "/SETUP.EXE", "/setup%2Eex%65"}
