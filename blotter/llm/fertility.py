@@ -41,7 +41,11 @@ class Band(NamedTuple):
 
 
 # First byte of a character in UTF-8 from which each script counts, up to the next one.
-SCRIPT_STARTS = {"latin": 0x41, "greek": 0xCD, "cyrillic": 0xD0, "semitic": 0xD6, "indic": 0xE0, "other": 0xE1, "cjk": 0xE3, "symbols": 0xEE}
+SCRIPT_STARTS = {"latin": 0x41, "greek": 0xCD, "cyrillic": 0xD0, "semitic": 0xD6, "indic": 0xE0, "other": 0xE1, "cjk": 0xE3, "hangul": 0xEA, "symbols": 0xEE}
+# Scripts that start with the same byte as other Indic ones, by their second byte without its last bit.
+INDIC = {0xA4: "devanagari", 0xAE: "tamil", 0xB8: "thai"}
+# For the scripts from Devanagari to Hangul, the limits lie between plain prose and random letters of the script. The
+# vocabulary spells "indic" and "other" scripts in bytes also where they are clean, so only entropy can tell there.
 BANDS = {
     "latin": Band(2.15, 9.0, 0.10, 5.0),
     "greek": Band(0.7, 9.0, 0.50, 4.0),
@@ -49,7 +53,11 @@ BANDS = {
     "semitic": Band(0.7, 9.0, 0.50, 4.0),
     "indic": Band(0.3, 9.0, 1.00, 3.0),
     "other": Band(0.3, 9.0, 1.00, 3.0),
-    "cjk": Band(0.3, 9.0, 1.00, 3.0),
+    "devanagari": Band(0.75, 9.0, 0.70, 3.0),
+    "tamil": Band(0.85, 9.0, 0.45, 3.0),
+    "thai": Band(0.85, 9.0, 0.40, 3.0),
+    "cjk": Band(0.65, 9.0, 0.65, 3.0),
+    "hangul": Band(0.8, 9.0, 0.75, 3.0),
     "symbols": Band(1.0, 9.0, 0.30, 4.0),
 }
 MEASURES = (
@@ -118,10 +126,15 @@ def repeated_lines(text: bytes) -> int:
 
 def script_of(text: bytes) -> str:
     """The script with most characters, by their first bytes; Latin for a text without any."""
-    first = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+    data = np.frombuffer(text, np.uint8)
+    first = np.bincount(data, minlength=256)
     first[0x5B:0x61] = first[0x7B:0xC3] = 0
     starts = list(SCRIPT_STARTS.values())
-    return list(SCRIPT_STARTS)[int(np.add.reduceat(first, starts).argmax())]
+    script = list(SCRIPT_STARTS)[int(np.add.reduceat(first, starts).argmax())]
+    if script != "indic":
+        return script
+    second = np.bincount(data[1:][data[:-1] == 0xE0] & 0xFE, minlength=256)
+    return INDIC.get(int(second.argmax()), script)
 
 
 def judge(text: str, known: Vocabulary) -> tuple:
