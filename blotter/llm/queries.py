@@ -16,6 +16,8 @@ from blotter.llm.piece_encoding import encode_pieces
 from blotter.llm.secret_scan import corpus_findings, find_secrets, train
 from blotter.llm.sharding import shuffle_into_shards
 from blotter.llm.simhash import near_duplicates
+from blotter.llm.token_alignment import Aligner
+from blotter.llm.token_counts import count_tokens
 from blotter.llm.url_rules import judge_urls
 
 
@@ -23,9 +25,14 @@ def table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
+def vocabulary(name: str) -> str:
+    """The file of a public tokenizer."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
 def piece_model() -> str:
     """The SentencePiece model among the public tokenizers."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    return vocabulary("piece_bpe_32k.model")
 
 
 def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -41,7 +48,7 @@ def encoded_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def byte_vocabulary() -> str:
     """The byte-level vocabulary for many languages among the public tokenizers."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    return vocabulary("byte_bpe_multi_50k.tiktoken")
 
 
 def fertility_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -114,3 +121,18 @@ def near_duplicate_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
 def likelihood_of_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How likely each document's words are, given all other documents."""
     return score_likelihood(table(spark, sf_dir, "documents"))
+
+
+def counted_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Bytes and tokens of all documents, and which don't fit a context of 2,048 tokens."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    return count_tokens(docs, vocabulary("word_bpe_49k.json")).drop("text")
+
+
+def aligned_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How the tokens of two vocabularies line up in each document, and how usual its links are in the whole corpus."""
+    aligner = Aligner(vocabulary("byte_bpe_50k.json"), piece_model())
+    tokens = aligner.encode(table(spark, sf_dir, "documents").select("doc_id", "text"))
+    aligned = aligner.align(tokens).withColumn("groups_sha256", F.when(F.col("n_a") > 0, F.sha2("groups", 256)).otherwise(""))
+    rated = aligner.rate(tokens, aligner.count_links(tokens))
+    return aligned.join(rated, "row").select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
