@@ -215,19 +215,21 @@ class Aligner:
         empty, or that B doesn't give back byte for byte, have no tokens.
         Columns of ``docs`` with these names are replaced.
         """
-        files = self.files
-        others = [f"`{c}`" for c in docs.columns if c.lower() not in (text.lower(), "row", "a", "b")]
-
-        @F.arrow_udf("struct<a array<int>, b array<int>>")
-        def tokens(texts: pa.Array) -> pa.Array:
-            vocabularies, parts = two_vocabularies(*files), []
-            for start in range(0, len(texts), TEXTS):
-                made = vocabularies.encode([t or "" for t in texts.slice(start, TEXTS).to_pylist()])
-                parts.append(pa.StructArray.from_arrays([pa.array(ids, pa.list_(pa.int32())) for ids in made], ["a", "b"]))
-            return pa.concat_arrays(parts)
-
-        numbered = docs.select(*others, F.monotonically_increasing_id().alias("row"), tokens(F.col(text)).alias("tokens"))
-        return saved(numbered.select(*others, "row", "tokens.a", "tokens.b"), "tokens")
+        files, ids = self.files, StructType.fromDDL("a array<int>, b array<int>")
+        kept = without(docs, [text, "row", "a", "b"]).withColumn("row", F.monotonically_increasing_id())
+        names = [*kept.columns, *ids.names]
+
+        def run(batches):
+            vocabularies = two_vocabularies(*files)
+            for batch in batches:
+                # Tokens take more room than their text, so few texts' go out at a time.
+                for start in range(0, batch.num_rows, TEXTS):
+                    part = batch.slice(start, TEXTS)
+                    made = vocabularies.encode([t or "" for t in part.columns[-1].to_pylist()])
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(pa.array(i, pa.list_(pa.int32())) for i in made)], names=names)
+
+        numbered = docs.select(*(f"`{c}`" for c in kept.columns[:-1]), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
+        return saved(numbered.mapInArrow(run, StructType([*kept.schema.fields, *ids.fields])), "tokens")
 
     def align(self, tokens: DataFrame) -> DataFrame:
         """``tokens`` with ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``groups`` in place of the ids.
