@@ -44,7 +44,7 @@ PIECE = 64
 # Texts that are encoded or aligned in one go.
 TEXTS = 256
 # Links that a task gathers before it passes on their counts.
-GATHERED = 4_000_000
+GATHERED = 1_000_000
 # A pair with more than this share of all links is frequent; there can be at most 500,000.
 FREQUENT_SHARE = 2e-6
 
@@ -74,8 +74,7 @@ class TwoVocabularies:
         of = byte_characters()
         ranks = {bytes(of[c] for c in token): i for token, i in model["vocab"].items() if token not in added}
         self.a = tiktoken.Encoding("byte-level", pat_str=BYTE_LEVEL_WORDS, mergeable_ranks=ranks, special_tokens={})
-        self.a_by_library = Tokenizer.from_str(byte_level)
-        self.a_by_library.encode_special_tokens = True
+        self.byte_level = byte_level
         self.b = SentencePieceProcessor(model_proto=pieces)
         ids = range(len(self.b))
         names = [self.b.id_to_piece(i) for i in ids]
@@ -106,7 +105,9 @@ class TwoVocabularies:
 
     def _encode_a(self, text: str) -> list[int]:
         if LONG_SPACE.search(text):
-            return self.a_by_library.encode(text, add_special_tokens=False).ids
+            library = Tokenizer.from_str(self.byte_level)
+            library.encode_special_tokens = True
+            return library.encode(text, add_special_tokens=False).ids
         return self.a.encode_ordinary(text)
 
 
