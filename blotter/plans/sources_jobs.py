@@ -60,7 +60,8 @@ def _iso(field: str, target: str) -> str:
     return f"CAST({parsed} AS DATE)" if target == "date" else parsed
 
 
-def _json_scan_sql() -> str:
+def _json_columns() -> str:
+    """The feed columns of an API record ``r``."""
     columns = []
     for api, column, target in api_pages.AUSTIN_API_FIELDS:
         if target == "string":
@@ -69,15 +70,17 @@ def _json_scan_sql() -> str:
             columns.append(f"{_iso(api, target)} AS {column}")
         else:
             columns.append(f"TRY_CAST((r ->> '{api}') AS {target.upper()}) AS {column}")
-    return f"""
-WITH valid AS (
-  SELECT * FROM austin_api_pages
-  WHERE json_valid(body) AND json_type(body) = 'ARRAY' AND rtrim(body) LIKE '%]'),
+    return ", ".join(columns)
+
+
+JSON_COLUMNS_SQL = _json_columns()
+
+VALID_PAGES_SQL = "SELECT * FROM austin_api_pages WHERE json_valid(body) AND json_type(body) = 'ARRAY' AND rtrim(body) LIKE '%]'"
+
+JSON_SCAN_SQL = f"""
+WITH valid AS ({VALID_PAGES_SQL}),
 latest AS (
   SELECT *, row_number() OVER (PARTITION BY page_offset ORDER BY fetched_at DESC, page_id DESC) AS pick FROM valid),
 recs AS (SELECT page_id, unnest(CAST(body AS JSON[])) AS r FROM latest WHERE pick = 1)
-SELECT page_id, {", ".join(columns)} FROM recs
+SELECT page_id, {JSON_COLUMNS_SQL} FROM recs
 """
-
-
-JSON_SCAN_SQL = _json_scan_sql()

@@ -68,8 +68,22 @@ def latest_valid_pages(pages: DataFrame) -> DataFrame:
     return valid.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
 
 
+def _feed_columns(fields) -> list[str]:
+    return [f"{_convert(f"r['{api}']", target)} AS {column}" for api, column, target in fields]
+
+
 def records_as_feed(pages: DataFrame, fields=AUSTIN_API_FIELDS) -> DataFrame:
     """One row per record of each counted page: ``page_id`` then the mapped feed columns."""
     records = latest_valid_pages(pages).select("page_id", F.explode("records").alias("r"))
-    columns = [f"{_convert(f"r['{api}']", target)} AS {column}" for api, column, target in fields]
-    return records.selectExpr("page_id", *columns)
+    return records.selectExpr("page_id", *_feed_columns(fields))
+
+
+def all_records_as_feed(pages: DataFrame, fields=AUSTIN_API_FIELDS) -> DataFrame:
+    """One row per record of every valid page: when and where it was read, then the mapped feed columns.
+
+    ``fetched_at``, ``page_id`` and ``position`` (on the page) order the
+    versions of a report, so pages can be merged in any order.
+    """
+    valid = with_validity(pages).where("is_valid")
+    records = valid.select("fetched_at", "page_id", F.posexplode("records").alias("position", "r"))
+    return records.selectExpr("fetched_at", "page_id", "position", *_feed_columns(fields))

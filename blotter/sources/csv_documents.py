@@ -7,22 +7,33 @@ parsed in parallel however its files are laid out.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# A record goes up to the first line break outside quotes; quotes are always closed.
-RECORD = r'[^"\n]*+(?:"[^"]*+"[^"\n]*+)*+'
+# A quote opens a field only at its start; anywhere else it is text. Quotes that open a field are always closed.
+QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+FIELD = rf'(?:{QUOTED}[^,\n]*+|[^",\n][^,\n]*+)?+'
+RECORD = rf"{FIELD}(?:,{FIELD})*+"
+INTEGER = r"^\s*[+-]?[0-9]+\s*\z"
+NUMBER = r"^\s*[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 ISO_SECONDS = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
-def _typed(name: str, kind: T.DataType):
-    text = F.nullif(F.col(f"fields.`{name}`"), F.lit(""))
+def _typed(text: Column, kind: T.DataType) -> Column:
+    """A field as a value of its column's type; NULL if it has another form."""
+    text = F.nullif(text, F.lit(""))
     if isinstance(kind, T.StringType):
-        return text.alias(name)
-    if isinstance(kind, T.TimestampNTZType):
-        text = F.when(text.rlike(ISO_SECONDS), text)
-    return text.try_cast(kind).alias(name)
+        return text
+    form = ISO_SECONDS if isinstance(kind, T.TimestampNTZType) else INTEGER if isinstance(kind, T.IntegralType) else NUMBER
+    return F.when(text.rlike(form), text).try_cast(kind)
+
+
+def _unquoted(field: Column) -> Column:
+    """A field without the quotes around it; what follows them stays."""
+    inner = F.regexp_extract(field, rf"^{QUOTED}", 0)
+    text = F.replace(F.substring(inner, F.lit(2), F.length(inner) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), F.concat(text, F.substring(field, F.length(inner) + 1, F.length(field)))).otherwise(field)
 
 
 def read_documents(documents: DataFrame, schema: T.StructType, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
@@ -30,15 +41,16 @@ def read_documents(documents: DataFrame, schema: T.StructType, body: str = "body
 
     The first record of a document is its header and is skipped whatever it
     says; fields bind by position. Records end in LF or CRLF, and blank lines
-    are none. Within quotes, commas and line breaks are text and a doubled
-    quote is one quote. Empty fields, missing last ones and those that are no
-    value of their column's type are NULL; surplus fields are ignored. A NULL
-    or empty document has no records.
+    are none. In a field that starts with a quote, commas and line breaks are
+    text and a doubled quote is one quote; quotes inside other fields are
+    text. Empty fields, missing last ones and those that are no value of their
+    column's type are NULL; surplus fields are ignored. A NULL or empty
+    document has no records. A document and its records must fit in a task's
+    memory, so read large exports from files instead (``sources.feeds``).
     """
-    lines = F.transform(F.regexp_extract_all(body, F.lit(RECORD), 0), lambda r: F.regexp_replace(r, r"\r\z", ""))
+    unmarked = F.regexp_replace(body, "^\ufeff", "")
+    lines = F.transform(F.regexp_extract_all(unmarked, F.lit(RECORD), 0), lambda r: F.regexp_replace(r, r"\r\z", ""))
     records = F.filter(lines, lambda r: r != "")
-    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema])
-    options = {"escape": '"', "multiLine": "true", "mode": "PERMISSIVE"}
     rows = documents.select(*keep, F.posexplode(records).alias("at", "record")).where("at > 0")
-    parsed = rows.select(*keep, F.from_csv("record", texts.toDDL(), options).alias("fields"))
-    return parsed.select(*keep, *[_typed(f.name, f.dataType) for f in schema])
+    fields = rows.select(*keep, F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({FIELD})"), 1).alias("fields"))
+    return fields.select(*keep, *[_typed(_unquoted(F.get("fields", F.lit(k))), f.dataType).alias(f.name) for k, f in enumerate(schema)])

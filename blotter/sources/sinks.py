@@ -114,6 +114,34 @@ def write_clustered_table(
     ranged.sortWithinPartitions(*keys).write.mode("overwrite").saveAsTable(table)
 
 
+def replace_partitions(df: DataFrame, table: str, column: str, values: list, path: str) -> None:
+    """Let the partitions ``values`` of catalog table ``table`` hold the rows of ``df``, and no others.
+
+    The rows are written below the fresh folder ``path`` first; then each
+    partition is pointed at its new files. Files of other partitions stay as
+    they are. The table is created if it is missing; without rows for it, a
+    partition goes.
+    """
+    spark = df.sparkSession
+    df.hint("rebalance", column).write.partitionBy(column).parquet(path)
+    if not spark.catalog.tableExists(table):
+        spark.sql(f"CREATE TABLE {table} ({df.schema.toDDL()}) USING parquet PARTITIONED BY ({column}) LOCATION '{path}'")
+    filled = {r[0] for r in spark.read.schema(df.schema).parquet(path).select(column).distinct().collect()}
+    known = {r[0] for r in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    added = []
+    for value in values:
+        partition, folder = f"PARTITION ({column}='{value}')", f"LOCATION '{path}/{column}={value}'"
+        if f"{column}={value}" not in known:
+            added += [f"{partition} {folder}"] if value in filled else []
+        elif value in filled:
+            spark.sql(f"ALTER TABLE {table} {partition} SET {folder}")
+        else:
+            spark.sql(f"ALTER TABLE {table} DROP {partition}")
+    if added:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    spark.catalog.refreshTable(table)
+
+
 def create_database(spark: SparkSession, name: str, location: str | None = None) -> None:
     """Create a catalog namespace if it is missing, optionally at a shared location."""
     where = f" LOCATION '{location}'" if location else ""

@@ -1,6 +1,7 @@
 import csv
 import io
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -30,6 +31,28 @@ def test_records_and_fields(spark):
     ]
 
 
+def test_stray_quotes_agree_with_python(spark):
+    """Random documents with quotes in plain fields and after closing ones."""
+    rng = random.Random(11)
+
+    def field():
+        plain = "".join(rng.choice('a5" ') for _ in range(rng.randrange(5)))
+        inner = "".join(rng.choice(['a', ",", "\n", '""', " "]) for _ in range(rng.randrange(5)))
+        return plain.lstrip('"') if rng.random() < 0.6 else f'"{inner}"' + rng.choice(["", "", "x", 'x"y'])
+
+    bodies = [rng.choice(["\n", "\r\n"]).join(["head", *(",".join(field() for _ in range(3)) for _ in range(8))]) for _ in range(200)]
+    docs = spark.createDataFrame(list(enumerate(bodies)), "id int, body string")
+    got = read_documents(docs, T.StructType.fromDDL("a string, b string, c string"), keep=("id",))
+    want = [(k, *(v or None for v in r)) for k, body in enumerate(bodies) for r in records(body)]
+    assert sorted(map(tuple, got.collect()), key=str) == sorted(want, key=str)
+
+
+def test_values_of_another_form_are_null(spark):
+    docs = spark.createDataFrame([("h\n1.5d,7\n1.5,7.9\n-2e1,+7\nNaN,0x7\n.5, 7 ",)], "body string")
+    got = read_documents(docs, T.StructType.fromDDL("x double, n int"))
+    assert [tuple(r) for r in got.collect()] == [(None, 7), (1.5, None), (-20.0, 7), (None, None), (0.5, 7)]
+
+
 def records(body):
     """The data records of a document, by Python's CSV reader."""
     return [r for r in csv.reader(io.StringIO(body, newline="")) if r][1:]
