@@ -10,6 +10,7 @@ and lines come first and reject texts that are too short or mostly repeats.
 from __future__ import annotations
 
 import base64
+import re
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -27,8 +28,8 @@ MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
 WINDOW_WORDS = 3
 SYMBOLS = b"#*$%&|<>"
-# Texts are tokenised in blocks, and words longer than this are cut, so one endless word costs no more than prose.
-LONGEST_WORD = 2000
+# The encoder runs out of stack on very long white space, so that is encoded in parts.
+LONG_SPACE = re.compile(r"\s{2000,4000}")
 
 
 class Band(NamedTuple):
@@ -82,14 +83,11 @@ class Vocabulary:
         """Characters per token, share of tokens with part of a character, and entropy of the tokens in bits."""
         if not text:
             return 0.0, 0.0, 0.0
-        tokens: list[int] = []
-        for at in range(0, len(text), 1 << 20):
-            block = text[at : at + (1 << 20)]
-            if len(max(block.split(), key=len, default="")) <= LONGEST_WORD:
-                tokens += self.encoding.encode_ordinary(block)
-            else:
-                for cut in range(0, len(block), LONGEST_WORD):
-                    tokens += self.encoding.encode_ordinary(block[cut : cut + LONGEST_WORD])
+        tokens, at = [], 0
+        for run in LONG_SPACE.finditer(text):
+            tokens += self.encoding.encode_ordinary(text[at : run.start()]) + self.encoding.encode_ordinary(run[0])
+            at = run.end()
+        tokens += self.encoding.encode_ordinary(text[at:])
         ids = np.array(tokens, np.int32)
         counts = np.unique(ids, return_counts=True)[1] / len(ids)
         return len(text) / len(ids), float(self.is_partial[ids].mean()), float(-(counts * np.log2(counts)).sum())

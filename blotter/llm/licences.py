@@ -15,6 +15,8 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blotter.operators.joins import broadcast_if_small
+
 # Spellings that count as equal, as whole words: the second replaces the first.
 SPELLINGS = {
     "licence": "license", "licences": "licenses", "licenced": "licensed", "sublicence": "sublicense", "sub license": "sublicense",
@@ -152,7 +154,9 @@ def find_licences(docs: DataFrame, known: DataFrame, key: str = "doc_id", text:
     units = docs.select(F.col(key).alias("id"), lines_of(text).alias("lines"))
     entire = F.struct(digest(whole(F.col("lines"))).alias("digest"), F.lit(True).alias("is_whole"))
     single = F.transform(F.array_distinct("lines"), lambda line: F.struct(digest(line).alias("digest"), F.lit(False).alias("is_whole")))
-    found = units.select("id", F.explode(F.concat(F.array(entire), single)).alias("u")).select("id", "u.*").join(table, "digest", "left")
+    parts = units.select("id", F.explode(F.concat(F.array(entire), single)).alias("u")).select("id", "u.*")
+    # Known texts are few: where they fit, lines meet them in place, and only those with a licence go on.
+    found = parts.join(broadcast_if_small(table), "digest", "left").where("is_whole OR licence IS NOT NULL")
     return found.groupBy("id").agg(
         F.sort_array(F.collect_set(F.when(F.col("is_whole"), F.col("licence")))).alias("licence"),
         F.sort_array(F.collect_set(F.when(~F.col("is_whole"), F.col("licence")))).alias("notices"),
