@@ -10,7 +10,7 @@ from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 c = F.col
@@ -34,65 +34,61 @@ def _assign(points: DataFrame, centers: list[tuple[float, float]]) -> DataFrame:
     return points.withColumn("cluster", F.array_min(candidates)["i"])
 
 
-def kmeans_fixed_point(
-    points: DataFrame, k: int = 20, seed: int = 7, max_refinements: int = 200, tolerance: float = 1e-9
-) -> DataFrame:
+def kmeans_fixed_point(points: DataFrame, k: int = 20, seed: int = 7, tolerance: float = 1e-9) -> DataFrame:
     """Cluster (``lat``, ``lon``) points into ``k`` groups and return a k-means fixed point.
 
     Spark ML's k-means|| gives the starting centers; Lloyd steps then run
     until no center moves more than ``tolerance``, so every point belongs
     to its nearest center and every center is the mean of its points. An
-    empty cluster is restarted at the point farthest from its center.
-    Each step is one aggregation over the cached points; only the ``k``
-    centers travel to the driver. Result: ``cluster_id`` (numbered by
-    members descending, ties by latitude), ``centroid_lat``,
+    empty cluster is restarted at the point farthest from its center. Each
+    step brings points closer to their centers, so the steps come to an end.
+
+    Equal points are counted once at the start and weigh by their number, so
+    a step reads different coordinates, not rows. Only the ``k`` centers
+    travel to the driver. With fewer different points than ``k`` each is a
+    cluster; without points there is none. Result: ``cluster_id`` (numbered
+    by members descending, ties by latitude), ``centroid_lat``,
     ``centroid_lon``, ``members``.
     """
-    points = points.select("lat", "lon").persist(StorageLevel.MEMORY_AND_DISK)
-    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
-    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features").fit(features)
-    centers = [(float(v[0]), float(v[1])) for v in model.clusterCenters()]
-    stats = []
-    for _ in range(max_refinements):
-        stats = (
-            _assign(points, centers)
-            .groupBy("cluster")
-            .agg(F.avg("lat").alias("lat"), F.avg("lon").alias("lon"), F.count(F.lit(1)).alias("n"))
-            .collect()
-        )
-        found = {r["cluster"]: r for r in stats}
-        empty = [i for i in range(len(centers)) if i not in found]
-        new_centers = [(found[i]["lat"], found[i]["lon"]) if i in found else centers[i] for i in range(len(centers))]
+    points = points.groupBy("lat", "lon").agg(F.count(F.lit(1)).alias("n")).persist(StorageLevel.MEMORY_AND_DISK)
+    k = min(k, points.count())
+    centers = _starting_centers(points, k, seed) if k else []
+    stats, moved = [], float("inf") if k else 0.0
+    while moved > tolerance:
+        weight = F.sum("n")
+        means = [(F.sum(c(axis) * c("n")) / weight).alias(axis) for axis in ("lat", "lon")]
+        stats = _assign(points, centers).groupBy("cluster").agg(*means, weight.alias("n")).collect()
+        found = {r["cluster"]: (r["lat"], r["lon"]) for r in stats}
+        new_centers = [found.get(i, center) for i, center in enumerate(centers)]
+        empty = [i for i in range(k) if i not in found]
         if empty:
-            far = (
-                _assign(points, new_centers)
-                .withColumn(
-                    "d",
-                    (c("lat") - F.element_at(F.array(*[F.lit(a) for a, _ in new_centers]), c("cluster") + 1)) ** 2
-                    + (c("lon") - F.element_at(F.array(*[F.lit(b) for _, b in new_centers]), c("cluster") + 1)) ** 2,
-                )
-                .orderBy(c("d").desc())
-                .limit(len(empty))
-                .collect()
-            )
+            far = _assign(points, new_centers).orderBy(_distance(new_centers).desc(), "lat", "lon").limit(len(empty)).collect()
             for i, row in zip(empty, far):
                 new_centers[i] = (row["lat"], row["lon"])
-        moved = max(abs(a - x) + abs(b - y) for (a, b), (x, y) in zip(centers, new_centers))
+        moved = float("inf") if empty else max(abs(a - x) + abs(b - y) for (a, b), (x, y) in zip(centers, new_centers))
         centers = new_centers
-        if not empty and moved <= tolerance:
-            break
-    else:
-        points.unpersist()
-        raise RuntimeError(f"k-means still moves by {moved:g} after {max_refinements} steps")
     rows = sorted(((r["n"], r["lat"], r["lon"]) for r in stats), key=lambda t: (-t[0], t[1]))
     points.unpersist()
-    spark = points.sparkSession
-    return spark.createDataFrame(
+    return points.sparkSession.createDataFrame(
         [(i, lat, lon, n) for i, (n, lat, lon) in enumerate(rows)],
         "cluster_id int, centroid_lat double, centroid_lon double, members bigint",
     )
 
 
+def _starting_centers(points: DataFrame, k: int, seed: int) -> list[tuple[float, float]]:
+    features = VectorAssembler(inputCols=["lat", "lon"], outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, maxIter=20, tol=1e-6, featuresCol="features", weightCol="n").fit(features)
+    centers = [(float(v[0]), float(v[1])) for v in model.clusterCenters()]
+    # Fewer come back where starting points coincide; the empty clusters find their place in the first step.
+    return centers + centers[:1] * (k - len(centers))
+
+
+def _distance(centers: list[tuple[float, float]]) -> Column:
+    """Squared distance of a point to the center of its ``cluster``."""
+    lats, lons = (F.element_at(F.array(*[F.lit(center[axis]) for center in centers]), c("cluster") + 1) for axis in (0, 1))
+    return (c("lat") - lats) ** 2 + (c("lon") - lons) ** 2
+
+
 CLEARANCE_FEATURES = [
     "crime_code",
     "family_violence",

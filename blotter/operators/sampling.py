@@ -65,11 +65,11 @@ def first_n(df: DataFrame, n: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     Rows are ordered by a hash of their values, then by the values. The hash
     range is cut into buckets; counting them shows which lie within the first
     ``n`` rows as a whole and how many rows the last of them adds, so no task
-    or driver ever holds ``n`` rows at once.
+    or driver ever holds ``n`` rows at once. The input is read twice, once for
+    the counts; the second time only rows of the buckets needed go on.
     """
     columns = df.columns
-    # Written to the checkpoint folder once: counting and ranking then read stored columns.
-    keyed = df.withColumn("_h", F.xxhash64(*columns)).checkpoint()
+    keyed = df.withColumn("_h", F.xxhash64(*columns))
     keyed = keyed.withColumn("_bucket", F.floor((c("_h") / 2.0**64 + 0.5) * (buckets - 1)).cast("int"))
     counts = {r["_bucket"]: r["count"] for r in keyed.groupBy("_bucket").count().collect()}
     quotas, remaining = [], n

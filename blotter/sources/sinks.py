@@ -78,9 +78,10 @@ def read_month_partitioned(
 
     A range adds a predicate on the month partition column next to the one
     on the date itself, so only the overlapping month folders are listed
-    and read.
+    and read. A later filter on a single date reads its month only, too.
     """
-    df = spark.read.parquet(path)
+    # Always true; the optimizer derives a row's month from a date it is compared with.
+    df = spark.read.parquet(path).where(F.col(MONTH_COLUMN).eqNullSafe(F.trunc(date_column, "month")))
     if start is not None:
         lo = F.lit(start).cast("date")
         df = df.where((F.col(MONTH_COLUMN) >= F.trunc(lo, "month")) & (F.col(date_column) >= lo))

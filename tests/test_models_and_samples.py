@@ -6,6 +6,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from blotter.operators import learning
 from blotter.plans import checks, layers, marts_build, modelling
 from blotter.plans.model import IncidentModel
 from blotter.session import run_dir
@@ -69,6 +70,12 @@ def test_hotspot_clusters_are_a_fixed_point(spark, sf001):
     assert list(clusters["members"]) == sorted(clusters["members"], reverse=True)
 
 
+def test_hotspot_clusters_of_few_points(spark):
+    points = spark.createDataFrame([(1.0, 1.0)] * 3 + [(5.0, 2.0)], "lat double, lon double")
+    assert [tuple(r) for r in learning.kmeans_fixed_point(points, 20).collect()] == [(0, 1.0, 1.0, 3), (1, 5.0, 2.0, 1)]
+    assert learning.kmeans_fixed_point(points.limit(0), 20).collect() == []
+
+
 def _auc(labels, scores):
     ranks = pd.Series(scores).rank().to_numpy()
     labels = np.asarray(labels)

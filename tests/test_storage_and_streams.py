@@ -135,6 +135,12 @@ def test_published_table_prunes_months_and_keeps_null_dates(spark, sf001):
     plan = ranged._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "crime_month" in plan
     assert ranged.columns == normalized.columns
+    whole = read_month_partitioned(spark, target)
+    assert whole.count() == normalized.count()
+    day = f"crime_date = DATE '{got[0].crime_date}'"
+    one_day = whole.where(day)
+    assert "PartitionFilters: [(crime_month" in one_day.select("crime_date")._jdf.queryExecution().executedPlan().toString()
+    assert one_day.count() == normalized.where(day).count() > 0
     got = ranged.select("crime_date").distinct().collect()
     assert all(dt.date(2020, 2, 10) <= r.crime_date <= dt.date(2020, 3, 5) for r in got)
 
