@@ -246,6 +246,11 @@ def grid_density(staged_la: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("incidents"))
 
 
+SD_ADDRESS_SQL = clean_spaces_sql(
+    "concat_ws(' ', CAST(address_number_primary AS STRING), address_dir_primary, address_road_primary, address_sfx_primary)"
+)
+
+
 def incident_addresses(austin: DataFrame, la: DataFrame, sd: DataFrame) -> DataFrame:
     """Cleaned address text and crime date of every normalized row of the three cities.
 
@@ -253,16 +258,12 @@ def incident_addresses(austin: DataFrame, la: DataFrame, sd: DataFrame) -> DataF
     number, direction, road and suffix joined by spaces (NULL parts
     skipped). White space is trimmed and collapsed; empty text is NULL.
     """
-    sd_parts = (
-        "concat_ws(' ', CAST(address_number_primary AS STRING), address_dir_primary, "
-        "address_road_primary, address_sfx_primary)"
-    )
     return reduce(
         DataFrame.unionByName,
         [
             austin.selectExpr("'Austin' AS city", f"{clean_spaces_sql('address')} AS address", "crime_date"),
             la.selectExpr("'Los Angeles' AS city", f"{clean_spaces_sql('location')} AS address", "crime_date"),
-            sd.selectExpr("'San Diego' AS city", f"{clean_spaces_sql(sd_parts)} AS address", "crime_date"),
+            sd.selectExpr("'San Diego' AS city", f"{SD_ADDRESS_SQL} AS address", "crime_date"),
         ],
     )
 

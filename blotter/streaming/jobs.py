@@ -22,9 +22,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from blotter.functions import month_start
+from blotter.functions import month_start, truncate_to_int_sql
 from blotter.operators import marts, normalize, staging, versions
+from blotter.operators.episodes import call_episodes
+from blotter.operators.reports import SD_ADDRESS_SQL
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources
+from blotter.sources.sinks import replace_partitions
 from blotter.streaming.sources import read_feed_stream
 
 
@@ -219,3 +222,78 @@ def stream_upsert_reports(
 
     query = keyed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     run_to_end(query)
+
+
+def stream_call_episodes(
+    spark: SparkSession,
+    source_dir: str,
+    table: str,
+    location_root: str,
+    checkpoint: str,
+    gap_minutes: int = 30,
+    fmt: str = "csv",
+    file_glob: str | None = None,
+    buckets: int = 64,
+) -> None:
+    """Keep catalog table ``table`` holding the episodes of San Diego calls (see :func:`blotter.operators.episodes.call_episodes`).
+
+    A late call can extend an episode or join two, so the different calls are
+    kept in the table ``<table>_calls`` and none is dropped. Both tables have
+    a partition for each bucket of beats and call types; a batch rewrites
+    those that it has calls of, and replaying one changes nothing.
+    """
+    calls = read_feed_stream(spark, source_dir, SAN_DIEGO, fmt, file_glob)
+    placed = calls.selectExpr("incident_num", "date_time", "call_type", f"{truncate_to_int_sql('beat')} AS beat").dropna(subset=["beat", "call_type"])
+    bucket = F.pmod(F.xxhash64("beat", "call_type"), F.lit(buckets)).cast("int")
+
+    def merge(batch: DataFrame, epoch_id: int) -> None:
+        session, stored = batch.sparkSession, f"{table}_calls"
+        incoming = batch.withColumn("bucket", bucket)
+        touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+        if not touched:
+            return
+        if session.catalog.tableExists(stored):
+            incoming = incoming.unionByName(session.table(stored).where(F.col("bucket").isin(touched)))
+        known = incoming.distinct().persist()
+        path = _version_path(location_root, epoch_id)
+        replace_partitions(known, stored, "bucket", touched, f"{path}/calls")
+        episodes = call_episodes(known, gap_minutes).withColumn("bucket", bucket)
+        replace_partitions(episodes, table, "bucket", touched, f"{path}/episodes")
+        known.unpersist()
+
+    query = placed.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    run_to_end(query)
+
+
+def stream_repeat_calls(
+    spark: SparkSession,
+    source_dir: str,
+    output_path: str,
+    checkpoint: str,
+    hours: int = 24,
+    latest: str | None = None,
+    fmt: str = "csv",
+    file_glob: str | None = None,
+) -> None:
+    """Append every pair of San Diego calls at one address that came within ``hours`` of each other.
+
+    Each call meets the others of its address in the state, whichever comes
+    first, so neither order nor batches matter, and a repeated row adds no
+    pair. By default the state keeps all calls and no pair is ever lost.
+    ``latest`` (such as ``"3 days"``) bounds it: calls that arrive later than
+    that after newer ones are left out, and calls too old to match go.
+    """
+    calls = read_feed_stream(spark, source_dir, SAN_DIEGO, fmt, file_glob)
+    placed = calls.selectExpr("incident_num", "date_time AS call_time", f"{SD_ADDRESS_SQL} AS address").where("address IS NOT NULL")
+    if latest:
+        # Watermarks need instants; the session's time zone (UTC by default) is used both ways.
+        placed = placed.withColumn("call_time", F.col("call_time").cast("timestamp_ltz")).withWatermark("call_time", latest)
+    once = placed.dropDuplicates(["address", "incident_num", "call_time"])
+    earlier = once.select(F.col("address").alias("place"), F.col("incident_num").alias("earlier_incident_num"), F.col("call_time").alias("earlier_time"))
+    near = F.expr(
+        "address = place AND incident_num != earlier_incident_num AND earlier_time < call_time "
+        f"AND earlier_time >= call_time - INTERVAL {int(hours)} HOURS"
+    )
+    times = {name: F.col(name).cast("timestamp_ntz") for name in ("call_time", "earlier_time")}
+    pairs = once.join(earlier, near).select("address", "incident_num", "call_time", "earlier_incident_num", "earlier_time").withColumns(times)
+    run_to_end(append_to_files(pairs, output_path, checkpoint))
