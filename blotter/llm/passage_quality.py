@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.texts import with_text_columns
@@ -19,6 +19,8 @@ PASSAGE_BYTES = 1024
 BLOCK_PASSAGES = 4096
 # Labelled documents that training reads at most, drawn by a hash.
 MAX_LABELLED = 6000
+# Text that training reads at most; its features take as much room again.
+MAX_BYTES = 64_000_000
 HIDDEN, ATTENTION, EPOCHS, BATCH, RATE = 24, 12, 12, 64, 0.004
 FEATURES = 258
 
@@ -114,13 +116,20 @@ def fit(documents: list[np.ndarray], labels: np.ndarray, seed: int = 0) -> Atten
     return scorer
 
 
-def learn_quality(docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text", limit: int = MAX_LABELLED) -> AttentionScorer:
-    """Train on the texts of at most ``limit`` rows of ``labels``; rows with a NULL key or label don't count.
+def learn_quality(
+    docs: DataFrame, labels: DataFrame, key: str = "doc_id", label: str = "quality", text: str = "text", limit: int = MAX_LABELLED, max_bytes: int = MAX_BYTES
+) -> AttentionScorer:
+    """Train on whole texts of at most ``limit`` rows of ``labels``, with at most ``max_bytes`` of text together.
 
+    Rows are drawn by a hash; those with a NULL key or label don't count.
     Without labelled documents, every score is 0.5.
     """
     usable = labels.select(key, F.col(label).cast("int").alias("label")).dropna().where("label in (0, 1)")
     drawn = usable.orderBy(F.xxhash64(key), key, "label").limit(limit)
+    # What training reads goes through one machine, so its size is known before any text moves.
+    sizes = docs.select(key, F.coalesce(F.octet_length(text), F.lit(0)).alias("size")).join(F.broadcast(drawn), key).groupBy(key, "label").agg(F.sum("size").alias("size"))
+    so_far = F.sum("size").over(Window.orderBy(F.xxhash64(key), key, "label"))
+    drawn = sizes.withColumn("so_far", so_far).where(F.col("so_far") <= max_bytes).select(key, "label")
 
     def make(texts: list[str]) -> list[pa.Array]:
         return [pa.array([np.concatenate(passages(t)).tobytes() for t in texts], pa.binary())]

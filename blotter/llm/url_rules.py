@@ -13,13 +13,17 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.llm.texts import with_text_columns
 
 PARTS = re.compile(r"://([^/?#]*)([^?#]*)", re.S)
 # Percent-codes of letters, digits, "-", ".", "_" and "~", which mean the same as the characters themselves.
 PLAIN_CODE = re.compile(r"%(2[DEde]|3[0-9]|[46][1-9A-Fa-f]|[57][0-9Aa]|5[Ff]|7[Ee])")
+USUAL_PORT = re.compile(r":(80|443)?$")
+# A URL takes time in proportion to the length of all globs.
+MAX_GLOBS = 10_000
 UPPER = {c: c + 32 for c in range(ord("A"), ord("Z") + 1)}
 JUDGED = "host string, path string, rule string, pattern string, verdict string"
 
@@ -116,9 +120,44 @@ def host_and_path(url: str | None) -> tuple[str, str]:
     return (found[1].translate(UPPER), found[2]) if found else ("", "")
 
 
+def _without_dots(path: str) -> str:
+    """A path without "." and "..", which lead nowhere and back."""
+    parts: list[str] = []
+    steps = path.split("/")
+    for step in steps[1:]:
+        if step == "..":
+            del parts[-1:]
+        elif step != ".":
+            parts.append(step)
+    if steps[-1] in (".", ".."):
+        parts.append("")
+    return "/" + "/".join(parts)
+
+
 def canonical(host: str, path: str) -> str:
-    """Host and path as one string that is equal for all spellings of them: lower case, without needless percent-codes, "/" for no path."""
-    return PLAIN_CODE.sub(lambda code: chr(int(code[1], 16)), host + (path or "/")).lower() if host else path
+    """Host and path as one string that is equal for all spellings of them.
+
+    That is lower case, without needless percent-codes, dot segments, the
+    usual ports and a dot after the host, and with "/" for no path.
+    """
+    if not host:
+        return path
+    host, path = (PLAIN_CODE.sub(lambda code: chr(int(code[1], 16)), part) for part in (host, path))
+    host = USUAL_PORT.sub("", host).removesuffix(".")
+    return (host + (_without_dots(path) if "/." in path else path or "/")).lower()
+
+
+def read_globs(spark: SparkSession, path: str) -> tuple[str, ...]:
+    """The globs of a text file or folder, one a line; blank lines and those that start with "#" are left out.
+
+    All globs travel with the tasks, a bit for each of their characters, so
+    more than ``MAX_GLOBS`` raise ValueError.
+    """
+    lines = spark.read.text(path).select(F.trim("value").alias("glob")).where("glob != '' AND glob NOT LIKE '#%'").distinct()
+    globs = [r.glob for r in lines.limit(MAX_GLOBS + 1).collect()]
+    if len(globs) > MAX_GLOBS:
+        raise ValueError(f"more than {MAX_GLOBS} globs")
+    return tuple(sorted(globs))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, blocked: tuple[str, ...] = BLOCKED_GLOBS, url: str = "url") -> DataFrame:
@@ -127,8 +166,9 @@ def judge_urls(pages: DataFrame, rules: tuple[Rule, ...] = RULES, blocked: tuple
     A rule fits its host and all subdomains where the path starts with the
     rule's; the longest rule decides. Where none fits, a URL is blocked if a
     glob of ``blocked`` fits its canonical host and path, which ``pattern``
-    then names, and allowed otherwise. A NULL URL and one without ``://`` have an empty
-    host and path and are allowed. Repeated URLs get equal verdicts.
+    then names, and allowed otherwise; :func:`read_globs` reads longer lists.
+    A NULL URL and one without ``://`` have an empty host and path and are
+    allowed. Repeated URLs get equal verdicts.
     """
     ranked = sorted(rules, key=lambda r: (-len(r.name), r.name))
     by_rule, by_glob = GlobAutomaton([r.glob for r in ranked]), GlobAutomaton(list(blocked))

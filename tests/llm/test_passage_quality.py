@@ -1,7 +1,9 @@
+import math
 import random
 
 import numpy as np
 
+from blotter.llm import passage_quality
 from blotter.llm.passage_quality import FEATURES, AttentionScorer, learn_quality, passages, score_quality
 
 
@@ -54,3 +56,31 @@ def test_odd_rows_and_missing_labels(spark):
     assert len(got) == 4 and all(0 <= s <= 1 for _, s in got) and len({s for i, s in got if i < 3}) == 1
     assert sum(map(len, passages("é" * 3_000_000))) == 5860
     assert score_quality(docs.limit(0), scorer).count() == 0
+
+
+def test_training_reads_no_more_than_allowed(spark, monkeypatch):
+    # Made-up texts of 1,000 bytes each; with room for three of them, three are read.
+    docs = spark.createDataFrame([(k, "x" * 1000) for k in range(9)] + [(9, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(k, k % 2) for k in range(9)], "doc_id long, quality int")
+    read = []
+    monkeypatch.setattr(passage_quality, "fit", lambda documents, labels: read.append(len(documents)))
+    for room in (3500, 10**6):
+        passage_quality.learn_quality(docs, labels, max_bytes=room)
+    assert read == [3, 9]
+
+
+def plain_score(scorer, text):
+    """The definition, passage by passage."""
+    w, b, v, u, a, out, bias = (p.astype(float) for p in scorer.params)
+    encoded = [np.maximum(scorer.scaled(f) @ w + b, 0) for block in passage_quality.passages(text) for f in block]
+    attention = np.array([math.exp(sum(np.tanh(h @ v) / (1 + np.exp(-(h @ u))) * a)) for h in encoded])
+    whole = sum(share * h for share, h in zip(attention / attention.sum(), encoded))
+    return 1 / (1 + math.exp(-(whole @ out + bias[0])))
+
+
+def test_score_equals_the_definition():
+    rng = np.random.default_rng(5)
+    scorer = passage_quality.AttentionScorer(np.zeros(passage_quality.FEATURES), np.ones(passage_quality.FEATURES), 3)
+    for size in (0, 1, 1023, 1024, 1025, 9000):
+        text = "".join(map(chr, rng.integers(32, 127, size)))
+        assert abs(scorer.score(text) - plain_score(scorer, text)) < 1e-4

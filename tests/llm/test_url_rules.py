@@ -1,9 +1,10 @@
+import random
 import re
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm.url_rules import BLOCKED_GLOBS, RULES, GlobAutomaton, host_and_path, judge_urls
+from blotter.llm.url_rules import BLOCKED_GLOBS, RULES, GlobAutomaton, canonical, host_and_path, judge_urls, read_globs
 
 
 def as_pattern(glob):
@@ -46,8 +47,26 @@ def test_spellings_of_a_url_are_blocked_alike(spark):
     same = [
         ("https://cheap-pills.example.net", "*pills*/**"), ("https://cheap-pills.example.net?x=1", "*pills*/**"), ("https://cheap-pills.example.net/", "*pills*/**"),
         ("http://a.net/SETUP.EXE", "**.exe"), ("http://a.net/setup%2Eex%65", "**.exe"), ("http://a.net/Login", "**/login"), ("http://a.net/%6Cogin", "**/login"),
-        ("http://a.net/a%2Flogin", None), ("http://a.net/Prose", None),
+        ("http://a.net/a%2Flogin", None), ("http://a.net/Prose", None), ("https://cheap-pills.example.net:443", "*pills*/**"),
+        ("http://a.net/x/../login/.", "**/login/**"), ("http://a.net/./%2e/wp-admin/x", "**/wp-admin/**"), ("http://a.net/login/..", None),
     ]
     rows = judge_urls(spark.createDataFrame([(u,) for u, _ in same], "url string")).collect()
     assert {(r.url, r.pattern) for r in rows} == set(same)
     assert {r.path for r in rows} >= {"", "/SETUP.EXE", "/setup%2Eex%65"}
+
+
+def test_canonical_paths():
+    paths = {"/a/./b": "/a/b", "/a/../b": "/b", "/../a": "/a", "/a/..": "/", "/a/.": "/a/", "/a/...": "/a/...", "/.well-known/x": "/.well-known/x", "": "/", "//a/..//": "///"}
+    assert {path: canonical("A.net.:80", path).removeprefix("a.net") for path in paths} == paths
+
+
+def test_thousands_of_globs_from_a_file(spark, tmp_path):
+    rng = random.Random(2)
+    globs = {"*." + "".join(rng.choices("abc", k=6)) + rng.choice([".net/**", "*/**", ".net/?/*"]) for _ in range(4000)}
+    (tmp_path / "globs.txt").write_text("# a comment\n\n" + "\n".join(f" {g}" for g in sorted(globs)))
+    blocked = read_globs(spark, str(tmp_path / "globs.txt"))
+    assert set(blocked) == globs
+    urls = ["".join(rng.choices("abc", k=6)) + rng.choice([".net/", ".net/a/b", "x.net/"]) for _ in range(60)]
+    rows = judge_urls(spark.createDataFrame([(f"http://{u}",) for u in urls], "url string"), (), blocked).collect()
+    patterns = [as_pattern(g) for g in blocked]
+    assert {r.url: r.verdict == "block" for r in rows} == {f"http://{u}": any(p.fullmatch(f".{u}") for p in patterns) for u in urls}
