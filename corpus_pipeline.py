@@ -7,21 +7,33 @@ folder, so a lost executor or a restart repeats one stage at most.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable, Iterator
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blotter.llm.components import saved
 from blotter.llm.decontamination import find_leaks
-from blotter.llm.fertility import MEASURES, judge_fertility
+from blotter.llm.fertility import judge_fertility
 from blotter.llm.piece_encoding import encode_pieces
 from blotter.llm.queries import byte_vocabulary, piece_model, table
 from blotter.llm.secret_scan import corpus_findings, mask_secrets, train
 from blotter.llm.simhash import near_duplicates
 
 
+def judged(docs: DataFrame, judge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` as ``judge`` leaves it, which adds or filters by columns of its own.
+
+    Other columns than id and text have no names that ``judge`` could take for its own.
+    """
+    names = [c if c in ("doc_id", "text") else f"column {k}" for k, c in enumerate(docs.columns)]
+    return judge(docs.toDF(*names)).select(*[F.col(f"`{name}`").alias(c) for name, c in zip(names, docs.columns)])
+
+
 def keep_good_prose(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the rules on repeats and tokeniser fertility."""
-    return judge_fertility(docs, byte_vocabulary()).where("kept").select(*docs.columns)
+    return judged(docs, lambda d: judge_fertility(d, byte_vocabulary()).where("kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,12 +49,12 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def keep_unseen_in_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without a benchmark passage."""
-    return find_leaks(docs, table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0).select(*docs.columns)
+    return judged(docs, lambda d: find_leaks(d, table(spark, sf_dir, "benchmark")).where(F.size("leaks") == 0))
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, with their secrets masked and their length counted anew."""
-    masked = mask_secrets(docs, train(*corpus_findings(docs)))
+    masked = judged(docs, lambda d: mask_secrets(d, train(*corpus_findings(d))))
     return masked.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
@@ -62,9 +74,35 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the documents table."""
+def written_stages(spark: SparkSession, sf_dir: str) -> Iterator[tuple[str, DataFrame]]:
+    """The documents table and what each stage makes of it, by name."""
     docs = table(spark, sf_dir, "documents")
+    yield "documents", docs
     for name, stage in STAGES:
         docs = saved(stage(spark, docs, sf_dir), name.replace(" ", "-"))
+        yield name, docs
+
+
+def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the documents table."""
+    *_, (_, docs) = written_stages(spark, sf_dir)
     return docs
+
+
+def report(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What each stage keeps per language and source, to see what a filter costs.
+
+    ``rows`` and ``characters`` are those after the stage, ``kept`` is the
+    share of the documents table's rows. Encoding has no characters left but
+    ``tokens``. A language or source that a stage drops in whole has no row.
+    """
+
+    def counted(at: int, name: str, docs: DataFrame) -> DataFrame:
+        characters, tokens = (F.sum(c).cast("long") if c in docs.columns else F.lit(None).cast("long") for c in ("n_chars", "n_tokens"))
+        sums = [F.count(F.lit(1)).alias("rows"), characters.alias("characters"), tokens.alias("tokens")]
+        return docs.groupBy("lang", "source").agg(*sums).select(F.lit(at).alias("step"), F.lit(name).alias("stage"), "*")
+
+    counts = reduce(DataFrame.unionAll, [counted(at, *stage) for at, stage in enumerate(written_stages(spark, sf_dir))])
+    # One row for each stage, language and source is left.
+    first = F.first("rows").over(Window.partitionBy("lang", "source").orderBy("step"))
+    return counts.withColumn("kept", F.col("rows") / first)
