@@ -83,6 +83,7 @@ class TwoVocabularies:
         for token, i in ranks.items():
             self.a_length[i] = len(token)
         self.b_length = np.array([len(p) for p in self.b_bytes], np.int64)
+        self.packed = np.dtype("<u2" if max(len(self.a_length), len(names)) <= 1 << 16 else "<u4")
         # Ids as they are written in groups: with a comma, and with what ends the tokens of one vocabulary.
         self.written = np.array([f"{i}{end}" for length, ends in ((self.a_length, ",|"), (self.b_length, ",;")) for end in ends for i in range(len(length))], object)
 
@@ -93,15 +94,12 @@ class TwoVocabularies:
     def b_written(self, ids: np.ndarray, last: np.ndarray) -> np.ndarray:
         return ids + last * len(self.b_length) + 2 * len(self.a_length)
 
-    def encode(self, texts: list[str]) -> tuple[list[list[int]], list[list[int]]]:
-        """Ids by both vocabularies; none where a text is empty or the second one changes it."""
-        a, b = [], []
-        for text, pieces in zip(texts, self.b.encode(texts, num_threads=1)):
-            spaced = " " + text
-            same = text and b"".join([self.b_bytes[i] for i in pieces]) == spaced.encode()
-            a.append(self._encode_a(spaced) if same else [])
-            b.append(pieces if same else [])
-        return a, b
+    def encode(self, text: str) -> tuple[bytes, bytes]:
+        """Packed ids by both vocabularies; none if the text is empty or the second one changes it."""
+        pieces, spaced = self.b.encode(text), " " + text
+        if not text or b"".join([self.b_bytes[i] for i in pieces]) != spaced.encode():
+            return b"", b""
+        return np.array(self._encode_a(spaced), self.packed).tobytes(), np.array(pieces, self.packed).tobytes()
 
     def _encode_a(self, text: str) -> list[int]:
         if LONG_SPACE.search(text):
@@ -166,12 +164,13 @@ class Batch:
         self.vocabularies = vocabularies
         a, b = part.column("a"), part.column("b")
         self.rows = part.column("row").to_numpy()
-        self.a, self.b = a.flatten().to_numpy(), b.flatten().to_numpy()
-        self.a_from, self.b_from = (np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())]) for ids in (a, b))
+        a, b = ([np.frombuffer(ids, vocabularies.packed) for ids in column.to_pylist()] for column in (a, b))
+        self.a, self.b = (np.concatenate(ids).astype(np.int64) for ids in (a, b))
+        self.a_from, self.b_from = (np.cumsum([0, *map(len, ids)]) for ids in (a, b))
         # Texts follow each other as if they were one, so a long text and many short ones are the same work.
         self.links = link(vocabularies.a_length[self.a].cumsum(), vocabularies.b_length[self.b].cumsum())
         self.links_from = np.searchsorted(self.links.a, self.a_from)
-        self.pairs = (self.a[self.links.a].astype(np.int64) << 32) | self.b[self.links.b]
+        self.pairs = (self.a[self.links.a] << 32) | self.b[self.links.b]
 
     def groups(self) -> tuple[list[str], np.ndarray]:
         """``a1,a2|b1;a3|b2,b3`` for each text, and the number of groups."""
@@ -210,13 +209,13 @@ class Aligner:
         self.files = (Path(byte_level_file).read_text("utf-8"), Path(piece_file).read_bytes())
 
     def encode(self, docs: DataFrame, text: str = "text") -> DataFrame:
-        """``docs`` without the text, with ``row`` (a number of its own), ``a`` and ``b`` (token ids), saved for the other steps.
+        """``docs`` without the text, with ``row`` (a number of its own), ``a`` and ``b`` (packed token ids), saved for the other steps.
 
         A space is put in front for both vocabularies. Texts that are NULL or
         empty, or that B doesn't give back byte for byte, have no tokens.
         Columns of ``docs`` with these names are replaced.
         """
-        files, ids = self.files, StructType.fromDDL("a array<int>, b array<int>")
+        files, ids = self.files, StructType.fromDDL("a binary, b binary")
         kept = without(docs, [text, "row", "a", "b"]).withColumn("row", F.monotonically_increasing_id())
         names = [*kept.columns, *ids.names]
 
@@ -226,8 +225,8 @@ class Aligner:
                 # Tokens take more room than their text, so few texts' go out at a time.
                 for start in range(0, batch.num_rows, TEXTS):
                     part = batch.slice(start, TEXTS)
-                    made = vocabularies.encode([t or "" for t in part.columns[-1].to_pylist()])
-                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(pa.array(i, pa.list_(pa.int32())) for i in made)], names=names)
+                    made = [vocabularies.encode(t or "") for t in part.columns[-1].to_pylist()]
+                    yield pa.RecordBatch.from_arrays([*part.columns[:-1], *(pa.array(ids, pa.binary()) for ids in zip(*made))], names=names)
 
         numbered = docs.select(*(f"`{c}`" for c in kept.columns[:-1]), F.monotonically_increasing_id().alias("row"), F.col(text).alias("text"))
         return saved(numbered.mapInArrow(run, StructType([*kept.schema.fields, *ids.fields])), "tokens")

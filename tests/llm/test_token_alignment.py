@@ -1,4 +1,5 @@
 import os
+import random
 from collections import Counter
 
 import numpy as np
@@ -82,6 +83,19 @@ def test_measures_equal_the_plain_ones(spark, files, monkeypatch, share):
     assert got == sorted((k % 9, *row) for k, row in enumerate(plain_alignment([t or "" for t in texts], files)))
 
 
+def test_encoding_equals_the_libraries(files):
+    with open(files[0], encoding="utf-8") as a, open(files[1], "rb") as b:
+        vocabularies = token_alignment.TwoVocabularies(a.read(), b.read())
+    first = Tokenizer.from_file(files[0])
+    first.encode_special_tokens = True
+    rng = random.Random(8)
+    for _ in range(4000):
+        text = "".join(rng.choice([" ", " ", "\n", "\t", "a", "the", "Wort", "é", "字", "7", ".", "'s", "▁", "\u00a0"]) for _ in range(rng.randrange(1, 14)))
+        a, b = (np.frombuffer(ids, vocabularies.packed).tolist() for ids in vocabularies.encode(text))
+        kept = "▁" not in text
+        assert (a, b) == ((first.encode(" " + text, add_special_tokens=False).ids, vocabularies.b.encode(text)) if kept else ([], [])), repr(text)
+
+
 def test_empty_table(spark, files):
     aligner = Aligner(*files)
     tokens = aligner.encode(spark.createDataFrame([], "doc_id long, text string"))
