@@ -142,15 +142,19 @@ def link(a_ends: np.ndarray, b_ends: np.ndarray, piece: int = PIECE) -> Links:
     beyond = np.iinfo(np.int64).max
     a_next, b_next = np.append(a_ends, beyond), np.append(b_ends, beyond)
     a_start, b_start = np.concatenate([[0], a_ends]), np.concatenate([[0], b_ends])
-    a, b = np.empty((len(starts), piece), np.int64), np.empty((len(starts), piece), np.int64)
+    a, b = np.empty((piece, len(starts)), np.int64), np.empty((piece, len(starts)), np.int64)
+    overlaps, opens = np.empty(a.shape, bool), np.empty(a.shape, bool)
     for step in range(piece):
-        a[:, step], b[:, step] = i, j
-        from_a = a_next[i] <= b_next[j]
+        a[step], b[step] = i, j
+        a_from, b_from, a_to, b_to = a_start[i], b_start[j], a_next[i], b_next[j]
+        overlaps[step] = np.maximum(a_from, b_from) < np.minimum(a_to, b_to)
+        opens[step] = a_from == b_from
+        from_a = a_to <= b_to
         # The last piece may be shorter; what is beyond the end links nothing.
         i, j = np.minimum(i + from_a, len(a_ends)), np.minimum(j + ~from_a, len(b_ends))
-    overlaps = np.maximum(a_start[a], b_start[b]) < np.minimum(a_next[a], b_next[b])
     overlaps &= (a < len(a_ends)) & (b < len(b_ends))
-    opens = overlaps & (a_start[a] == b_start[b])
+    opens &= overlaps
+    a, b, overlaps, opens = a.T, b.T, overlaps.T, opens.T
     within = opens.cumsum(axis=1)
     before = np.concatenate([[0], within[:-1, -1].cumsum()]) if len(starts) else np.zeros(0, np.int64)
     group = within + before[:, None] - 1
@@ -289,9 +293,9 @@ class Aligner:
                 owner = np.repeat(np.arange(len(b.rows)), np.diff(b.links_from))
                 at = np.minimum(np.searchsorted(pairs, b.pairs), max(0, len(pairs) - 1))
                 known = pairs[at] == b.pairs if len(pairs) else np.zeros(len(b.pairs), bool)
-                sums, bests = np.zeros(len(b.rows), np.int64), np.zeros(len(b.rows), np.int64)
-                np.add.at(sums, owner[known], n[at[known]])
-                np.add.at(bests, owner[known], best[at[known]])
+                at = at[known]
+                until = np.searchsorted(np.flatnonzero(known), b.links_from)
+                sums, bests = (np.diff(np.append(0, values[at].cumsum(dtype=np.int64))[until]) for values in (n, best))
                 # What is looked up here goes out under a pair below 0, which no table has.
                 row = np.concatenate([b.rows, b.rows[owner[~known]]])
                 pair = np.concatenate([-1 - b.rows, b.pairs[~known]])
