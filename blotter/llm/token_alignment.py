@@ -38,7 +38,8 @@ from blotter.llm.texts import without
 # How words are split by byte-level vocabularies that name no other way.
 BYTE_LEVEL_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # The fast encoder runs out of stack on very long white space; the slower one takes such texts.
-LONG_SPACE = re.compile(r"\s{5000}")
+LONG = 5000
+LONG_SPACE = re.compile(rf"\s{{{LONG}}}")
 # Steps of a piece of the merge.
 PIECE = 64
 # Texts that are encoded or aligned in one go.
@@ -99,14 +100,14 @@ class TwoVocabularies:
         pieces, spaced = self.b.encode(text), " " + text
         if not text or b"".join([self.b_bytes[i] for i in pieces]) != spaced.encode():
             return b"", b""
-        return np.array(self._encode_a(spaced), self.packed).tobytes(), np.array(pieces, self.packed).tobytes()
+        return self._encode_a(spaced).astype(self.packed).tobytes(), np.array(pieces, self.packed).tobytes()
 
-    def _encode_a(self, text: str) -> list[int]:
-        if LONG_SPACE.search(text):
+    def _encode_a(self, text: str) -> np.ndarray:
+        if len(text) > LONG and LONG_SPACE.search(text):
             library = Tokenizer.from_str(self.byte_level)
             library.encode_special_tokens = True
-            return library.encode(text, add_special_tokens=False).ids
-        return self.a.encode_ordinary(text)
+            return np.array(library.encode(text, add_special_tokens=False).ids)
+        return self.a.encode_to_numpy(text, disallowed_special=())
 
 
 @lru_cache(1)
