@@ -119,7 +119,7 @@ def _failures(raw: DataFrame, city: str, key_sql: str, checks: list[tuple[str, s
     ).selectExpr("city", "inline(bad)", "record_key").select("city", "field", "record_key", "raw_value")
 
 
-def parse_failures_austin(raw: DataFrame) -> DataFrame:
+def austin_parse_checks() -> list[tuple[str, str, str]]:
     """Austin date and time texts that are present but do not parse."""
     parsers = [
         ("Occurred_Date_Time", timestamp_12h),
@@ -128,14 +128,13 @@ def parse_failures_austin(raw: DataFrame) -> DataFrame:
         ("Report_Date", date_mdy),
         ("Clearance_Date", date_mdy),
     ]
-    checks = [(field, field, f"{field} IS NOT NULL AND ({parse(field)}) IS NULL") for field, parse in parsers]
-    return _failures(raw, "Austin", "Incident_Number", checks)
+    return [(field, field, f"{field} IS NOT NULL AND ({parse(field)}) IS NULL") for field, parse in parsers]
 
 
-def parse_failures_la(raw: DataFrame) -> DataFrame:
+def la_parse_checks() -> list[tuple[str, str, str]]:
     """Los Angeles date texts that do not parse, and times that fail on a parsed date."""
     occ = date_of_timestamp_12h("DATE_OCC")
-    checks = [
+    return [
         ("DATE_OCC", "DATE_OCC", f"DATE_OCC IS NOT NULL AND ({occ}) IS NULL"),
         ("Date_Rptd", "Date_Rptd", f"Date_Rptd IS NOT NULL AND ({date_of_timestamp_12h('Date_Rptd')}) IS NULL"),
         (
@@ -144,14 +143,29 @@ def parse_failures_la(raw: DataFrame) -> DataFrame:
             f"TIME_OCC IS NOT NULL AND ({occ}) IS NOT NULL AND ({date_plus_hhmm(occ, 'TIME_OCC')}) IS NULL",
         ),
     ]
-    return _failures(raw, "Los Angeles", "DR_NO", checks)
 
 
-def parse_failures_sd(raw: DataFrame) -> DataFrame:
+def sd_parse_checks() -> list[tuple[str, str, str]]:
     """San Diego call ids whose remainder after the prefix is not a plain integer."""
     rest = strip_first_char_sql("incident_num")
-    checks = [("incident_num", "incident_num", f"incident_num IS NOT NULL AND ({digits_to_bigint_sql(rest)}) IS NULL")]
-    return _failures(raw, "San Diego", "incident_num", checks)
+    return [("incident_num", "incident_num", f"incident_num IS NOT NULL AND ({digits_to_bigint_sql(rest)}) IS NULL")]
+
+
+def unparsed_values_sql(checks: list[tuple[str, str, str]]) -> str:
+    """How many of a raw row's values fail the given parse checks."""
+    return " + ".join(f"IF({failed}, 1, 0)" for _, _, failed in checks)
+
+
+def parse_failures_austin(raw: DataFrame) -> DataFrame:
+    return _failures(raw, "Austin", "Incident_Number", austin_parse_checks())
+
+
+def parse_failures_la(raw: DataFrame) -> DataFrame:
+    return _failures(raw, "Los Angeles", "DR_NO", la_parse_checks())
+
+
+def parse_failures_sd(raw: DataFrame) -> DataFrame:
+    return _failures(raw, "San Diego", "incident_num", sd_parse_checks())
 
 
 def unknown_codes(austin_raw: DataFrame, la_raw: DataFrame, sd_raw: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators import marts, staging
+from blotter.operators import audits, marts, staging
 from blotter.plans.concurrency import run_all
 from blotter.plans.publishing import publish_city, read_published
 from blotter.session import run_dir, scratch_database
@@ -50,3 +50,14 @@ def csv_to_fact(spark: SparkSession, root: str) -> DataFrame:
     table = f"{scratch_database(spark, 'csv_to_fact')}.fact_incidents"
     load_exports(spark, sources.table("feed_csv_files"), sources, run_dir(spark, "csv_to_fact"), table)
     return spark.table(table)
+
+
+def load_audit(spark: SparkSession, root: str) -> DataFrame:
+    """What became of every record of the CSV exports under ``root``, file by file, on the way into the fact."""
+    sources = IncidentSources(spark, root)
+    return audits.load_audit(
+        sources.table("feed_csv_files"),
+        marts.dim_call_types(sources.call_types()),
+        marts.dim_dispositions(sources.dispositions()),
+        marts.dim_areas(sources.beats()),
+    )

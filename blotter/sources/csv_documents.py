@@ -36,6 +36,28 @@ def _unquoted(field: Column) -> Column:
     return F.when(field.startswith('"'), F.concat(text, F.substring(field, F.length(inner) + 1, F.length(field)))).otherwise(field)
 
 
+def record_fields(documents: DataFrame, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
+    """The columns ``keep`` and the ``fields`` of every record as text; see :func:`read_documents`."""
+    unmarked = F.regexp_replace(body, "^\ufeff", "")
+    lines = F.transform(F.regexp_extract_all(unmarked, F.lit(RECORD), 0), lambda r: F.regexp_replace(r, r"\r\z", ""))
+    records = F.filter(lines, lambda r: r != "")
+    rows = documents.select(*keep, F.posexplode(records).alias("at", "record")).where("at > 0")
+    written = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({FIELD})"), 1)
+    return rows.select(*keep, F.transform(written, _unquoted).alias("fields"))
+
+
+def field_values(schema: T.StructType) -> list[Column]:
+    """The columns of ``schema`` from the ``fields`` of a record."""
+    return [_typed(F.get("fields", F.lit(k)), f.dataType).alias(f.name) for k, f in enumerate(schema)]
+
+
+def untyped_fields(schema: T.StructType) -> Column:
+    """How many of a record's ``fields`` hold text that is no value of their column's type."""
+    others = [(k, f) for k, f in enumerate(schema) if not isinstance(f.dataType, T.StringType)]
+    lost = [(F.get("fields", F.lit(k)) != "") & F.col(f.name).isNull() for k, f in others]
+    return sum((F.coalesce(x, F.lit(False)).cast("int") for x in lost), F.lit(0))
+
+
 def read_documents(documents: DataFrame, schema: T.StructType, body: str = "body", keep: tuple[str, ...] = ()) -> DataFrame:
     """The records of all documents as rows of ``schema``, after the columns ``keep`` of their document.
 
@@ -48,9 +70,4 @@ def read_documents(documents: DataFrame, schema: T.StructType, body: str = "body
     document has no records. A document and its records must fit in a task's
     memory, so read large exports from files instead (``sources.feeds``).
     """
-    unmarked = F.regexp_replace(body, "^\ufeff", "")
-    lines = F.transform(F.regexp_extract_all(unmarked, F.lit(RECORD), 0), lambda r: F.regexp_replace(r, r"\r\z", ""))
-    records = F.filter(lines, lambda r: r != "")
-    rows = documents.select(*keep, F.posexplode(records).alias("at", "record")).where("at > 0")
-    fields = rows.select(*keep, F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({FIELD})"), 1).alias("fields"))
-    return fields.select(*keep, *[_typed(_unquoted(F.get("fields", F.lit(k))), f.dataType).alias(f.name) for k, f in enumerate(schema)])
+    return record_fields(documents, body, keep).select(*keep, *field_values(schema))

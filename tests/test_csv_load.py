@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from blotter.operators import audits, marts
 from blotter.plans import csv_load
 from blotter.plans.layers import FACT_INCIDENTS_SQL
 from blotter.session import run_dir, scratch_database
@@ -84,16 +85,65 @@ def test_cutting_documents_changes_nothing(spark, sf001):
     """Every document cut into several, each with the header, loads to the same fact."""
     sources = IncidentSources(spark, sf001)
     exports = sources.table("feed_csv_files")
-    pieces = []
-    for row in exports.select("city", "body").collect():
-        rows = records(row.body)
-        for at in range(0, len(rows), 170):
-            out = io.StringIO(newline="")
-            csv.writer(out).writerows([["header"], *rows[at : at + 170]])
-            pieces.append((row.city, out.getvalue()))
     facts = []
-    for k, docs in enumerate((exports, spark.createDataFrame(pieces, "city string, body string"))):
+    for k, docs in enumerate((exports, spark.createDataFrame(pieces_of(exports, 170), "city string, file_name string, body string"))):
         table = f"{scratch_database(spark, 'cut')}.fact"
         csv_load.load_exports(spark, docs, sources, run_dir(spark, "cut"), table)
         facts.append(spark.table(table).groupBy("city").agg(F.count(F.lit(1)), F.sum(F.hash("*").cast("long"))))
     assert rows_of(facts[0]) == rows_of(facts[1])
+
+
+def pieces_of(exports, size):
+    """Every document cut into several, each with a header."""
+    pieces = []
+    for row in exports.select("city", "file_name", "body").collect():
+        rows = records(row.body)
+        for at in range(0, len(rows), size):
+            out = io.StringIO(newline="")
+            csv.writer(out).writerows([["header"], *rows[at : at + size]])
+            pieces.append((row.city, row.file_name, out.getvalue()))
+    return pieces
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_audit_accounts_for_every_record(spark, which, request):
+    root = request.getfixturevalue(which)
+    sources = IncidentSources(spark, root)
+    exports = sources.table("feed_csv_files")
+    lookups = marts.dim_call_types(sources.call_types()), marts.dim_dispositions(sources.dispositions()), marts.dim_areas(sources.beats())
+    got = {(r.city, r.file_name): r for r in csv_load.load_audit(spark, root).collect()}
+
+    width = {spec.city: len(spec.schema) for spec in SPECS}
+    counted = {}
+    for row in exports.collect():
+        rows = records(row.body)
+        n, odd = counted.get((row.city, row.file_name), (0, 0))
+        counted[row.city, row.file_name] = n + len(rows), odd + sum(len(r) != width[row.city] for r in rows)
+    assert {k: (r.records, r.malformed) for k, r in got.items()} == counted
+    assert all(r.records - r.dropped + r.added == r.fact_rows for r in got.values())
+    assert all(r.dropped == r.added == 0 for r in got.values() if r.city != "San Diego")
+    fact = dict(csv_load.csv_to_fact(spark, root).groupBy("city").count().collect())
+    assert fact == {city: sum(r.fact_rows for r in got.values() if r.city == city) for city in width}
+
+    cut = spark.createDataFrame(pieces_of(exports, 230), "city string, file_name string, body string")
+    assert rows_of(audits.load_audit(cut, *lookups)) == rows_of(spark.createDataFrame(list(got.values())))
+
+
+def test_audit_of_made_up_files(spark):
+    """Lost values, dropped and repeated calls, and files without records."""
+    austin = ["h", "12x,a,7,,13/40/2020 09:00:00 AM,01/02/2020,,,2020-01-02", "5,,1.5"]
+    la = ["h", "1,01/02/2020 12:00:00 AM,01/02/2020 12:00:00 AM,2561", "2,x,y,2561"]
+    calls = ["h", "P12,2020-01-02 03:04:05,3,,,,,,,,T,K,11,1", "Pxy,2020-01-02,3,,,,,,,,T,K,11.0,1", "P7,,,,,,,,,,U,K,11,1", "P8,,,,,,,,,,T,,11,1,more"]
+    docs = [("Austin", "a", austin), ("Los Angeles", None, la), ("San Diego", "s", calls), ("San Diego", "empty", ["h"]), ("Elsewhere", "e", ["h", "1"])]
+    exports = spark.createDataFrame([(city, name, "\n".join(lines)) for city, name, lines in docs], "city string, file_name string, body string")
+    call_types = spark.createDataFrame([("T", "one"), ("T", "two")], "call_type string, description string")
+    dispositions = spark.createDataFrame([("K", "done")], "dispo_code string, description string")
+    areas = spark.createDataFrame([(11, "north")], "area_code long, area_name string")
+    got = {(r.city, r.file_name): tuple(r)[2:] for r in audits.load_audit(exports, call_types, dispositions, areas).collect()}
+    assert got == {
+        ("Austin", "a"): (2, 2, 4, 0, 0, 2),
+        ("Los Angeles", None): (2, 2, 3, 0, 0, 2),
+        ("San Diego", "s"): (4, 1, 2, 2, 2, 4),
+        ("San Diego", "empty"): (0, 0, 0, 0, 0, 0),
+        ("Elsewhere", "e"): (0, 0, 0, 0, 0, 0),
+    }
