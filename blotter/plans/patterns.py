@@ -1,10 +1,10 @@
-"""Jobs that look for patterns: codes that go together, lasting changes, misspelled addresses."""
+"""Jobs that look for patterns: codes that go together, lasting changes, misspelled addresses, emerging hot spots."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from blotter.operators import patterns, trends
+from blotter.operators import hotspots, patterns, trends
 from blotter.operators.reports import incident_addresses
 from blotter.plans.model import IncidentModel
 from blotter.sources.feeds import IncidentSources
@@ -25,3 +25,8 @@ def address_spellings(spark: SparkSession, root: str) -> DataFrame:
     """Probably misspelled addresses of each city and their likely right spelling, so that one place isn't counted as several."""
     model = IncidentModel.at(spark, root)
     return patterns.address_spellings(incident_addresses(model.normalized_austin(), model.normalized_la(), model.normalized_sd()))
+
+
+def emerging_hotspots(spark: SparkSession, root: str, as_of: str = "2023-04-01") -> DataFrame:
+    """Places in Los Angeles where incidents lately rose beyond chance, to send patrols before a series grows."""
+    return hotspots.emerging_hotspots(IncidentModel.at(spark, root).normalized_la(), as_of)
