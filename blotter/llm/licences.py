@@ -23,7 +23,7 @@ SPELLINGS = {
     "organisation": "organization", "organisations": "organizations", "authorised": "authorized", "favour": "favor", "behaviour": "behavior",
     "whilst": "while", "wilful": "willful", "acknowledgement": "acknowledgment", "merchantibility": "merchantability", "non infringement": "noninfringement",
     "non commercial": "noncommercial", "per cent": "percent", "copyright owner": "copyright holder", "copyright owners": "copyright holders", "v": "version",
-}
+}
 
 # Words after "copyright" in the sentences of licences, which may be wrapped before it; any other word there names a holder.
 SENTENCE_WORDS = (

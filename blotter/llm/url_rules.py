@@ -57,7 +57,7 @@ BLOCKED_GLOBS = (
     "*pills*/**", "*pharmacy*/**", "*viagra*/**", "*casino*/**", "*poker*/**", "*betting*/**", "*porn*/**", "*xxx*/**", "*escort*/**", "*torrent*/**",
     "**.exe", "**.zip", "**.gz", "**.iso", "**.apk", "**.jpg", "**.jpeg", "**.png", "**.gif", "**.mp3", "**.mp4", "**.css", "**.js",
     "**/login", "**/login/**", "**/wp-admin/**", "**/cart/**", "**/checkout/**",
-)
+)
 
 
 class GlobAutomaton:

@@ -60,7 +60,7 @@ def test_odd_rows(spark):
     rows = [
         (1, 0, "user", "Hi.", "x"), (1, 0, "user", "Hi.", "y"), (1, 3, "assistant", "Yes", "x"), (1, 4, "user", " \t", "x"),
         (2, None, None, None, "x"), (None, 1, "user", "A?", "x"), (None, 2, "assistant", "B!", "x"),
-    ]
+    ]
     turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string, audit string")
     got = {r.conv_id: r for r in repair_conversations(turns).collect()}
     one = got[1]

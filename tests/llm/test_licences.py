@@ -11,11 +11,11 @@ def test_licences_in_other_wordings_and_odd_rows(spark):
             (6, "Released under the MIT License.", "x"), (6, "Released under the MIT License.", "x"), (7, "word " * 50_000 + "\nLICENSED UNDER THE APACHE LICENSE, VERSION 2.0", "x"),
         ],
         "doc_id long, text string, licence string",
-    )
+    )
     got = {r.doc_id: (r.licence, r.notices) for r in find_licences(docs, known_licences(spark)).collect()}
     assert got == {
         1: (["MIT"], []), 2: ([], ["CC-BY-NC-4.0"]), 3: ([], []), 4: ([], []), 5: ([], []), 6: (["MIT"], ["MIT"]), 7: ([], ["Apache-2.0"]),
-    }
+    }
     assert find_licences(docs.limit(0), known_licences(spark)).count() == 0
 
 
@@ -39,7 +39,7 @@ def test_copyright_lines_and_line_breaks_make_no_difference(spark):
     holders = [
         "Copyright (c) Microsoft Corporation.", "Copyright Jane Doe 2020", "Copyright Jane Doe", "© 2020 Jane Doe", "Copyright © Jane Doe. All rights reserved.",
         "Copyright The Example Authors 2019", "Copyright 2020 Jane Doe",
-    ]
+    ]
     rows = [(f"MIT {h}", f"{h}\n\n{MIT}") for h in holders]
     # Some of these widths start a line with "copyright", some part it from "owner".
     rows += [(f"BSD-3-Clause {w}", textwrap.fill(bsd.replace("COPYRIGHT HOLDER", "COPYRIGHT OWNER"), w)) for w in range(30, 100)]

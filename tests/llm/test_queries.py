@@ -16,7 +16,7 @@ def small(data_dir):
 JOBS = [
     queries.fertility_of_documents, queries.secrets_in_documents, queries.sharded_documents, queries.scored_documents, queries.licences_in_documents,
     queries.benchmark_leaks, queries.near_duplicate_documents, queries.likelihood_of_documents, queries.encoded_documents,
-]
+]
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)

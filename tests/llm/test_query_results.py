@@ -45,7 +45,7 @@ def test_quality_rules(spark, odd, texts):
 
 RULES = {
     ("org", "/"): "allow", ("example.org", "/es/"): "block", ("example.org", "/en/1"): "block", ("com", "/fr/"): "allow", ("com", "/de/"): "block",
-}
+}
 
 
 def test_url_rules(spark, odd):

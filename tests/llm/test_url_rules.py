@@ -35,7 +35,7 @@ def test_verdicts_of_odd_urls(spark):
         "http://org", "http://org?x=/", "http://a.com/fr/?q", "http://a.com/de/x", "http://a.com/DE/x", "http://xcom/de/", "http://a.net/x.org/es/",
         "http://cheap-pills.example.net/a", "http://a.net/pills", "ftp://a.net/f.exe#x", "x://y://z.com/de/", "http://a.net/" + "é/" * 40_000,
         "http://a.com/de/x",
-    ]
+    ]
     pages = spark.createDataFrame([(i, u, "old") for i, u in enumerate(urls)], "page_id long, url string, verdict string")
     rows = judge_urls(pages).collect()
     assert {r.page_id: (r.rule, r.verdict) for r in rows} == {i: plain_verdict(u) for i, u in enumerate(urls)}
@@ -49,7 +49,7 @@ def test_spellings_of_a_url_are_blocked_alike(spark):
         ("http://a.net/SETUP.EXE", "**.exe"), ("http://a.net/setup%2Eex%65", "**.exe"), ("http://a.net/Login", "**/login"), ("http://a.net/%6Cogin", "**/login"),
         ("http://a.net/a%2Flogin", None), ("http://a.net/Prose", None), ("https://cheap-pills.example.net:443", "*pills*/**"),
         ("http://a.net/x/../login/.", "**/login/**"), ("http://a.net/./%2e/wp-admin/x", "**/wp-admin/**"), ("http://a.net/login/..", None),
-    ]
+    ]
     rows = judge_urls(spark.createDataFrame([(u,) for u, _ in same], "url string")).collect()
     assert {(r.url, r.pattern) for r in rows} == set(same)
     assert {r.path for r in rows} >= {"", "/SETUP.EXE", "/setup%2Eex%65"}
