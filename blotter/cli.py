@@ -18,7 +18,7 @@ from __future__ import annotations
 import argparse
 import json
 
-from blotter.plans import city_reports, comparisons, dashboard, marts_build, publishing
+from blotter.plans import city_reports, comparisons, csv_load, dashboard, histories, marts_build, patterns, publishing
 from blotter.session import build_session
 from blotter.sources.feeds import AUSTIN, LOS_ANGELES, SAN_DIEGO, IncidentSources
 
@@ -26,9 +26,12 @@ REPORTS = {
     **{name: getattr(dashboard, name) for name in (
         "monthly_counts", "daily_counts", "yearly_trend", "city_comparison", "top_areas", "seasonal_profile",
         "crime_type_correlation", "same_month_last_year", "rolling_30d_counts", "hour_weekday_profile",
-        "top_crime_types", "area_anomalies",
+        "top_crime_types", "area_anomalies", "crime_rate_per_capita", "dashboard_cube",
     )},
     **{name: getattr(comparisons, name) for name in ("final_count_estimate", "near_repeats", "comparable_crime_types")},
+    **{name: getattr(csv_load, name) for name in ("csv_to_fact", "load_audit")},
+    **{name: getattr(patterns, name) for name in ("trend_breaks", "mocode_patterns", "address_spellings", "emerging_hotspots")},
+    **{name: getattr(histories, name) for name in ("clearance_curve", "report_history")},
     **{name: getattr(city_reports, name) for name in (
         "clearance_rates", "clearance_by_category", "family_violence_share", "la_part_mix", "clearance_time_quantiles", "report_delay_stats", "late_reports", "victim_profile",
         "mocode_frequency", "weapon_by_area", "priority_mix", "disposition_mix", "la_grid_density", "top_addresses",

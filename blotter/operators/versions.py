@@ -1,4 +1,4 @@
-"""Report versions: latest version per key, key-based merges and snapshot differences.
+"""Report versions: latest version per key and snapshot differences.
 
 A report number can arrive several times: exact repeats and corrected
 versions with a later report time or another clearance. The latest version
@@ -28,24 +28,6 @@ def latest_versions(rows: DataFrame, key: str = "incident_num", order: tuple[str
     return picked.select(key, *[c("v")[name].alias(name) for name in order], "versions")
 
 
-def merge_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """Upsert: an incoming row replaces the existing row with its key; unmatched keys of both sides stay.
-
-    Both inputs hold one row per key. The result has ``columns`` plus
-    ``source`` ('incoming' or 'existing'). Merging the same batch again
-    gives the same rows.
-    """
-    old = existing.select(key, *[c(n).alias(f"_old_{n}") for n in columns])
-    new = incoming.select(key, F.lit(True).alias("_incoming"), *[c(n).alias(f"_new_{n}") for n in columns])
-    joined = old.join(new, key, "full_outer")
-    take_new = c("_incoming").isNotNull()
-    return joined.select(
-        key,
-        *[F.when(take_new, c(f"_new_{n}")).otherwise(c(f"_old_{n}")).alias(n) for n in columns],
-        F.when(take_new, F.lit("incoming")).otherwise(F.lit("existing")).alias("source"),
-    )
-
-
 def snapshot_diff(old: DataFrame, new: DataFrame, key: str = "incident_num") -> DataFrame:
     """Keys whose sets of distinct rows differ between two snapshots.
 

@@ -45,7 +45,7 @@ def downloaded_versions(pages: DataFrame) -> DataFrame:
         "Incident_Number AS incident_num", "CAST(fetched_at AS TIMESTAMP_NTZ) AS fetched_at", "page_id", "position",
         "Report_Date_Time AS report_datetime", f"{clearance_sql('Clearance_Status')} AS clearance_status", "Highest_Offense_Code AS crime_code",
         "Clearance_Date AS clearance_date", "Occurred_Date AS crime_date", "Zip_Code AS zip_code",
-    )
+    )
 
 
 def _group(version: str) -> Column:

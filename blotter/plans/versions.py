@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +12,7 @@ from blotter.operators import versions
 from blotter.plans.layers import NORMALIZED_AUSTIN_SQL, NORMALIZED_LA_SQL
 from blotter.plans.model import IncidentModel
 from blotter.session import run_dir, scratch_database
+from blotter.sources.sinks import replace_partitions
 
 UPSERT_COLUMNS = ["report_datetime", "crime_code", "clearance_status", "clearance_date"]
 
@@ -21,25 +23,32 @@ def latest_report_version(spark: SparkSession, root: str) -> DataFrame:
     return latest.select("incident_num", *UPSERT_COLUMNS, "versions")
 
 
-def upsert_table(spark: SparkSession, table: str, batch: DataFrame, key: str, columns: list[str], location_root: str) -> DataFrame:
+def upsert_table(
+    spark: SparkSession, table: str, batch: DataFrame, key: str, columns: list[str], location_root: str, buckets: int = 64
+) -> DataFrame:
     """Merge ``batch`` (one row per key) into catalog table ``table`` by ``key``; return the new contents.
 
     Matched keys take the batch's values and unmatched keys of both sides
-    stay. Each merge writes a complete new version folder under
-    ``location_root`` and then repoints the table at it, so readers never
-    see a half-written table and a failed merge leaves the old version in
-    place. Applying the same batch twice gives the same rows.
+    stay. ``source`` tells the batch's rows ('incoming') from the others
+    ('existing'). Applying the same batch twice gives the same rows.
+
+    The table has a partition for each bucket of keys. A merge reads and
+    rewrites only those that the batch has keys of, in a new folder under
+    ``location_root``, and then points the partitions at it, so a merge that
+    fails is simply run again. ``buckets`` is fixed once the table exists.
     """
-    path = f"{location_root.rstrip('/')}/version-{uuid.uuid4().hex[:12]}"
+    merge = uuid.uuid4().hex[:12]
+    bucket = F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int")
+    incoming = batch.select(key, *columns, F.lit(merge).alias("merge"), bucket.alias("bucket")).persist(StorageLevel.MEMORY_AND_DISK)
+    touched = sorted(r[0] for r in incoming.select("bucket").distinct().collect())
+    merged = incoming
     if spark.catalog.tableExists(table):
-        merged = versions.merge_by_key(spark.table(table), batch, key, columns)
-        merged.write.parquet(path)
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(table)
-    else:
-        batch.select(key, *columns, F.lit("incoming").alias("source")).write.parquet(path)
-        spark.catalog.createTable(table, path=path, source="parquet")
-    return spark.table(table)
+        stored = spark.table(table).where(F.col("bucket").isin(touched))
+        merged = stored.join(incoming, key, "left_anti").unionByName(incoming)
+    replace_partitions(merged, table, "bucket", touched, f"{location_root.rstrip('/')}/merge-{merge}")
+    incoming.unpersist()
+    source = F.when(F.col("merge") == merge, "incoming").otherwise("existing")
+    return spark.table(table).select(key, *columns, source.alias("source"))
 
 
 def upsert_austin_snapshot(spark: SparkSession, root: str, cutoff: str = "2023-04-01") -> DataFrame:
@@ -56,8 +65,7 @@ def upsert_austin_snapshot(spark: SparkSession, root: str, cutoff: str = "2023-0
     incoming = versions.latest_versions(rows.where(F.col("report_date") > boundary)).drop("versions")
     table = f"{scratch_database(spark, 'upsert')}.austin_reports_current"
     location = run_dir(spark, "upsert_versions")
-    existing.select("incident_num", *UPSERT_COLUMNS, F.lit("existing").alias("source")).write.parquet(f"{location}/initial")
-    spark.catalog.createTable(table, path=f"{location}/initial", source="parquet")
+    upsert_table(spark, table, existing, "incident_num", UPSERT_COLUMNS, location)
     return upsert_table(spark, table, incoming, "incident_num", UPSERT_COLUMNS, location)
 
 

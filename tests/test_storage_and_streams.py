@@ -7,6 +7,7 @@ import datetime as dt
 import os
 import tempfile
 
+from pyspark.sql import functions as F
 
 from blotter.operators import normalize
 from blotter.plans import landing, publishing, versions
@@ -157,6 +158,29 @@ def test_upsert_twice_equals_once(spark, sf001):
     once = rows_of(versions.upsert_table(spark, f"{db}.t", batch, "incident_num", ["status"], location))
     twice = rows_of(versions.upsert_table(spark, f"{db}.t", batch, "incident_num", ["status"], location))
     assert once == twice == [(1, "a", "existing"), (2, "B", "incoming"), (3, "c", "incoming")]
+    assert rows_of(versions.upsert_table(spark, f"{db}.t", batch.limit(0), "incident_num", ["status"], location)) == [
+        (1, "a", "existing"), (2, "B", "existing"), (3, "c", "existing")
+    ]
+
+
+def test_upsert_rewrites_only_touched_buckets(spark):
+    db = "upsert_test_" + os.path.basename(_scratch()).replace("-", "_")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{_scratch()}'")
+    rows = spark.range(500).selectExpr("id AS incident_num", "'old' AS status")
+    location = _scratch()
+
+    def files():
+        table = spark.table(f"{db}.t")
+        return {(r.bucket, r.file) for r in table.select("bucket", F.input_file_name().alias("file")).distinct().collect()}
+
+    versions.upsert_table(spark, f"{db}.t", rows, "incident_num", ["status"], location, buckets=16)
+    before = files()
+    batch = spark.createDataFrame([(7, "new"), (1000, "new")], "incident_num bigint, status string")
+    merged = versions.upsert_table(spark, f"{db}.t", batch, "incident_num", ["status"], location, buckets=16)
+    assert merged.count() == 501
+    assert rows_of(merged.where("source = 'incoming'")) == [(1000, "new", "incoming"), (7, "new", "incoming")]
+    assert len({bucket for bucket, _ in before}) == 16
+    assert len({bucket for bucket, _ in files() - before}) <= 2
 
 
 def _sd_csv(rows):
