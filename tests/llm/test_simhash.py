@@ -5,8 +5,8 @@ import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from blotter.llm.components import connected_components
-from blotter.llm.simhash import codewords, fingerprint, golay_keys, near_duplicates
+from blotter.llm.components import connected_components, saved
+from blotter.llm.simhash import _pairs, _with_golay_keys, codewords, fingerprint, golay_keys, near_duplicates
 
 
 def plain_fingerprint(text, words=4):
@@ -82,6 +82,14 @@ def test_fingerprint_of_a_long_text_is_counted_in_blocks():
     assert fingerprint(text) == plain_fingerprint(text)
 
 
+def test_keys_of_a_small_file_are_not_broadcast(spark):
+    # A fingerprint has over a hundred keys, of which the size of its file tells nothing.
+    prints = saved(spark.range(1000).selectExpr("xxhash64(id) AS print", "id AS part"), "fingerprints")
+    links = _pairs(_with_golay_keys(prints, False), _with_golay_keys(prints, True), 4)
+    for df in (links, near_duplicates(spark.createDataFrame([(1, "made up")], "doc_id long, text string"))):
+        assert "Broadcast" not in df._jdf.queryExecution().executedPlan().toString()
+
+
 def test_no_documents_give_no_rows(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
