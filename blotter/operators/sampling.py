@@ -66,17 +66,25 @@ def first_n(df: DataFrame, n: int, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     range is cut into buckets; counting them shows which lie within the first
     ``n`` rows as a whole and how many rows the last of them adds, so no task
     or driver ever holds ``n`` rows at once. The input is read twice, once for
-    the counts; the second time only rows of the buckets needed go on.
+    the counts; the second time only rows of the buckets needed go on. A join
+    picks those: Spark would rewrite a filter on a hash of all columns in every
+    combination of their names and definitions, which takes hours for a wide view.
     """
     columns = df.columns
     keyed = df.withColumn("_h", F.xxhash64(*columns))
-    keyed = keyed.withColumn("_bucket", F.floor((c("_h") / 2.0**64 + 0.5) * (buckets - 1)).cast("int"))
-    counts = {r["_bucket"]: r["count"] for r in keyed.groupBy("_bucket").count().collect()}
-    quotas, remaining = [], n
-    for bucket in range(buckets):
-        quotas.append(min(counts.get(bucket, 0), remaining))
-        remaining -= quotas[-1]
-    quota = F.element_at(F.array(*[F.lit(q) for q in quotas]), c("_bucket") + 1)
+    # Never NULL, so the join needs no filter for that either.
+    bucket = F.coalesce(F.floor((c("_h") / 2.0**64 + 0.5) * (buckets - 1)), F.lit(0))
+    keyed = keyed.withColumn("_bucket", bucket)
+    last, remaining = -1, n
+    for bucket, count in sorted((r["_bucket"], r["count"]) for r in keyed.groupBy("_bucket").count().collect()):
+        if count > remaining:
+            last = bucket
+            break
+        remaining -= count
+    else:
+        return df
     order = [c("_h")] + [c(name).asc_nulls_first() for name in columns]
     rank = F.row_number().over(Window.partitionBy("_bucket").orderBy(*order))
-    return keyed.where(quota > 0).withColumn("_rank", rank).where(c("_rank") <= quota).select(*columns)
+    needed = F.broadcast(df.sparkSession.range(last + 1).toDF("_bucket"))
+    ranked = keyed.join(needed, "_bucket", "left_semi").withColumn("_rank", rank)
+    return ranked.where((c("_bucket") < last) | (c("_rank") <= remaining)).select(*columns)

@@ -54,6 +54,14 @@ def test_first_n_is_exact_and_repeatable(spark):
     assert len(sampling.first_n(df, 5000).collect()) == 1000
 
 
+def test_first_n_of_a_view_with_many_computed_columns(spark):
+    from blotter.operators import sampling
+
+    df = spark.range(1000).select(*[(F.col("id") * k).cast("string").alias(f"c{k}") for k in range(1, 28)])
+    first = sampling.first_n(df, 30).collect()
+    assert len(first) == 30 and len({r.c1 for r in first}) == 30
+
+
 def test_reports_scan_the_fact_once(spark, sf001):
     """Each table is read as often as the fact itself reads it."""
     from blotter.plans import dashboard, modelling
