@@ -58,8 +58,8 @@ def final_count_estimate(reports: dict[str, DataFrame], as_of: str = "2023-03-01
 
 
 def _cells(value: Column, reach: float) -> Column:
-    """The one or two cells of width ``2 * reach`` that lie within ``reach`` of a value."""
-    return F.sequence(F.floor((value - reach) / (2 * reach)), F.floor((value + reach) / (2 * reach)))
+    """The one or two cells of width ``4 * reach`` that lie within ``reach`` of a value: one for half of all values."""
+    return F.sequence(F.floor((value - reach) / (4 * reach)), F.floor((value + reach) / (4 * reach)))
 
 
 def near_repeats(incidents: DataFrame, days: int = 30, metres: float = 1000.0) -> DataFrame:
@@ -87,7 +87,7 @@ def near_repeats(incidents: DataFrame, days: int = 30, metres: float = 1000.0) -
     )
     # A straight line is never longer than the way on the surface; a millimetre more makes up for rounding.
     reach, span = metres + 0.001, max(days, 1)
-    earlier = spots.select("*", F.floor(c("day") / span).alias("ct"), *[F.floor(c(a) / (2 * reach)).alias(f"c{a}") for a in "xyz"])
+    earlier = spots.select("*", F.floor(c("day") / span).alias("ct"), *[F.floor(c(a) / (4 * reach)).alias(f"c{a}") for a in "xyz"])
     later = spots.withColumn("ct", F.explode(F.sequence(F.floor((c("day") - span) / span), F.floor((c("day") - 1) / span))))
     for axis in "xyz":
         later = later.withColumn(f"c{axis}", F.explode(_cells(c(axis), reach)))

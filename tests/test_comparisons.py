@@ -1,6 +1,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from blotter.operators import comparisons as operators
 from blotter.plans import comparisons
@@ -48,3 +49,9 @@ def test_near_repeats_need_another_incident_on_another_day(spark):
     assert rows_of(operators.near_repeats(df)) == [(7, 1, 0, 0.0), (8, 5, 1, 0.2)]
     assert rows_of(operators.near_repeats(df, days=31))[1] == (8, 5, 2, 0.4)
     assert rows_of(operators.near_repeats(df, metres=3000))[1] == (8, 5, 2, 0.4)
+
+
+def test_near_repeats_meet_in_few_cells(spark):
+    points = spark.range(4000).select(F.size(operators._cells(F.col("id") + 0.5, 100.0)).alias("n"))
+    # Three directions multiply: 1.5 cells each make 3.4 copies of an incident, two would make 8.
+    assert points.agg(F.avg("n")).first()[0] <= 1.5
