@@ -66,3 +66,14 @@ def test_repeats_across_files_and_restarts(spark, folders, latest):
     jobs.stream_repeat_calls(spark, source, output, checkpoint, hours=1, latest=latest)
     pairs = [(r.incident_num, r.earlier_incident_num) for r in spark.read.parquet(output).collect()]
     assert sorted(pairs) == [("E2", "E1"), ("E4", "E1")]
+
+
+def test_repeats_meet_by_address_and_stretch_of_time(spark):
+    # Made-up calls of one address, every seven hours for 100 days.
+    start = dt.datetime(2020, 1, 1)
+    calls = [("5 ELM", f"E{i}", start + dt.timedelta(hours=7 * i)) for i in range(343)]
+    pairs = jobs.calls_with_earlier(spark.createDataFrame(calls, "address string, incident_num string, call_time timestamp_ntz"), 21)
+    want = sorted((f"E{i}", f"E{i - k}") for i in range(343) for k in (1, 2, 3) if i >= k)
+    assert sorted((r.incident_num, r.earlier_incident_num) for r in pairs.collect()) == want
+    joined = next(line for line in pairs._jdf.queryExecution().executedPlan().toString().splitlines() if "Join" in line)
+    assert "stretch#" in joined.split("]")[0]
