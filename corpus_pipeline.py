@@ -13,7 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blotter.llm.components import saved
+from blotter.llm.components import saved, sorted_join
 from blotter.llm.decontamination import find_leaks
 from blotter.llm.fertility import judge_fertility
 from blotter.llm.piece_encoding import encode_pieces
@@ -43,7 +43,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     id can't be told from others of its group, so all of them are kept.
     """
     first = near_duplicates(docs).where("doc_id = component_id").select("doc_id").distinct()
-    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    kept = sorted_join(docs, first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return kept.select(*docs.columns).unionAll(docs.where("doc_id is null"))
 
 

@@ -28,6 +28,12 @@ def test_documents_without_id_and_repeated_rows(spark, data_dir):
     assert sorted((r.doc_id is None, r.text) for r in kept) == [(False, a["text"]), (True, b["text"])]
 
 
+def test_groups_are_found_without_broadcast(spark, data_dir):
+    folder = os.path.join(data_dir, "sf0.001")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, corpus_pipeline.table(spark, folder, "documents"), folder)
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_stages_keep_columns_of_any_name_and_odd_texts(spark, data_dir):
     """Columns named like measures stay as they are, also beside NULL, empty and very long texts."""
     folder = os.path.join(data_dir, "sf0.001")
