@@ -38,7 +38,7 @@ def grams(words):
 @pytest.mark.parametrize("share", [1e-4, 0.01, 1.0])
 def test_scores_follow_the_definition(spark, monkeypatch, share):
     # Made-up words, with copies, odd rows and one very long text.
-    monkeypatch.setattr(backoff_lm, "FREQUENT_SHARE", share)
+    monkeypatch.setattr(backoff_lm, "PART_WORDS", int(share * 1e6))
     rng = random.Random(3)
     words = [f"w{i}" for i in range(60)] + ["É"]
     rows = [(i, " ".join(rng.choices(words, weights=range(1, 62), k=rng.randrange(40)))) for i in range(80)]
@@ -66,3 +66,18 @@ def test_rare_words_stay_apart_and_word_order_counts_beyond_pairs(spark):
 
 def test_no_documents(spark):
     assert backoff_lm.score_likelihood(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_counting_takes_less_room_than_the_texts_of_rare_words(spark):
+    # Made-up texts of words that hardly ever meet twice.
+    rng = random.Random(5)
+    docs = spark.createDataFrame([(i, " ".join(f"{rng.randrange(10**6):x}" for _ in range(500))) for i in range(400)], "doc_id long, text string")
+    parts = docs.selectExpr("text", "doc_id % 2 AS part")
+    asked = backoff_lm.ask_for_counts(parts, 3)
+    sizes = [df.selectExpr("sum(n)", f"sum({room})").first() for df, room in ((asked, "length(gaps) + length(times)"), (backoff_lm.answer(asked), "length(counts)"))]
+    assert sizes[0][0] == sizes[1][0] > 500_000
+    assert sizes[0][1] < 6 * sizes[0][0] and sizes[1][1] < sizes[1][0]
+    plan = backoff_lm.score_likelihood(docs)
+    plan.collect()
+    # Texts are shuffled once, for counting and for scoring.
+    assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
