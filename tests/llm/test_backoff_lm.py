@@ -1,7 +1,10 @@
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from blotter.llm import backoff_lm
@@ -81,3 +84,21 @@ def test_counting_takes_less_room_than_the_texts_of_rare_words(spark):
     plan.collect()
     # Texts are shuffled once, for counting and for scoring.
     assert "ReusedExchange" in plan._jdf.queryExecution().executedPlan().toString()
+
+
+def test_scoring_a_part_holds_little_more_than_its_hashes():
+    # Made-up texts, 400,000 words in all.
+    rng = random.Random(6)
+    texts = [" ".join(f"{rng.randrange(10**5):x}" for _ in range(200)) for _ in range(2000)]
+    part = pa.table({"id": range(len(texts)), "text": texts})
+    hashes = np.unique(np.concatenate([h for grams in backoff_lm.grams_of_part(part) for h in grams.hashes]))
+    answers = pa.Table.from_pylist([{"part": 0, "range": 0, "n": len(hashes), "counts": backoff_lm.pack(np.full(len(hashes), 2))}])
+    tracemalloc.start()
+    try:
+        scored = backoff_lm.score_part(part, answers, 400_000)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert scored["n_words"].to_pylist() == [200] * 2000
+    # 24 bytes a word for its own hashes, as much for sorted ones and for counts.
+    assert peak < 120 * 400_000
